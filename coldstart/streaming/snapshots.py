@@ -1,0 +1,74 @@
+"""Versioned snapshot tables that streaming jobs merge into, once per micro-batch.
+
+Each micro-batch writes a complete new version ``<table>/batch=<id>`` from the previous version and the
+batch's rows. A version is visible only once committed (its ``_SUCCESS`` marker exists), so readers never see
+a half-merged table. A micro-batch replayed after a restart finds its version already committed and does
+nothing, which makes the merge exactly-once on top of the at-least-once ``foreachBatch`` delivery. Versions
+superseded within the same run are removed; older ones are left for the owner of the folder to expire.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coldstart.sources import sinks
+
+PREFIX = "batch="
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    out = []
+    for name in sinks.list_children(spark, table):
+        if name.startswith(PREFIX) and sinks.is_complete(spark, f"{table}/{name}"):
+            out.append(int(name[len(PREFIX):]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    versions = _versions(spark, table)
+    return versions[-1] if versions else None
+
+
+def version_path(table: str, batch_id: int) -> str:
+    return f"{table}/{PREFIX}{batch_id:012d}"
+
+
+def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The latest committed version, or an empty table of ``schema``."""
+    v = latest_version(spark, table)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(table, v))
+
+
+class SnapshotTable:
+    """A table merged once per micro-batch; ``merge(previous, batch)`` returns the next version."""
+
+    def __init__(self, path: str, schema: str, merge):
+        self.path = path
+        self.schema = schema
+        self.merge = merge
+        self._written: list[str] = []
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = version_path(self.path, batch_id)
+        if sinks.is_complete(spark, target):
+            return
+        previous_id = latest_version(spark, self.path)
+        if previous_id is not None and previous_id > batch_id:
+            return
+        previous = read_latest(spark, self.path, self.schema)
+        sinks.write_once(self.merge(previous, batch), target)
+        self._release(spark, target)
+
+    def _release(self, spark: SparkSession, current: str) -> None:
+        # Only versions this run wrote are removed, and only once a newer one is committed.
+        jvm = spark.sparkContext._jvm
+        for old in self._written:
+            p = jvm.org.apache.hadoop.fs.Path(old)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        self._written = [current]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_latest(spark, self.path, self.schema)
