@@ -365,13 +365,6 @@ FROM recs)"""
     for t in (0.0, 0.05, 0.1, 0.2, 0.3, 0.5, 1.0)
 )
 
-UPSERT_RECOMMENDATIONS_SQL = f"""WITH
-test AS (WITH {SCORING_CTE} SELECT item_id, user_id FROM recs),
-cv AS (WITH {_scoring_cte(batch='cv')} SELECT item_id, user_id FROM recs),
-incoming AS (SELECT * FROM cv UNION SELECT * FROM test WHERE item_id % 3 = 0)
-SELECT * FROM test WHERE item_id NOT IN (SELECT item_id FROM incoming)
-UNION SELECT * FROM incoming"""
-
 MODEL_ROUNDTRIP_SQL = RECOMMEND_NEW_ITEMS_SQL
 
 # Ratings -----------------------------------------------------------------------------------------------------

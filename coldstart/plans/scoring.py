@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coldstart.functions.vectors import dot
 from coldstart.operators import audiences as aud
+from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.operators.linking import jaccard_distances, link_clusters as link
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, Inputs, materialize
 from coldstart.plans.model import Model, single_pass_model
-from coldstart.session import fresh_dir, job_dir
+from coldstart.session import job_dir
 from coldstart.sources import sinks
+from coldstart.streaming.snapshots import SnapshotTable
 
 
 @dataclass
@@ -138,32 +141,37 @@ def model_roundtrip(spark: SparkSession, base_dir: str, params: Params = DEFAULT
     return score(reloaded, inputs.feature_sets(TEST), inputs.user_vectors(), params).recommendations
 
 
-def upsert_recommendations(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
-                           table: str | None = None) -> DataFrame:
-    """Merges a new batch of recommendations into the stored table by item id, idempotently.
+class RecommendationTable:
+    """A stored recommendation table that new batches are merged into by item, one version per merge.
 
-    The stored table starts as the recommendations of batch test. The incoming batch holds the cv items and
-    a re-score of the test items whose id is divisible by 3. Every item present in the batch gets exactly its
-    incoming rows; other items keep theirs. Each merge writes a new version of the table (copy on write), so
-    a reader never sees a half-merged table and repeating a merge yields the same rows.
+    Each merge writes a complete new version ``<root>/batch=<n>`` from the previous version and the incoming
+    rows (copy on write), so a reader never sees a half-merged table. A version is numbered by the batch it
+    applies; applying a batch that is already committed does nothing, so a retried merge is idempotent.
     """
-    inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    users = materialize(inputs.user_vectors())
-    test = score(model, inputs.feature_sets(TEST), users, params).recommendations
-    cv = score(model, inputs.feature_sets(CV), users, params).recommendations
-    root = table or fresh_dir(spark, "upsert_recommendations")
-    stored = sinks.replace_table(test, f"{root}/v0")
-    incoming = cv.unionByName(test.where(F.pmod(F.col("item_id"), F.lit(3)) == 0)).distinct()
-    merged = merge_by_item(stored, incoming)
-    once = sinks.replace_table(merged, f"{root}/v1")
-    return sinks.replace_table(merge_by_item(once, incoming), f"{root}/v2")
+
+    SCHEMA = "item_id bigint, user_id bigint"
+
+    def __init__(self, root: str):
+        self._table = SnapshotTable(root, self.SCHEMA, merge_by_item)
+
+    def upsert(self, incoming: DataFrame, batch_id: int) -> DataFrame:
+        """Every item present in ``incoming`` gets exactly its incoming rows; other items keep theirs."""
+        self._table.apply(incoming.select("item_id", "user_id"), batch_id)
+        return self.read(incoming.sparkSession)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark)
 
 
 def merge_by_item(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace the rows of every item present in ``incoming`` by its incoming rows."""
+    """Replace the rows of every item present in ``incoming`` by its incoming rows.
+
+    The touched item ids are few (one scored batch of new items), so they are broadcast for the anti join
+    after a size check; the stored table is scanned in place.
+    """
     touched = incoming.select("item_id").distinct()
-    kept = stored.join(touched, "item_id", "left_anti")
+    side = F.broadcast(touched) if fits_broadcast(touched, DEFAULT.broadcast_rows) else touched
+    kept = stored.join(side, "item_id", "left_anti")
     return kept.unionByName(incoming.select("item_id", "user_id")).distinct()
 
 
@@ -195,8 +203,6 @@ def taste_audience_sizes(spark: SparkSession, base_dir: str, params: Params = DE
 
 def user_best_taste_cluster(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """For every user, the taste centroid of highest predicted rating (ties to the lowest id)."""
-    from coldstart.functions.vectors import dot
-
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
     c = model.taste_centroids.select(F.col("cluster_id").alias("taste_cluster"), F.col("vector").alias("_c"))
@@ -252,8 +258,6 @@ def recommendation_counts_per_user(spark: SparkSession, base_dir: str, params: P
     """
     recs = _scoring(spark, base_dir, params).recommendations
     counts = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("items").desc(), F.col("user_id"))
     return counts.withColumn("rank", F.row_number().over(w).cast("long"))
 
@@ -273,8 +277,6 @@ def threshold_sensitivity(spark: SparkSession, base_dir: str, params: Params = D
     lowest = min(THRESHOLDS)
     s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params, min_score=lowest)
     reach = aud.item_taste_clusters(s.matches, s.links)
-    from coldstart.operators.joins import fanout_join
-
     pairs = (
         fanout_join(s.audiences, reach, ["taste_cluster"], "user_id", params)
         .groupBy("item_id", "user_id")
