@@ -16,13 +16,15 @@ from coldstart.params import Params
 RESEED_DRAWS = 10
 
 
-def sparse_centroids(members: DataFrame, cluster_col: str = "cluster_id") -> DataFrame:
+def sparse_centroids(members: DataFrame, cluster_col: str = "cluster_id", with_cost: bool = False) -> DataFrame:
     """Feature shares of each cluster from ``members`` rows ``(cluster_col, features)``.
 
     Counting ``(cluster, feature)`` pairs is a partial aggregate, so a feature carried by most items or a
     cluster holding most items is combined map-side before the shuffle. Cluster sizes are at most k rows.
+    With ``with_cost`` the members' summed ``distance`` is added as ``cost``, in the same size aggregate.
     """
-    sizes = members.groupBy(F.col(cluster_col).alias("cluster_id")).agg(F.count(F.lit(1)).alias("members"))
+    extra = [F.sum("distance").alias("cost")] if with_cost else []
+    sizes = members.groupBy(F.col(cluster_col).alias("cluster_id")).agg(F.count(F.lit(1)).alias("members"), *extra)
     counts = (
         members.select(F.col(cluster_col).alias("cluster_id"), F.explode("features").alias("feature_id"))
         .groupBy("cluster_id", "feature_id")
@@ -33,19 +35,23 @@ def sparse_centroids(members: DataFrame, cluster_col: str = "cluster_id") -> Dat
         F.col("feature_id").cast("int"),
         (F.col("_n") / F.col("members")).alias("weight"),
         "members",
+        *(["cost"] if with_cost else []),
     )
 
 
-def dense_centroids(members: DataFrame, rank: int, cluster_col: str = "cluster_id") -> DataFrame:
-    """Element-wise mean vector and member count per cluster from ``(cluster_col, vector)`` rows."""
+def dense_centroids(members: DataFrame, rank: int, cluster_col: str = "cluster_id", with_cost: bool = False) -> DataFrame:
+    """Element-wise mean vector and member count per cluster from ``(cluster_col, vector)`` rows; with
+    ``with_cost`` also the members' summed ``distance`` as ``cost``."""
     means = [F.avg(F.col("vector")[i]).alias(f"m{i}") for i in range(rank)]
+    extra = [F.sum("distance").alias("cost")] if with_cost else []
     return (
         members.groupBy(F.col(cluster_col).alias("cluster_id"))
-        .agg(F.count(F.lit(1)).alias("members"), *means)
+        .agg(F.count(F.lit(1)).alias("members"), *means, *extra)
         .select(
             F.col("cluster_id").cast("int"),
             F.array(*[F.col(f"m{i}") for i in range(rank)]).alias("vector"),
             "members",
+            *(["cost"] if with_cost else []),
         )
     )
 

@@ -22,14 +22,17 @@ from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
 
-def sparse_shared(items: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
-    """``item_id, n_features, cluster_id, shared, shortfall`` for pairs sharing at least one feature."""
+def sparse_shared(items: DataFrame, centroids: DataFrame, params: Params, rows_bound: int | None = None) -> DataFrame:
+    """``item_id, n_features, cluster_id, shared, shortfall`` for pairs sharing at least one feature.
+
+    ``rows_bound`` is a known upper bound on the centroid table's rows; without one it is counted.
+    """
     entries = centroids.select(
         "feature_id", "cluster_id", ((F.lit(1.0) - F.col("weight")) * (F.lit(1.0) - F.col("weight"))).alias("_sq")
     )
     exploded = items.select("item_id", F.size("features").alias("n_features"), F.explode("features").alias("feature_id"))
     return (
-        fanout_join(exploded, entries, ["feature_id"], "item_id", params)
+        fanout_join(exploded, entries, ["feature_id"], "item_id", params, rows_bound)
         .groupBy("item_id", "n_features", "cluster_id")
         .agg(F.count(F.lit(1)).alias("shared"), F.sum("_sq").alias("shortfall"))
     )
@@ -54,7 +57,8 @@ def sparse_distances(items: DataFrame, centroids: DataFrame, params: Params) ->
     )
 
 
-def assign_sparse(items: DataFrame, centroids: DataFrame, live_ids: list[int], params: Params) -> DataFrame:
+def assign_sparse(items: DataFrame, centroids: DataFrame, live_ids: list[int], params: Params,
+                  rows_bound: int | None = None) -> DataFrame:
     """Nearest content centroid per item: ``item_id, features, cluster_id, distance``.
 
     Ties within the tolerance go to the lowest cluster id. ``live_ids`` are the centroid ids present (at most
@@ -62,7 +66,7 @@ def assign_sparse(items: DataFrame, centroids: DataFrame, live_ids: list[int], p
     competes with the best sharing centroid.
     """
     per_item = (
-        sparse_shared(items, centroids, params)
+        sparse_shared(items, centroids, params, rows_bound)
         .withColumn("distance", _shared_distance())
         .groupBy("item_id")
         .agg(

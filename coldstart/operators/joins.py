@@ -20,12 +20,16 @@ def fits_broadcast(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def fanout_join(big: DataFrame, small: DataFrame, on: list[str], spread: str, params: Params) -> DataFrame:
+def fanout_join(big: DataFrame, small: DataFrame, on: list[str], spread: str, params: Params,
+                rows_bound: int | None = None) -> DataFrame:
     """Inner equi-join of ``big`` with ``small`` on ``on``, broadcasting ``small`` when its size allows.
 
-    ``spread`` is a high-cardinality column of ``big`` used to salt hot keys in the fallback.
+    ``spread`` is a high-cardinality column of ``big`` used to salt hot keys in the fallback. ``rows_bound``
+    is a proven upper bound on the rows of ``small``; when given, it replaces counting them.
     """
-    if fits_broadcast(small, params.broadcast_rows):
+    small_enough = rows_bound <= params.broadcast_rows if rows_bound is not None else fits_broadcast(
+        small, params.broadcast_rows)
+    if small_enough:
         return big.join(F.broadcast(small), on)
     n = params.salt_buckets
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(n)).cast("int"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstart.operators.buckets import sample_seeds as sample, seed_buckets
-from coldstart.operators.centroids import dense_centroids, reseed_dense, reseed_sparse, sparse_centroids
+from coldstart.operators.centroids import RESEED_DRAWS, dense_centroids, reseed_dense, reseed_sparse, sparse_centroids
 from coldstart.operators.distances import assign_dense, assign_sparse
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import TEST, TRAIN, Inputs, materialize
@@ -59,10 +59,19 @@ def init_taste(vectors: DataFrame, params: Params) -> DataFrame:
 
 # One side of the clustering
 
+def centroid_bound(items: DataFrame, params: Params) -> int:
+    """Most rows a content centroid table of these items can have: every cluster holds at most the items'
+    distinct features plus the features reseeding draws. Counted once per run, so rounds need no count."""
+    distinct = items.select(F.explode("features")).distinct().count()
+    return params.k_content * (distinct + RESEED_DRAWS)
+
+
 @dataclass
 class Side:
     name: str
     items: DataFrame
+    # Upper bound on the rows of a content centroid table, found once per run (see ``centroid_bound``).
+    bound: int | None = None
 
     def init(self, params: Params) -> DataFrame:
         return init_content(self.items, params) if self.name == CONTENT else init_taste(self.items, params)
@@ -76,13 +85,16 @@ class Side:
 
     def assign(self, centroids: DataFrame, params: Params) -> DataFrame:
         if self.name == CONTENT:
-            return assign_sparse(self.items, centroids, live_ids(centroids), params)
+            # Reseeding fills every id in [0, k), so only an unreseeded table needs its ids looked up.
+            ids = list(range(params.k_content)) if params.reseed else live_ids(centroids)
+            return assign_sparse(self.items, centroids, ids, params, rows_bound=self.bound)
         return assign_dense(self.items, centroids, params)
 
     def average(self, assigned: DataFrame, params: Params) -> DataFrame:
+        """New centroids from the members, with each cluster's total assignment distance as ``cost``."""
         if self.name == CONTENT:
-            return sparse_centroids(assigned)
-        return dense_centroids(assigned, params.rank)
+            return sparse_centroids(assigned, with_cost=True)
+        return dense_centroids(assigned, params.rank, with_cost=True)
 
 
 def _round_path(run_dir: str, side: str, round_no: int) -> str:
@@ -97,12 +109,6 @@ def last_complete_round(spark: SparkSession, run_dir: str, side: str, updates: i
     return None
 
 
-def with_cost(centroids: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Adds the cluster's total assignment distance (``cost``) to every centroid row."""
-    cost = assigned.groupBy("cluster_id").agg(F.sum("distance").alias("cost"))
-    return centroids.join(F.broadcast(cost), "cluster_id", "left")
-
-
 def run_kmeans(spark: SparkSession, side: Side, params: Params, run_dir: str,
                stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Trains one side; returns ``(centroids of the last round, final assignment)``.
@@ -120,7 +126,7 @@ def run_kmeans(spark: SparkSession, side: Side, params: Params, run_dir: str,
     for r in range(start + 1, params.updates + 1):
         current = side.reseed(centroids.drop("cost"), params, r)
         assigned = side.assign(current, params)
-        updated = with_cost(side.average(assigned, params), assigned)
+        updated = side.average(assigned, params)
         centroids = sinks.write_once(updated, _round_path(run_dir, side.name, r))
         if stop_after is not None and r >= stop_after:
             raise Stopped(r)
@@ -135,7 +141,8 @@ def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
     The item tables are checkpointed once per run, so every round scans the parsed items rather than the
     raw text.
     """
-    content = Side(CONTENT, materialize(inputs.feature_sets(TRAIN)))
+    items = materialize(inputs.feature_sets(TRAIN))
+    content = Side(CONTENT, items, centroid_bound(items, params))
     taste = Side(TASTE, materialize(inputs.item_vectors()))
     cc, cm = run_kmeans(spark, content, params, run_dir, stop_after)
     tc, tm = run_kmeans(spark, taste, params, run_dir, stop_after)
@@ -191,8 +198,12 @@ def reseed_taste_centroids(spark: SparkSession, base_dir: str, params: Params =
 def _kmeans_job(spark: SparkSession, base_dir: str, params: Params, side_name: str, job: str) -> DataFrame:
     inputs = Inputs(spark, base_dir, params)
     run = fresh_dir(spark, job)
-    items = inputs.feature_sets(TRAIN) if side_name == CONTENT else inputs.item_vectors()
-    centroids, assigned = run_kmeans(spark, Side(side_name, materialize(items)), params, run)
+    if side_name == CONTENT:
+        items = materialize(inputs.feature_sets(TRAIN))
+        side = Side(CONTENT, items, centroid_bound(items, params))
+    else:
+        side = Side(TASTE, materialize(inputs.item_vectors()))
+    centroids, assigned = run_kmeans(spark, side, params, run)
     sinks.replace_table(centroids, f"{run}/centroids")
     return sinks.replace_table(assigned, f"{run}/assignments")
 
