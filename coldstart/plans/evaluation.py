@@ -72,14 +72,14 @@ def evaluate_recommendations_per_item(spark: SparkSession, base_dir: str, params
 def evaluate_recommendations_overall(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Pooled precision, recall and F-score over all new items, with reached and liking user counts."""
     flags = _test_flags(spark, base_dir, params)
-    users = flags.groupBy("user_id").agg(
-        F.max(F.col("rec").cast("int")).alias("_r"), F.max(F.col("liked").cast("int")).alias("_l")
-    ).agg(F.sum("_r").cast("long").alias("users_reached"), F.sum("_l").cast("long").alias("liked_users"))
-    totals = flags.agg(*_counts())
-    return _with_scores(totals.crossJoin(users)).select(
-        "recommended", "liked", "hits", "precision", "recall", "f1",
-        F.coalesce("users_reached", F.lit(0)).cast("long").alias("users_reached"),
-        F.coalesce("liked_users", F.lit(0)).cast("long").alias("liked_users"),
+    # One aggregate over the flagged pairs; the reached and liking users are distinct counts within it.
+    totals = flags.agg(
+        *_counts(),
+        F.countDistinct(F.when(F.col("rec"), F.col("user_id"))).alias("users_reached"),
+        F.countDistinct(F.when(F.col("liked"), F.col("user_id"))).alias("liked_users"),
+    )
+    return _with_scores(totals).select(
+        "recommended", "liked", "hits", "precision", "recall", "f1", "users_reached", "liked_users"
     )
 
 
