@@ -7,11 +7,11 @@ sketches) instead of a window that would gather a hot key's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot
-from coldstart.operators.indexing import dense_index
+from coldstart.operators.indexing import dense_index, top_per_group
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import Inputs
 from coldstart.session import job_dir
@@ -67,7 +67,8 @@ TOP_ITEMS = 20
 def top_items_by_raters(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """The 20 items with the most distinct raters of a current rating, per split.
 
-    Per-item counts are a partial aggregate; the ranking window then sees one row per item of a split.
+    Per-item counts are a partial aggregate; the ranking is a salted two-level top-k, so a split holding
+    nearly every item is never ranked in one task.
     """
     current = latest_ratings(Inputs(spark, base_dir, params).ratings())
     per_item = current.groupBy("split", "item_id").agg(
@@ -75,12 +76,8 @@ def top_items_by_raters(spark: SparkSession, base_dir: str, params: Params = DEF
         F.count(F.when(F.col("rating") > 0, 1)).alias("liked"),
         F.avg("rating").alias("mean_rating"),
     )
-    w = Window.partitionBy("split").orderBy(F.col("raters").desc(), F.col("item_id"))
-    return (
-        per_item.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= TOP_ITEMS)
-        .select("split", F.col("rank").cast("int"), "item_id", "raters", "liked", "mean_rating")
-    )
+    top = top_per_group(per_item, "split", [F.col("raters").desc(), F.col("item_id")], TOP_ITEMS, spread="item_id")
+    return top.select("split", F.col("rank").cast("int"), "item_id", "raters", "liked", "mean_rating")
 
 
 HOT_SHARE = 0.005

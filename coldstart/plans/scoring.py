@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot
 from coldstart.operators import audiences as aud
+from coldstart.operators.indexing import global_rank
 from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.operators.linking import jaccard_distances, link_clusters as link
 from coldstart.params import DEFAULT, Params
@@ -253,13 +254,12 @@ def cluster_link_report(spark: SparkSession, base_dir: str, params: Params = DEF
 def recommendation_counts_per_user(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """How many new items each user is offered, ranked (most first, ties by user id).
 
-    The ranking window has no partition key, so it runs on one task; its input is one row per recommended
-    user after a partial aggregate, ordered by a range-partitioned global sort.
+    Counts are a partial aggregate per user; the gapless rank over all users comes from a range-partitioned
+    numbering with per-range offsets, so no single task ranks every user.
     """
     recs = _scoring(spark, base_dir, params).recommendations
     counts = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"))
-    w = Window.orderBy(F.col("items").desc(), F.col("user_id"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("long"))
+    return global_rank(counts, [F.col("items").desc(), F.col("user_id")], "rank").select("user_id", "items", "rank")
 
 
 THRESHOLDS = (0.0, 0.05, 0.1, 0.2, 0.3, 0.5, 1.0)
