@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot
 from coldstart.operators.indexing import dense_index, top_per_group
+from coldstart.operators.joins import fanout_join
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import Inputs
 from coldstart.session import job_dir
@@ -154,8 +155,10 @@ def rating_rmse(spark: SparkSession, base_dir: str, params: Params = DEFAULT) ->
     current = latest_ratings(inputs.ratings()).where(F.col("split") == "train")
     u = inputs.user_vectors().select("user_id", F.col("vector").alias("_u"))
     v = inputs.item_vectors().select("item_id", F.col("vector").alias("_v"))
+    # An item can hold a large share of the ratings, so V joins by a size-checked broadcast (salted beyond it);
+    # the user side is spread over many users and joins by hash, with AQE splitting any skewed partition.
     err = (
-        current.join(v, "item_id").join(u, "user_id")
+        fanout_join(current, v, ["item_id"], "user_id", params).join(u, "user_id")
         .select("split", (dot(F.col("_u"), F.col("_v"), params.rank) - F.col("rating")).alias("_e"))
     )
     present = current.select("split").distinct()
