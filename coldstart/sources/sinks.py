@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstart.session import output_root
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,10 +32,27 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+MARKER = "_COLDSTART"
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
-    # Only a folder that a Spark job committed may be replaced; anything else at the path is left alone.
-    if exists(spark, path) and not is_complete(spark, path) and list_children(spark, path):
-        raise RuntimeError(f"refusing to replace {path}: it is not a committed table")
+    # Only a table these jobs wrote may be replaced: one carrying the marker, or a committed table inside the
+    # jobs' own output root. Any other folder is left alone.
+    if not exists(spark, path) or not list_children(spark, path):
+        return
+    if exists(spark, f"{path.rstrip('/')}/{MARKER}"):
+        return
+    try:
+        own = is_complete(spark, path) and path.startswith(output_root(spark) + "/")
+    except RuntimeError:
+        own = False
+    if not own:
+        raise RuntimeError(f"refusing to replace {path}: it is not a table written by these jobs")
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKER}")
+    fs.create(p, True).close()
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -41,6 +60,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     _check_replaceable(spark, path)
     df.write.mode("overwrite").format(fmt).save(path)
+    _mark(spark, path)
     return spark.read.format(fmt).load(path)
 
 
@@ -74,4 +94,5 @@ def write_recommendation_text(lists: DataFrame, path: str) -> DataFrame:
     spark = lists.sparkSession
     _check_replaceable(spark, path)
     lines.select("line").write.mode("overwrite").text(path)
+    _mark(spark, path)
     return lines
