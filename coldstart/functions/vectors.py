@@ -33,8 +33,8 @@ def squared_products(a: Column, b: Column, rank: int) -> Column:
 def dense_distance(x: Column, x_norm: Column, c: Column, c_norm: Column, metric: str, rank: int) -> Column:
     """Distance of item vector ``x`` to centroid ``c`` given their precomputed norms; null when a norm is 0.
 
-    ``cosine`` is ``1 - c.x / (|c| |x|)``. ``squared_product`` is ``sum_d (c_d x_d)^2 / (|c| |x|)``, the
-    measure the original program minimises; it is not a true distance, since orthogonal vectors score 0.
+    ``cosine`` is ``1 - c.x / (|c| |x|)``. ``squared_product`` is ``sum_d (c_d x_d)^2 / (|c| |x|)``; it is
+    minimised like a distance although it is not one, since orthogonal vectors score 0.
     """
     denom = x_norm * c_norm
     if metric == "cosine":

@@ -1,4 +1,4 @@
-"""Run parameters of the recommender, with the defaults of the original program."""
+"""Run parameters of the recommender and their defaults."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from dataclasses import dataclass
 class Params:
     """Every knob of training and scoring.
 
-    The thresholds and cluster counts are the values the original program ran with. ``metric`` picks the
-    taste-side distance: ``cosine`` is the documented measure, ``squared_product`` the one the original code
-    computes (see ``coldstart.functions.vectors``).
+    Defaults: 80 content and 100 taste clusters, nine update rounds from a one-fifth seed sample, both ratios
+    1.05 and a liking threshold of 0.2. ``metric`` picks the taste-side distance: ``cosine`` (the default) or
+    ``squared_product``, which sums squared element products (see ``coldstart.functions.vectors``).
     """
 
     k_content: int = 80

@@ -176,7 +176,7 @@ def factorize_ratings(spark: SparkSession, base_dir: str, params: Params = DEFAU
                       max_iter: int = 10, reg: float = 0.05) -> DataFrame:
     """Factorises the current known-item ratings into ``rank``-dimensional user and item vectors.
 
-    Uses Spark ML's alternating least squares, the distributed factorisation that produces U and V upstream.
+    Uses Spark ML's alternating least squares, a distributed factorisation that produces U and V in the input format.
     Returns ``side, id, vector`` rows for users (``U``) and items (``V``).
     """
     from pyspark.ml.recommendation import ALS
