@@ -13,6 +13,7 @@ item tables are checkpointed once per run and scanned once per round.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,13 +140,18 @@ def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
     """Both clusterings on the parsed inputs; the model's member tables are the final assignments.
 
     The item tables are checkpointed once per run, so every round scans the parsed items rather than the
-    raw text.
+    raw text. A stop requested after round ``r`` stops both clusterings there.
     """
     items = materialize(inputs.feature_sets(TRAIN))
     content = Side(CONTENT, items, centroid_bound(items, params))
     taste = Side(TASTE, materialize(inputs.item_vectors()))
-    cc, cm = run_kmeans(spark, content, params, run_dir, stop_after)
-    tc, tm = run_kmeans(spark, taste, params, run_dir, stop_after)
+    # The two clusterings are independent; their jobs are submitted from two threads so Spark's scheduler
+    # interleaves their stages instead of running twenty rounds one after another.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        content_run = pool.submit(run_kmeans, spark, content, params, run_dir, stop_after)
+        taste_run = pool.submit(run_kmeans, spark, taste, params, run_dir, stop_after)
+        cc, cm = content_run.result()
+        tc, tm = taste_run.result()
     return Model(
         content_centroids=cc.select("cluster_id", "feature_id", "weight", "members"),
         taste_centroids=tc.select("cluster_id", "vector", "members"),
