@@ -367,6 +367,15 @@ FROM recs)"""
 
 MODEL_ROUNDTRIP_SQL = RECOMMEND_NEW_ITEMS_SQL
 
+NEW_ITEM_REACH_SQL = f"""WITH {SCORING_CTE},
+mc AS (SELECT item_id, count(DISTINCT content_cluster) AS content_clusters FROM matches GROUP BY item_id),
+tc AS (SELECT item_id, count(DISTINCT l.taste_cluster) AS taste_clusters
+       FROM matches m JOIN links l USING (content_cluster) GROUP BY item_id),
+rc AS (SELECT item_id, count(*) AS users FROM recs GROUP BY item_id)
+SELECT mc.item_id, mc.content_clusters, coalesce(tc.taste_clusters, 0) AS taste_clusters,
+       coalesce(rc.users, 0) AS users, coalesce(rc.users, 0) / (SELECT count(*) FROM u_vec) AS share
+FROM mc LEFT JOIN tc USING (item_id) LEFT JOIN rc USING (item_id)"""
+
 # Ratings -----------------------------------------------------------------------------------------------------
 
 LATEST_CTE = """

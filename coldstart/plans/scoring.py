@@ -300,3 +300,34 @@ def threshold_sensitivity(spark: SparkSession, base_dir: str, params: Params = D
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("pairs", "users", "items")],
         )
     )
+
+
+def new_item_reach(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """How widely each new item (batch test) is offered: matched content clusters, reachable taste clusters,
+    users reached and their share of all users.
+
+    An item with no known feature matches every content cluster, and a weakly linked content cluster links to
+    every taste cluster, so such items can reach nearly everyone; this report finds them before the lists are
+    sent. Counts per item are partial aggregates; the user total is one number.
+    """
+    inputs = Inputs(spark, base_dir, params)
+    model = single_pass_model(inputs, params)
+    users = inputs.user_vectors()
+    s = score(model, inputs.feature_sets(TEST), users, params)
+    clusters = s.matches.groupBy("item_id").agg(F.countDistinct("content_cluster").alias("content_clusters"))
+    taste = aud.item_taste_clusters(s.matches, s.links).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("taste_clusters"))
+    reached = s.recommendations.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    total = users.agg(F.count(F.lit(1)).alias("_all"))
+    return (
+        clusters.join(taste, "item_id", "left")
+        .join(reached, "item_id", "left")
+        .crossJoin(F.broadcast(total))
+        .select(
+            "item_id",
+            "content_clusters",
+            F.coalesce("taste_clusters", F.lit(0)).cast("long").alias("taste_clusters"),
+            F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+            (F.coalesce("users", F.lit(0)) / F.col("_all")).alias("share"),
+        )
+    )

@@ -51,6 +51,7 @@ JOBS = {
     "cluster_link_report": scoring.cluster_link_report,
     "recommendation_counts_per_user": scoring.recommendation_counts_per_user,
     "threshold_sensitivity": scoring.threshold_sensitivity,
+    "new_item_reach": scoring.new_item_reach,
     "merge_ratings_latest": ratings.merge_ratings_latest,
     "top_items_by_raters": ratings.top_items_by_raters,
     "hot_key_report": ratings.hot_key_report,
