@@ -172,16 +172,14 @@ def rating_rmse(spark: SparkSession, base_dir: str, params: Params = DEFAULT) ->
     )
 
 
-def factorize_ratings(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
-                      max_iter: int = 10, reg: float = 0.05) -> DataFrame:
-    """Factorises the current known-item ratings into ``rank``-dimensional user and item vectors.
+def factorize(current: DataFrame, params: Params = DEFAULT, max_iter: int = 10, reg: float = 0.05) -> DataFrame:
+    """Factorises ``user_id, item_id, rating`` rows into ``rank``-dimensional user and item vectors.
 
-    Uses Spark ML's alternating least squares, a distributed factorisation that produces U and V in the input format.
-    Returns ``side, id, vector`` rows for users (``U``) and items (``V``).
+    Uses Spark ML's alternating least squares, a distributed factorisation that produces U and V in the input
+    format. Returns ``side, id, vector`` rows for users (``U``) and items (``V``).
     """
     from pyspark.ml.recommendation import ALS
 
-    current = latest_ratings(Inputs(spark, base_dir, params).ratings()).where(F.col("split") == "train")
     als = ALS(rank=params.rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id",
               ratingCol="rating", seed=params.seed, coldStartStrategy="drop", nonnegative=False)
     # ALS needs 32-bit ids; ids are numbered densely (in parallel) and mapped back afterwards.
@@ -198,3 +196,10 @@ def factorize_ratings(spark: SparkSession, base_dir: str, params: Params = DEFAU
         F.lit("V").alias("side"), F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("vector")
     )
     return users.unionByName(items)
+
+
+def factorize_ratings(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
+                      max_iter: int = 10, reg: float = 0.05) -> DataFrame:
+    """Factorises the current known-item ratings into user and item factor vectors (``side, id, vector``)."""
+    current = latest_ratings(Inputs(spark, base_dir, params).ratings()).where(F.col("split") == "train")
+    return factorize(current.select("user_id", "item_id", "rating"), params, max_iter, reg)

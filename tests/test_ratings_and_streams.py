@@ -98,3 +98,21 @@ def test_factorisation_fits_held_in_ratings(spark, small_dir):
         .alias("e"), "rating")
     stats = err.agg(F.avg(F.col("e") ** 2).alias("mse"), F.avg(F.col("rating") ** 2).alias("zero_mse")).first()
     assert stats.mse < stats.zero_mse
+
+
+def test_factorisation_predicts_held_out_ratings_of_a_low_rank_matrix(spark):
+    # Made-up ratings for the test: an exact rank-2 matrix over 60 users and 40 items, one fifth held out.
+    users = {u: (math.sin(u), math.cos(2 * u)) for u in range(60)}
+    items = {i: (math.cos(3 * i), math.sin(i)) for i in range(40)}
+    rows = [(10**10 + u, 7 * i, users[u][0] * items[i][0] + users[u][1] * items[i][1]) for u in users for i in items]
+    held = {(u, i) for (u, i, _) in rows if (u * 31 + i) % 5 == 0}
+    fit_rows = spark.createDataFrame([r for r in rows if (r[0], r[1]) not in held], "user_id bigint, item_id bigint, rating double")
+    factors = {(r.side, r.id): r.vector for r in ratings.factorize(fit_rows).collect()}
+    errors, baseline = [], []
+    for u, i, rating in rows:
+        if (u, i) in held and ("U", u) in factors and ("V", i) in factors:
+            prediction = sum(a * b for a, b in zip(factors[("U", u)], factors[("V", i)]))
+            errors.append((prediction - rating) ** 2)
+            baseline.append(rating ** 2)
+    assert len(errors) > 0.9 * len(held)
+    assert sum(errors) < 0.25 * sum(baseline)
