@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldstart.llm.lineage import settled
 
 
+FEW_EDGES = 500_000  # a task of its own joins so many in a second or two
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of few edges, by following each node to the smallest one known so far."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent.setdefault(above, above)
+        return node
+
+    for batch in batches:
+        for u, v in zip(*(batch.column(c).to_pylist() for c in ("u", "v"))):
+            low, high = sorted((root(u), root(v)))
+            parent[high] = low
+    nodes = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([root(n) for n in nodes], pa.int64())], ["node", "component"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 
     Each pass points the larger neighbours of a node at the smallest one, then the smaller ones, until no
     edge changes. Stars grow around the smallest nodes, so long chains end after a logarithmic number of
-    passes. A node with many neighbours costs one row per neighbour, grouped by partial minima.
+    passes. A node with many neighbours costs one row per neighbour, grouped by partial minima. Few edges are
+    joined by a single task instead, with the same result.
     """
     links = settled(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    if links.limit(FEW_EDGES + 1).count() <= FEW_EDGES:
+        return links.coalesce(1).mapInArrow(_joined, "node long, component long")
     before = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -3,8 +3,8 @@
 A text is its sequence of five-word shingles, each labelled with its occurrence. A sketch picks the two labelled
 shingles that come first in a random order and keeps them in the order of the text, so that equal sketches
 speak for a small edit distance and not only for a shared vocabulary. Texts that share a sketch form a bucket.
-A bucket's members are compared with its most central text, never with each other; what is still apart then
-elects the next. Pairs are verified by aligning their shingles within the band that the similarity allows.
+A bucket's members are compared with its few most central texts, not all with each other. Pairs are verified by
+aligning their shingles within the band that the similarity allows.
 """
 
 from __future__ import annotations
@@ -23,12 +23,17 @@ from coldstart.llm.lineage import few, settled
 
 @dataclass(frozen=True)
 class NearParams:
-    """``similarity`` is the share of shingles, of all that either text has, that align in order."""
+    """``similarity`` is the share of shingles, of all that either text has, that align in order.
+
+    Texts just that similar share 15 of 24 sketches on average, and fewer than ``least_shared`` about once in
+    five thousand pairs. ``leaders`` is how many texts of a bucket every member is compared with.
+    """
 
     shingle_words: int = 5
     similarity: float = 0.8
     sketches: int = 24
-    elections: int = 3
+    least_shared: int = 7
+    leaders: int = 8
     seed: int = 3
 
 
@@ -135,28 +140,10 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
         return out
 
     rows = settled(map_texts(docs.select("doc_id", "text"), "text", sketched, "words long, keys array<long>"))
-    buckets = rows.where("words is not null").dropDuplicates(["words"]).select("words", F.explode("keys").alias("key"))
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = settled(buckets.join(sizes, "key"))
-    central = members.groupBy("words").agg(F.sum("n").alias("weight"))
-    members = settled(members.drop("n").join(central, "words"))
-
-    texts = settled(_candidate_texts(docs, central.select("words"), params))
-    links, classes = None, None
-    for election in range(params.elections):
-        leaders = members.groupBy("key").agg(F.max(F.struct("weight", F.col("words").alias("leader"))).alias("l"))
-        led = members.join(leaders, "key").select("key", "words", "weight", "l.leader", F.col("l.weight").alias("rank")).where(
-            "words <> leader")
-        if election == 0:  # most texts belong with their most central partner: try it alone first
-            pairs = led.groupBy("words").agg(F.max(F.struct("rank", "leader")).alias("l")).select("words", "l.leader")
-            links = settled(_verified(pairs, texts, params))
-            classes = settled(connected_components(links.toDF("a", "b")))
-        open_pairs = _apart(led, classes)
-        links = settled(links.union(_verified(open_pairs.select("words", "leader").distinct(), texts, params)))
-        classes = settled(connected_components(links.toDF("a", "b")))
-        members = settled(_apart(led, classes).select("key", "words", "weight"))
-        if members.isEmpty():
-            break
+    known = rows.where("words is not null").select("words", "keys").dropDuplicates(["words"])
+    pairs = settled(_candidates(known, params))
+    texts = settled(_candidate_texts(docs, pairs.select("words").union(pairs.select("leader")).distinct(), params))
+    classes = settled(connected_components(_verified(pairs, texts, params).toDF("a", "b")))
 
     joined = rows.select("doc_id", "words").join(classes.select(F.col("node").alias("words"), "component"), "words", "left")
     joined = joined.withColumn("group", F.coalesce("component", "words"))
@@ -166,11 +153,23 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
         F.coalesce(F.col("doc_id") == F.coalesce("class_id", "doc_id"), F.col("class_id").isNull()).alias("kept"))
 
 
-def _apart(led: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``led`` whose two texts are in different classes so far."""
-    of = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"{name}_class"))
-    both = led.join(few(of("words")), "words", "left").join(few(of("leader")), "leader", "left")
-    return both.where(F.coalesce("words_class", "words") != F.coalesce("leader_class", "leader")).drop("words_class", "leader_class")
+def _candidates(known: DataFrame, params: NearParams) -> DataFrame:
+    """Pairs ``(words, leader)`` worth verifying among ``known(words, keys)``.
+
+    A text is central if many others share its buckets. Each bucket is dealt into parts and each part names its
+    most central text a leader; every member meets all leaders of its bucket. A pair is worth verifying if its
+    texts share as many sketches as texts at the least similarity hardly ever fall short of.
+    """
+    members = known.select("words", F.explode("keys").alias("key"))
+    crowded = settled(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    central = crowded.groupBy("words").agg(F.sum("n").alias("weight"))
+    part = F.pmod(F.xxhash64("words"), F.lit(params.leaders))
+    leaders = (crowded.join(central, "words").groupBy("key", part.alias("part"))
+               .agg(F.max(F.struct("weight", "words")).alias("l")).groupBy("key").agg(F.collect_list("l.words").alias("leaders")))
+    pairs = crowded.join(leaders, "key").select("words", F.explode("leaders").alias("leader")).where("words <> leader").select(
+        F.greatest("words", "leader").alias("words"), F.least("words", "leader").alias("leader")).distinct()
+    return (pairs.join(known, "words").join(known.select(F.col("words").alias("leader"), F.col("keys").alias("others")), "leader")
+            .where(F.size(F.array_intersect("keys", "others")) >= params.least_shared).select("words", "leader"))
 
 
 def _candidate_texts(docs: DataFrame, wanted: DataFrame, params: NearParams) -> DataFrame:
