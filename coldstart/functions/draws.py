@@ -19,11 +19,3 @@ def draw(*parts) -> Column:
     """Uniform draw in [0, 1) keyed by the ``:``-joined parts (columns or Python values)."""
     key = F.concat_ws(":", *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
-
-
-def draw_value(*parts) -> float:
-    """The same draw computed in Python, for tests and documentation."""
-    import hashlib
-
-    key = ":".join(str(p) for p in parts)
-    return int(hashlib.md5(key.encode()).hexdigest()[:8], 16) / TWO_POW_32

@@ -14,29 +14,3 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def fields_without_trailing_empties(line: Column) -> Column:
     """Split on commas and drop trailing empty fields, the way Java's ``String.split`` does."""
     return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
-
-
-def all_fields(line: Column) -> Column:
-    """Split on commas keeping every field, empty ones included."""
-    return F.split(line, ",", -1)
-
-
-def is_long_text(field: Column) -> Column:
-    """True when ``field`` is a decimal integer that fits 64 bits."""
-    return field.rlike(INTEGER_PATTERN) & _try_cast(field, "BIGINT").isNotNull()
-
-
-def is_int_text(field: Column) -> Column:
-    """True when ``field`` is a decimal integer that fits 32 bits."""
-    return field.rlike(INTEGER_PATTERN) & _try_cast(field, "INT").isNotNull()
-
-
-def finite_number(field: Column) -> Column:
-    """The value of a finite decimal number (exponent form allowed), else null. ``NaN`` and infinities are null."""
-    value = _try_cast(field, "DOUBLE")
-    ok = field.rlike(NUMBER_PATTERN) & value.isNotNull() & (F.abs(value) < F.lit(float("inf")))
-    return F.when(ok, value)
-
-
-def _try_cast(col: Column, sql_type: str) -> Column:
-    return col.try_cast(sql_type)

@@ -46,9 +46,14 @@ def dense_distance(x: Column, x_norm: Column, c: Column, c_norm: Column, metric:
     return F.when((x_norm > 0) & (c_norm > 0), value)
 
 
-def tie_key(distance: Column, params: Params) -> Column:
-    """Distance rounded to the tie tolerance, so values within it compare equal and the lower id wins."""
-    return F.floor(distance / F.lit(params.tolerance) + F.lit(0.5))
+def nearest(entries: Column, params: Params) -> Column:
+    """The entry of lowest ``cluster_id`` among those within the tolerance of the least ``distance``.
+
+    ``entries`` is an array of structs with both fields, one for each of at most k clusters.
+    """
+    least = F.array_min(F.transform(entries, lambda e: e.distance))
+    tied = F.filter(entries, lambda e: e.distance <= least + F.lit(params.tolerance))
+    return F.array_min(F.transform(tied, lambda e: F.struct(e.cluster_id.alias("cluster_id"), e.distance.alias("distance"))))
 
 
 def vector_from_dims(prefix: str, rank: int) -> Column:

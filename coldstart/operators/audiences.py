@@ -6,8 +6,7 @@ distance), and the raw dot product of ``b``'s centroid with ``u``'s factor vecto
 
 The user side is the large one. Users are scored against at most k broadcast centroids, in place, so the
 audience table keeps the user vectors' partitioning (by ``user_id``). The small ``(new item, taste cluster)``
-table is joined onto it by broadcast when its checked size allows, so the final de-duplication of
-``(item, user)`` runs where the users already are.
+table is reduced to its distinct sets of taste clusters; each user meets each set once, so every pair appears once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot
 from coldstart.operators.distances import near_minimum, sparse_distances
-from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
 
@@ -59,11 +57,35 @@ def item_taste_clusters(matches: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def reach_sets(reach: DataFrame, key: list[str]) -> DataFrame:
+    """``set_id, clusters, members``: the distinct sets of taste clusters that items reach, and who has each.
+
+    ``reach`` has ``taste_cluster`` and the ``key`` columns of an item. New items are few and their sets fewer.
+    """
+    per_item = reach.groupBy(*key).agg(F.array_sort(F.collect_set("taste_cluster")).alias("clusters"))
+    return per_item.groupBy("clusters").agg(F.collect_list(F.struct(*key)).alias("members")).withColumn(
+        "set_id", F.xxhash64("clusters"))
+
+
+def best_per_reach_set(audiences: DataFrame, sets: DataFrame) -> DataFrame:
+    """``user_id, set_id, members, best``: each user's highest score within each set that has one of theirs.
+
+    A user's scores are gathered first, so a user meets a set once and never once per cluster of it.
+    """
+    liked = audiences.groupBy("user_id").agg(F.collect_list(F.struct("score", "taste_cluster")).alias("liked"))
+    own = F.transform(F.filter("liked", lambda x: F.array_contains("clusters", x.taste_cluster)), lambda x: x.score)
+    return liked.crossJoin(F.broadcast(sets)).select("user_id", "set_id", "members", F.array_max(own).alias("best")).where(
+        F.col("best").isNotNull())
+
+
 def recommend_pairs(matches: DataFrame, links: DataFrame, audiences: DataFrame, params: Params) -> DataFrame:
-    """Distinct ``item_id, user_id`` recommendations (unranked, no score)."""
-    reach = item_taste_clusters(matches, links)
-    joined = fanout_join(audiences.select("taste_cluster", "user_id"), reach, ["taste_cluster"], "user_id", params)
-    return joined.select("item_id", "user_id").distinct()
+    """Distinct ``item_id, user_id`` recommendations (unranked, no score).
+
+    Items that reach the same taste clusters have the same users, who are found once per distinct set.
+    """
+    sets = reach_sets(item_taste_clusters(matches, links), ["item_id"])
+    scored = audiences if "score" in audiences.columns else audiences.withColumn("score", F.lit(0.0))
+    return best_per_reach_set(scored, sets).select(F.explode("members.item_id").alias("item_id"), "user_id")
 
 
 def audience_lists(recommendations: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldstart.functions.vectors import dense_distance, norm, tie_key
+from coldstart.functions.vectors import dense_distance, nearest, norm
 from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
@@ -65,23 +65,13 @@ def assign_sparse(items: DataFrame, centroids: DataFrame, live_ids: list[int], p
     k); an item sharing no feature with some of them is at distance ``|F|`` from those, and the lowest such id
     competes with the best sharing centroid.
     """
-    per_item = (
-        sparse_shared(items, centroids, params, rows_bound)
-        .withColumn("distance", _shared_distance())
-        .groupBy("item_id")
-        .agg(
-            F.min(F.struct(tie_key(F.col("distance"), params).alias("t"), "cluster_id", "distance")).alias("_best"),
-            F.collect_list("cluster_id").alias("_sharing"),
-        )
-    )
+    entry = F.struct(_shared_distance().alias("distance"), F.col("cluster_id").cast("int").alias("cluster_id"))
+    per_item = sparse_shared(items, centroids, params, rows_bound).groupBy("item_id").agg(F.collect_list(entry).alias("_sharing"))
     live = F.array(*[F.lit(int(i)) for i in sorted(live_ids)]) if live_ids else F.array().cast("array<int>")
-    n = F.size("features").cast("double")
-    fallback_id = F.array_min(F.array_except(live, F.coalesce(F.col("_sharing"), F.array().cast("array<int>"))))
-    fallback = F.when(
-        fallback_id.isNotNull(),
-        F.struct(tie_key(n, params).alias("t"), fallback_id.cast("int").alias("cluster_id"), n.alias("distance")),
-    )
-    chosen = F.least(F.col("_best"), fallback) if live_ids else F.col("_best")
+    sharing = F.coalesce("_sharing", F.array().cast("array<struct<distance:double,cluster_id:int>>"))
+    other = F.array_min(F.array_except(live, F.transform(sharing, lambda e: e.cluster_id)))
+    apart = F.struct(F.size("features").cast("double").alias("distance"), other.alias("cluster_id"))
+    chosen = nearest(F.when(other.isNull(), sharing).otherwise(F.concat(sharing, F.array(apart))), params)
     return (
         items.join(per_item, "item_id", "left")
         .withColumn("_chosen", chosen)
@@ -113,16 +103,15 @@ def assign_dense(vectors: DataFrame, centroids: DataFrame, params: Params) -> Da
     Null distances (zero vectors) are dropped before the minimum, so zero items stay unassigned and zero
     centroids attract nothing. The minimum is a partial aggregate over the k pairs each item row produced.
     """
+    entry = F.struct("distance", "cluster_id")
     best = (
         _dense_pairs(vectors, centroids, params)
         .where(F.col("distance").isNotNull())
         .groupBy("item_id")
-        .agg(F.min(F.struct(tie_key(F.col("distance"), params).alias("t"), "cluster_id", "distance", "vector")).alias("_b"))
-    )
-    return best.select(
-        "item_id", F.col("_b.vector").alias("vector"), F.col("_b.cluster_id").alias("cluster_id"),
-        F.col("_b.distance").alias("distance"),
+        .agg(F.any_value("vector").alias("vector"), F.collect_list(entry).alias("_all"))
+        .withColumn("_b", nearest(F.col("_all"), params))
     )
+    return best.select("item_id", "vector", F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.distance").alias("distance"))
 
 
 def near_minimum(scores: DataFrame, key: str, ratio: float, params: Params) -> DataFrame:

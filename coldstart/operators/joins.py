@@ -35,10 +35,3 @@ def fanout_join(big: DataFrame, small: DataFrame, on: list[str], spread: str, pa
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(n)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     return salted_big.join(salted_small, on + ["_salt"]).drop("_salt")
-
-
-def bounded_broadcast(df: DataFrame, bound: int, what: str) -> DataFrame:
-    """Broadcast hint for a table whose row count is bounded by a parameter (such as k centroids)."""
-    if not fits_broadcast(df, bound):
-        raise ValueError(f"{what} has more than {bound} rows")
-    return F.broadcast(df)

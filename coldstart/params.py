@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-import hashlib
-import json
 from dataclasses import dataclass
 
 
@@ -39,11 +37,5 @@ class Params:
     def replace(self, **changes) -> "Params":
         return dataclasses.replace(self, **changes)
 
-    def fingerprint(self) -> str:
-        """Short stable hash of the training-relevant parameters, used to name resumable run folders."""
-        keys = ("k_content", "k_taste", "updates", "seed_fraction", "n_features", "rank", "metric", "seed", "reseed")
-        payload = json.dumps({k: getattr(self, k) for k in keys}, sort_keys=True)
-        return hashlib.sha1(payload.encode()).hexdigest()[:12]
-
 
 DEFAULT = Params()

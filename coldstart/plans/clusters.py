@@ -60,13 +60,13 @@ def dense_distances_squared_product(spark: SparkSession, base_dir: str, params:
 
 def assign_content_items(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Nearest content bucket centroid of every known item with features."""
-    return m.single_pass_model(Inputs(spark, base_dir, params), params).content_members
+    return m.content_side(Inputs(spark, base_dir, params), params)[1]
 
 
 def assign_taste_items(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Nearest taste bucket centroid of every known item vector, by cosine distance."""
     p = params.replace(metric="cosine")
-    return m.single_pass_model(Inputs(spark, base_dir, p), p).taste_members
+    return m.taste_side(Inputs(spark, base_dir, p), p)[1]
 
 
 def assign_taste_items_squared_product(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:

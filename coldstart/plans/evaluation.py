@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldstart.operators.audiences import taste_audiences
+from coldstart.operators.audiences import best_per_reach_set, reach_sets, taste_audiences
 from coldstart.operators.distances import sparse_distances
-from coldstart.operators.joins import fanout_join
 from coldstart.operators.linking import jaccard_distances
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, Inputs, materialize
@@ -120,20 +119,23 @@ def tune_thresholds_on_cv(spark: SparkSession, base_dir: str, params: Params = D
     reach = materialize(
         matches.join(links, "content_cluster").select("match_ratio", "link_ratio", "item_id", "taste_cluster").distinct()
     )
+    sets = materialize(reach_sets(reach, ["match_ratio", "link_ratio", "item_id"]))
+    member = sets.select("set_id", F.explode("members").alias("m")).select("set_id", "m.*")
     audiences = taste_audiences(model.taste_centroids, inputs.user_vectors(), params, min(MIN_SCORES))
-    best_score = (
-        fanout_join(audiences, reach, ["taste_cluster"], "user_id", params)
-        .groupBy("match_ratio", "link_ratio", "item_id", "user_id")
-        .agg(F.max("score").alias("best"))
-    )
     liked = liked_pairs(inputs.ratings(), CV)
     n_liked = liked.agg(F.count(F.lit(1)).alias("liked"))
-    marked = best_score.join(liked.withColumn("_hit", F.lit(True)), PAIR, "left")
-    aggs = []
-    for i, t in enumerate(MIN_SCORES):
-        above = F.col("best") > F.lit(t) + F.lit(tol)
-        aggs += [F.count(F.when(above, 1)).alias(f"r{i}"), F.count(F.when(above & F.col("_hit"), 1)).alias(f"h{i}")]
-    per_ratio = marked.groupBy("match_ratio", "link_ratio").agg(*aggs)
+    above = [F.count_if(F.col("best") > F.lit(t) + F.lit(tol)) for t in MIN_SCORES]
+    # Many ratios give an item the same taste clusters: users are counted once per distinct set of clusters.
+    reached = best_per_reach_set(audiences, sets).groupBy("set_id").agg(*(c.alias(f"u{i}") for i, c in enumerate(above)))
+    recommended = member.join(reached, "set_id").groupBy("match_ratio", "link_ratio").agg(
+        *(F.sum(f"u{i}").alias(f"r{i}") for i in range(len(MIN_SCORES))))
+    likers = audiences.join(liked.select("user_id").distinct(), "user_id", "left_semi")
+    hits = (
+        best_per_reach_set(likers, sets).select("set_id", "user_id", "best").join(liked, "user_id")
+        .join(F.broadcast(member), ["set_id", "item_id"]).groupBy("match_ratio", "link_ratio")
+        .agg(*(c.alias(f"h{i}") for i, c in enumerate(above)))
+    )
+    per_ratio = recommended.join(hits, ["match_ratio", "link_ratio"], "left")
     grid = (
         mr.crossJoin(lr).join(per_ratio, ["match_ratio", "link_ratio"], "left")
         .select("match_ratio", "link_ratio", F.explode(F.array(*[

@@ -18,7 +18,7 @@ from coldstart.operators.centroids import dense_centroids, sparse_centroids
 from coldstart.operators.distances import assign_dense, assign_sparse
 from coldstart.params import Params
 from coldstart.plans.inputs import TRAIN, Inputs, materialize
-from coldstart.sources.sinks import replace_table
+from coldstart.sources import sinks
 
 PARTS = ("content_centroids", "taste_centroids", "content_members", "taste_members")
 
@@ -31,13 +31,27 @@ class Model:
     taste_members: DataFrame
 
     def save(self, path: str) -> "Model":
-        """Write the four tables under ``path``, replacing an earlier copy, and return the reloaded model."""
-        written = {name: replace_table(getattr(self, name), f"{path}/{name}") for name in PARTS}
-        return Model(**written)
+        """Writes the four tables as the new current model under ``path`` and returns the written model.
+
+        A model counts only once all its tables are written, so a crash leaves the earlier one in place.
+        """
+        spark = self.content_centroids.sparkSession
+        numbers = [int(n.partition("=")[2]) for n in sinks.list_children(spark, path) if n.startswith("model=")]
+        target = f"{path}/model={max(numbers, default=-1) + 1:06d}"
+        for name in PARTS:
+            getattr(self, name).write.parquet(f"{target}/{name}")
+        sinks.commit(spark, target)
+        return Model._read(spark, target)
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "Model":
-        return Model(**{name: spark.read.parquet(f"{path}/{name}") for name in PARTS})
+    def load(spark: SparkSession, path: str) -> "Model | None":
+        """The current model under ``path``; None if there is none."""
+        done = [n for n in sinks.list_children(spark, path) if n.startswith("model=") and sinks.is_complete(spark, f"{path}/{n}")]
+        return Model._read(spark, f"{path}/{max(done)}") if done else None
+
+    @staticmethod
+    def _read(spark: SparkSession, folder: str) -> "Model":
+        return Model(**{name: spark.read.parquet(f"{folder}/{name}") for name in PARTS})
 
 
 def live_ids(centroids: DataFrame) -> list[int]:
@@ -63,22 +77,28 @@ def assign_taste(vectors: DataFrame, centroids: DataFrame, params: Params) -> Da
     return assign_dense(vectors, centroids, params).select("item_id", "cluster_id", "distance")
 
 
+def content_side(inputs: Inputs, params: Params) -> tuple[DataFrame, DataFrame]:
+    """Bucket centroids of the known items' features, and each item's nearest one."""
+    items = inputs.feature_sets(TRAIN)
+    centroids = materialize(content_bucket_centroids(items, params))
+    return centroids, assign_content(items, centroids, params)
+
+
+def taste_side(inputs: Inputs, params: Params) -> tuple[DataFrame, DataFrame]:
+    """Bucket centroids of the known items' factor vectors, and each item's nearest one."""
+    vectors = inputs.item_vectors()
+    centroids = materialize(taste_bucket_centroids(vectors, params))
+    return centroids, assign_taste(vectors, centroids, params)
+
+
 def single_pass_model(inputs: Inputs, params: Params) -> Model:
     """Bucket centroids on both sides and one assignment against them.
 
     The centroid tables are small (at most k clusters) and reused by assignment and scoring, so they are
-    checkpointed once; the member tables stay lazy.
+    checkpointed once; the member tables stay lazy. Jobs that need one side only build that side.
     """
-    items = inputs.feature_sets(TRAIN)
-    vectors = inputs.item_vectors()
-    content = materialize(content_bucket_centroids(items, params))
-    taste = materialize(taste_bucket_centroids(vectors, params))
-    return Model(
-        content_centroids=content,
-        taste_centroids=taste,
-        content_members=assign_content(items, content, params),
-        taste_members=assign_taste(vectors, taste, params),
-    )
+    (content, content_members), (taste, taste_members) = content_side(inputs, params), taste_side(inputs, params)
+    return Model(content, taste, content_members, taste_members)
 
 
 def member_lists(members: DataFrame, side: str) -> DataFrame:

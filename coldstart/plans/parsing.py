@@ -21,7 +21,7 @@ def parse_feature_lines(spark: SparkSession, base_dir: str, params: Params = DEF
     counts per batch to its folder, so bad input is visible instead of failing the job.
     """
     lines = Inputs(spark, base_dir, params).feature_lines()
-    out = job_dir(spark, "parse_feature_lines")
+    out = job_dir(spark, "parse_feature_lines", base_dir)
     replace_table(feature_lines.quarantine_feature_lines(lines, with_reason=True), f"{out}/quarantine")
     replace_table(feature_lines.feature_line_counts(lines), f"{out}/counts")
     return feature_lines.parse_feature_lines(lines)
@@ -37,28 +37,28 @@ def clean_features(spark: SparkSession, base_dir: str, params: Params = DEFAULT)
     return union_features(Inputs(spark, base_dir, params).parsed_features())
 
 
-def _write_rejected(spark: SparkSession, lines: DataFrame, tag: str, params: Params, job: str) -> None:
-    replace_table(factor_lines.rejected_factor_lines(lines, tag, params.rank), job_dir(spark, job) + "/quarantine")
+def _write_rejected(spark: SparkSession, lines: DataFrame, tag: str, params: Params, job: str, base_dir: str) -> None:
+    replace_table(factor_lines.rejected_factor_lines(lines, tag, params.rank), job_dir(spark, job, base_dir) + "/quarantine")
 
 
 def item_factor_cells(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Valid V cells ``line_id, dim, item_id, value``; rejected V lines are written to a quarantine table."""
     inputs = Inputs(spark, base_dir, params)
-    _write_rejected(spark, inputs.tables.item_factor_lines(), factor_lines.ITEM, params, "item_factor_cells")
+    _write_rejected(spark, inputs.tables.item_factor_lines(), factor_lines.ITEM, params, "item_factor_cells", base_dir)
     return inputs.item_cells().select("line_id", "dim", F.col("id").alias("item_id"), "value")
 
 
 def parse_item_factors(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """V: one dense factor vector per known item; rejected lines go to a quarantine table."""
     inputs = Inputs(spark, base_dir, params)
-    _write_rejected(spark, inputs.tables.item_factor_lines(), factor_lines.ITEM, params, "parse_item_factors")
+    _write_rejected(spark, inputs.tables.item_factor_lines(), factor_lines.ITEM, params, "parse_item_factors", base_dir)
     return inputs.item_vectors()
 
 
 def parse_user_factors(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """U: one dense factor vector per user; rejected lines go to a quarantine table."""
     inputs = Inputs(spark, base_dir, params)
-    _write_rejected(spark, inputs.tables.user_factor_lines(), factor_lines.USER, params, "parse_user_factors")
+    _write_rejected(spark, inputs.tables.user_factor_lines(), factor_lines.USER, params, "parse_user_factors", base_dir)
     return inputs.user_vectors()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstart.functions.times import utc_day
 from coldstart.functions.vectors import dot
 from coldstart.operators.indexing import dense_index, top_per_group
 from coldstart.operators.joins import fanout_join
@@ -41,7 +42,7 @@ def merge_ratings_latest(spark: SparkSession, base_dir: str, params: Params = DE
                          output: str | None = None) -> DataFrame:
     """Writes the current-ratings table (replacing earlier output) and returns it."""
     current = latest_ratings(Inputs(spark, base_dir, params).ratings())
-    return replace_table(current, output or job_dir(spark, "merge_ratings_latest") + "/current")
+    return replace_table(current, output or job_dir(spark, "merge_ratings_latest", base_dir) + "/current")
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
@@ -118,7 +119,7 @@ def late_ratings_report(spark: SparkSession, base_dir: str, params: Params = DEF
     """Per arrival day (UTC): rows, timed rows, rows more than a day late, and the largest delay in hours."""
     ratings = Inputs(spark, base_dir, params).ratings()
     delay = (F.unix_micros("loaded_at") - F.unix_micros("rated_at")) / F.lit(3600.0 * 1e6)
-    return ratings.groupBy(F.to_date("loaded_at").alias("day")).agg(
+    return ratings.groupBy(utc_day("loaded_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("rated_at").alias("timed"),
         F.count(F.when(delay > 24.0, 1)).alias("late"),

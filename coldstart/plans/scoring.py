@@ -11,14 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstart.functions.vectors import dot
+from coldstart.functions.vectors import dot, nearest
 from coldstart.operators import audiences as aud
 from coldstart.operators.indexing import global_rank
-from coldstart.operators.joins import fanout_join, fits_broadcast
+from coldstart.operators.joins import fits_broadcast
 from coldstart.operators.linking import jaccard_distances, link_clusters as link
 from coldstart.params import DEFAULT, Params
-from coldstart.plans.inputs import CV, TEST, Inputs, materialize
-from coldstart.plans.model import Model, single_pass_model
+from coldstart.plans.inputs import CV, TEST, TRAIN, Inputs, materialize
+from coldstart.plans.model import (Model, content_bucket_centroids, content_side, single_pass_model, taste_bucket_centroids,
+                                   taste_side)
 from coldstart.session import job_dir
 from coldstart.sources import sinks
 from coldstart.streaming.snapshots import SnapshotTable
@@ -57,27 +58,26 @@ def _scoring(spark: SparkSession, base_dir: str, params: Params, batch: str = TE
 def jaccard_cluster_distances(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Agreement of every content cluster with every taste cluster (single-pass models)."""
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    return jaccard_distances(model.content_members, model.taste_members)
+    return jaccard_distances(content_side(inputs, params)[1], taste_side(inputs, params)[1])
 
 
 def link_clusters(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Taste clusters nearly as close to each content cluster as its best match."""
-    return _scoring(spark, base_dir, params).links
+    return link(jaccard_cluster_distances(spark, base_dir, params), params)
 
 
 def taste_audiences(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Users whose predicted rating of each taste centroid is above the liking threshold."""
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    return aud.taste_audiences(model.taste_centroids, inputs.user_vectors(), params)
+    centroids = materialize(taste_bucket_centroids(inputs.item_vectors(), params))
+    return aud.taste_audiences(centroids, inputs.user_vectors(), params)
 
 
 def match_new_items(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Content centroids nearly as close to each new item as its nearest one."""
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    return aud.match_new_items(inputs.feature_sets(TEST), model.content_centroids, params)
+    centroids = materialize(content_bucket_centroids(inputs.feature_sets(TRAIN), params))
+    return aud.match_new_items(inputs.feature_sets(TEST), centroids, params)
 
 
 def content_audiences(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -94,7 +94,7 @@ def recommend_new_items(spark: SparkSession, base_dir: str, params: Params = DEF
     job's folder in the shared output root, and the written table is returned.
     """
     recs = _scoring(spark, base_dir, params).recommendations
-    return sinks.replace_table(recs, output or job_dir(spark, "recommend_new_items") + "/recommendations")
+    return sinks.replace_table(recs, output or job_dir(spark, "recommend_new_items", base_dir, params) + "/recommendations")
 
 
 def recommend_new_items_squared_product(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -115,9 +115,7 @@ def audience_lists(spark: SparkSession, base_dir: str, params: Params = DEFAULT)
 
 def new_items_per_cluster(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """The new items each content cluster receives."""
-    inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    return aud.invert_matches(aud.match_new_items(inputs.feature_sets(TEST), model.content_centroids, params))
+    return aud.invert_matches(match_new_items(spark, base_dir, params))
 
 
 def write_recommendation_text(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
@@ -125,7 +123,7 @@ def write_recommendation_text(spark: SparkSession, base_dir: str, params: Params
     """Exports ``item<TAB>u1, u2, ...`` lines to a text folder (replacing earlier output); returns ``item_id, line``."""
     s = _scoring(spark, base_dir, params)
     lists = aud.audience_lists(s.recommendations, s.matches, s.links)
-    path = output or job_dir(spark, "write_recommendation_text") + "/text"
+    path = output or job_dir(spark, "write_recommendation_text", base_dir, params) + "/text"
     sinks.write_recommendation_text(lists, path)
     return spark.read.text(path).select(
         F.split("value", "\t")[0].cast("long").alias("item_id"), F.col("value").alias("line")
@@ -136,7 +134,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str, params: Params = DEFAULT
                     path: str | None = None) -> DataFrame:
     """Saves the single-pass model, reloads it, and scores the new items from the reloaded tables only."""
     inputs = Inputs(spark, base_dir, params)
-    target = path or job_dir(spark, "model_roundtrip") + "/model"
+    target = path or job_dir(spark, "model_roundtrip", base_dir, params) + "/model"
     single_pass_model(inputs, params).save(target)
     reloaded = Model.load(spark, target)
     return score(reloaded, inputs.feature_sets(TEST), inputs.user_vectors(), params).recommendations
@@ -179,17 +177,17 @@ def merge_by_item(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def taste_audience_sizes(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Members and audience of each taste cluster, with the audience's share of all users."""
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
+    centroids, assigned = taste_side(inputs, params)
     users = inputs.user_vectors()
     total = users.agg(F.count(F.lit(1)).alias("_users"))
-    audience = aud.taste_audiences(model.taste_centroids, users, params).groupBy("taste_cluster").agg(
+    audience = aud.taste_audiences(centroids, users, params).groupBy("taste_cluster").agg(
         F.count(F.lit(1)).alias("audience")
     )
-    members = model.taste_members.groupBy(F.col("cluster_id").alias("taste_cluster")).agg(
+    members = assigned.groupBy(F.col("cluster_id").alias("taste_cluster")).agg(
         F.count(F.lit(1)).alias("members")
     )
     return (
-        model.taste_centroids.select(F.col("cluster_id").alias("taste_cluster"))
+        centroids.select(F.col("cluster_id").alias("taste_cluster"))
         .join(members, "taste_cluster", "left")
         .join(audience, "taste_cluster", "left")
         .crossJoin(F.broadcast(total))
@@ -205,27 +203,27 @@ def taste_audience_sizes(spark: SparkSession, base_dir: str, params: Params = DE
 def user_best_taste_cluster(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """For every user, the taste centroid of highest predicted rating (ties to the lowest id)."""
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params)
-    c = model.taste_centroids.select(F.col("cluster_id").alias("taste_cluster"), F.col("vector").alias("_c"))
+    centroids = materialize(taste_bucket_centroids(inputs.item_vectors(), params))
+    c = centroids.select(F.col("cluster_id").alias("taste_cluster"), F.col("vector").alias("_c"))
     scored = inputs.user_vectors().crossJoin(F.broadcast(c)).select(
         "user_id", "taste_cluster", dot(F.col("_c"), F.col("vector"), params.rank).alias("score")
     )
-    # Highest score first: the smallest negated, tolerance-rounded score, then the lowest id.
-    key = F.floor(-F.col("score") / F.lit(params.tolerance) + F.lit(0.5))
-    best = scored.groupBy("user_id").agg(F.min(F.struct(key.alias("k"), "taste_cluster", "score")).alias("_b"))
+    # Highest score first, so the smallest negated one.
+    entries = F.collect_list(F.struct((-F.col("score")).alias("distance"), F.col("taste_cluster").alias("cluster_id")))
+    best = scored.groupBy("user_id").agg(entries.alias("_all")).withColumn("_b", nearest(F.col("_all"), params))
     return best.select(
         "user_id",
-        F.col("_b.taste_cluster").alias("taste_cluster"),
-        F.col("_b.score").alias("score"),
-        (F.col("_b.score") > F.lit(params.min_score)).alias("above"),
+        F.col("_b.cluster_id").alias("taste_cluster"),
+        (-F.col("_b.distance")).alias("score"),
+        (-F.col("_b.distance") > F.lit(params.min_score)).alias("above"),
     )
 
 
 def cluster_link_report(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per content cluster with members: size, links, best Jaccard distance, audience and new items."""
-    s = _scoring(spark, base_dir, params)
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
+    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params)
     members = model.content_members.groupBy(F.col("cluster_id").alias("content_cluster")).agg(
         F.count(F.lit(1)).alias("members")
     )
@@ -269,37 +267,24 @@ def threshold_sensitivity(spark: SparkSession, base_dir: str, params: Params = D
     """Recommendation pairs, reached users and items for each liking threshold.
 
     Each user-cluster score is computed once; a pair ``(item, user)`` survives threshold ``t`` exactly when
-    its best score over the taste clusters reaching the item exceeds ``t``. So one pass computes that best
-    score per pair, and the per-threshold counts are conditional aggregates over it.
+    its best score over the taste clusters reaching the item exceeds ``t``. Items that reach the same clusters
+    share that score, so it is found once per user and distinct set of clusters, and counted for all of them.
     """
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
-    lowest = min(THRESHOLDS)
-    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params, min_score=lowest)
-    reach = aud.item_taste_clusters(s.matches, s.links)
-    pairs = (
-        fanout_join(s.audiences, reach, ["taste_cluster"], "user_id", params)
-        .groupBy("item_id", "user_id")
-        .agg(F.max("score").alias("best"))
-    )
-    tol = params.tolerance
-    grid = spark.createDataFrame([(t,) for t in THRESHOLDS], "min_score double")
-    per_user = pairs.groupBy("user_id").agg(F.max("best").alias("best"))
-    per_item = pairs.groupBy("item_id").agg(F.max("best").alias("best"))
-
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.crossJoin(F.broadcast(grid)).where(F.col("best") > F.col("min_score") + F.lit(tol)).groupBy(
-            "min_score").agg(F.count(F.lit(1)).alias(name))
-
-    return (
-        grid.join(counts(pairs, "pairs"), "min_score", "left")
-        .join(counts(per_user, "users"), "min_score", "left")
-        .join(counts(per_item, "items"), "min_score", "left")
-        .select(
-            "min_score",
-            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("pairs", "users", "items")],
-        )
-    )
+    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params, min_score=min(THRESHOLDS))
+    sets = aud.reach_sets(aud.item_taste_clusters(s.matches, s.links), ["item_id"])
+    best = aud.best_per_reach_set(s.audiences, sets).select("user_id", F.size("members").alias("items"), "set_id", "best")
+    above = lambda t: F.col("best") > F.lit(t + params.tolerance)
+    each = range(len(THRESHOLDS))
+    per_set = best.groupBy("set_id", "items").agg(*(F.count_if(above(t)).alias(f"u{i}") for i, t in enumerate(THRESHOLDS))).agg(
+        *(F.sum(F.col("items") * F.col(f"u{i}")).alias(f"pairs{i}") for i in each),
+        *(F.sum(F.when(F.col(f"u{i}") > 0, F.col("items"))).alias(f"items{i}") for i in each))
+    per_user = best.groupBy("user_id").agg(F.max("best").alias("best")).agg(
+        *(F.count_if(above(t)).alias(f"users{i}") for i, t in enumerate(THRESHOLDS)))
+    counts = lambda i: [F.coalesce(f"{c}{i}", F.lit(0)).cast("long").alias(c) for c in ("pairs", "users", "items")]
+    return per_set.crossJoin(per_user).select(F.explode(F.array(*(
+        F.struct(F.lit(t).alias("min_score"), *counts(i)) for i, t in enumerate(THRESHOLDS)))).alias("r")).select("r.*")
 
 
 def new_item_reach(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:

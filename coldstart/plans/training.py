@@ -13,6 +13,7 @@ item tables are checkpointed once per run and scanned once per round.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import TEST, TRAIN, Inputs, materialize
 from coldstart.plans.model import Model, live_ids
 from coldstart.plans.scoring import score
-from coldstart.session import fresh_dir
+from coldstart.session import job_dir
 from coldstart.sources import sinks
 
 CONTENT, TASTE = "content", "taste"
@@ -84,10 +85,10 @@ class Side:
             return reseed_sparse(centroids, params, round_no)
         return reseed_dense(centroids, params, round_no)
 
-    def assign(self, centroids: DataFrame, params: Params) -> DataFrame:
+    def assign(self, centroids: DataFrame, params: Params, reseeded: bool) -> DataFrame:
         if self.name == CONTENT:
             # Reseeding fills every id in [0, k), so only an unreseeded table needs its ids looked up.
-            ids = list(range(params.k_content)) if params.reseed else live_ids(centroids)
+            ids = list(range(params.k_content)) if reseeded else live_ids(centroids)
             return assign_sparse(self.items, centroids, ids, params, rows_bound=self.bound)
         return assign_dense(self.items, centroids, params)
 
@@ -98,6 +99,31 @@ class Side:
         return dense_centroids(assigned, params.rank, with_cost=True)
 
 
+def steady(centroids: DataFrame) -> DataFrame:
+    """Centroids rounded far below any tolerance: sums of doubles depend on the order of a shuffle in their last
+    bits, and a rerun must not drift apart from there."""
+    rounded = {"weight": lambda c: F.round(c, 12), "cost": lambda c: F.round(c, 9),
+               "vector": lambda c: F.transform(c, lambda v: F.round(v, 12))}
+    return centroids.withColumns({c: f(F.col(c)) for c, f in rounded.items() if c in centroids.columns})
+
+
+def open_run(spark: SparkSession, job: str, base_dir: str, params: Params) -> str:
+    """Folder of the job's unfinished run on these inputs, to be continued, or else of a new run.
+
+    A run is finished once :func:`coldstart.sources.sinks.commit` has marked its folder.
+    """
+    home = job_dir(spark, job, base_dir, params)
+    last = max((int(n[4:]) for n in sinks.list_children(spark, home) if re.fullmatch(r"run=\d+", n)), default=None)
+    if last is None or sinks.is_complete(spark, f"{home}/run={last:06d}"):
+        last = 0 if last is None else last + 1
+    return f"{home}/run={last:06d}"
+
+
+def model_home(spark: SparkSession, base_dir: str, params: Params) -> str:
+    """Where the current model of these inputs and parameters is kept."""
+    return job_dir(spark, "model", base_dir, params)
+
+
 def _round_path(run_dir: str, side: str, round_no: int) -> str:
     return f"{run_dir}/rounds/{side}/round={round_no:03d}"
 
@@ -119,20 +145,20 @@ def run_kmeans(spark: SparkSession, side: Side, params: Params, run_dir: str,
     """
     start = last_complete_round(spark, run_dir, side.name, params.updates)
     if start is None:
-        sinks.write_once(side.init(params), _round_path(run_dir, side.name, 0))
+        sinks.write_once(steady(side.init(params)), _round_path(run_dir, side.name, 0))
         start = 0
     if stop_after is not None and start >= stop_after:
         raise Stopped(start)
     centroids = spark.read.parquet(_round_path(run_dir, side.name, start))
     for r in range(start + 1, params.updates + 1):
         current = side.reseed(centroids.drop("cost"), params, r)
-        assigned = side.assign(current, params)
-        updated = side.average(assigned, params)
+        assigned = side.assign(current, params, params.reseed)
+        updated = steady(side.average(assigned, params))
         centroids = sinks.write_once(updated, _round_path(run_dir, side.name, r))
         if stop_after is not None and r >= stop_after:
             raise Stopped(r)
     final = centroids.drop("cost")
-    return final, side.assign(final, params).select("item_id", "cluster_id", "distance")
+    return final, side.assign(final, params, False).select("item_id", "cluster_id", "distance")
 
 
 def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
@@ -162,11 +188,15 @@ def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
 
 def fit(spark: SparkSession, base_dir: str, params: Params, run_dir: str | None = None,
         model_dir: str | None = None, stop_after: int | None = None) -> Model:
-    """Trains and writes the model (replacing an earlier one); returns the written model."""
-    run = run_dir or fresh_dir(spark, "fit_model")
-    inputs = Inputs(spark, base_dir, params)
-    model = train(spark, inputs, params, run, stop_after)
-    return model.save(model_dir or f"{run}/model")
+    """Trains and writes the model, which becomes the current one; returns the written model.
+
+    Continues an earlier run that was stopped or lost.
+    """
+    run = run_dir or open_run(spark, "training", base_dir, params)
+    model = train(spark, Inputs(spark, base_dir, params), params, run, stop_after)
+    written = model.save(model_dir or model_home(spark, base_dir, params))
+    sinks.commit(spark, run)
+    return written
 
 
 # Jobs
@@ -203,7 +233,7 @@ def reseed_taste_centroids(spark: SparkSession, base_dir: str, params: Params =
 
 def _kmeans_job(spark: SparkSession, base_dir: str, params: Params, side_name: str, job: str) -> DataFrame:
     inputs = Inputs(spark, base_dir, params)
-    run = fresh_dir(spark, job)
+    run = open_run(spark, job, base_dir, params)
     if side_name == CONTENT:
         items = materialize(inputs.feature_sets(TRAIN))
         side = Side(CONTENT, items, centroid_bound(items, params))
@@ -211,7 +241,9 @@ def _kmeans_job(spark: SparkSession, base_dir: str, params: Params, side_name: s
         side = Side(TASTE, materialize(inputs.item_vectors()))
     centroids, assigned = run_kmeans(spark, side, params, run)
     sinks.replace_table(centroids, f"{run}/centroids")
-    return sinks.replace_table(assigned, f"{run}/assignments")
+    written = sinks.replace_table(assigned, f"{run}/assignments")
+    sinks.commit(spark, run)
+    return written
 
 
 def kmeans_content(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -245,7 +277,7 @@ def fit_model(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> D
     from coldstart.sources.feature_lines import quarantine_feature_lines
     from coldstart.sources.factor_lines import ITEM, rejected_factor_lines
 
-    run = fresh_dir(spark, "fit_model")
+    run = open_run(spark, "training", base_dir, params)
     inputs = Inputs(spark, base_dir, params)
     sinks.replace_table(quarantine_feature_lines(inputs.feature_lines(), with_reason=True),
                         f"{run}/quarantine/feature_lines")
@@ -261,18 +293,18 @@ def resume_training_after_stop(spark: SparkSession, base_dir: str, params: Param
     The second run reads the committed round tables instead of recomputing them, so its model equals an
     uninterrupted run's.
     """
-    run = fresh_dir(spark, "resume_training_after_stop")
+    run = open_run(spark, "resume_training_after_stop", base_dir, params)
     try:
-        fit(spark, base_dir, params, run_dir=run, stop_after=stop_after)
+        fit(spark, base_dir, params, run, f"{run}/model", stop_after)
     except Stopped:
         pass
-    return _model_rows(fit(spark, base_dir, params, run_dir=run))
+    return _model_rows(fit(spark, base_dir, params, run, f"{run}/model"))
 
 
 def recommend_with_trained_model(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
-    """Scores the new items (batch test) against the model written by training."""
+    """Scores the new items (batch test) against the model that training wrote; trains only if there is none."""
     inputs = Inputs(spark, base_dir, params)
-    model = fit(spark, base_dir, params)
+    model = Model.load(spark, model_home(spark, base_dir, params)) or fit(spark, base_dir, params)
     return score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params).recommendations
 
 
@@ -282,8 +314,8 @@ def kmeans_cost_per_round(spark: SparkSession, base_dir: str, params: Params = D
     Each round table carries the cost of the assignment that produced it, so the report reads the round
     tables and adds the final assignment.
     """
-    run = fresh_dir(spark, "kmeans_cost_per_round")
-    model = fit(spark, base_dir, params, run_dir=run)
+    run = open_run(spark, "kmeans_cost_per_round", base_dir, params)
+    model = fit(spark, base_dir, params, run, f"{run}/model")
     rows = []
     for side in (CONTENT, TASTE):
         for r in range(1, params.updates + 1):
@@ -313,12 +345,11 @@ def run_recommender(spark: SparkSession, base_dir: str, params: Params = DEFAULT
     and write the recommendation text. Returns the written lines as ``item_id, line``."""
     from coldstart.operators.audiences import audience_lists
 
-    run = fresh_dir(spark, "run_recommender")
     inputs = Inputs(spark, base_dir, params)
-    model = fit(spark, base_dir, params, run_dir=run)
+    model = fit(spark, base_dir, params)
     s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params)
     lists = audience_lists(s.recommendations, s.matches, s.links)
-    path = output or f"{run}/recommendations"
+    path = output or job_dir(spark, "run_recommender", base_dir, params) + "/text"
     sinks.write_recommendation_text(lists, path)
     return spark.read.text(path).select(
         F.split("value", "\t")[0].cast("long").alias("item_id"), F.col("value").alias("line")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -32,14 +32,14 @@ def output_root(spark: SparkSession) -> str:
     return value.rstrip("/") if value else shared_dir(spark) + "/coldstart"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable folder of one job's outputs; rerunning the job replaces what is there."""
-    return f"{output_root(spark)}/{job}"
+def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
+    """Stable folder of one job's outputs for the given inputs and parameters.
 
+    A restarted application finds there what it left; the same job on other inputs has another folder.
+    """
+    key = hashlib.sha256("\n".join(map(str, inputs)).encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{key}"
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of a job."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app: str = "coldstart", cores: str = "*", checkpoint_dir: str | None = None,

@@ -24,6 +24,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def commit(spark: SparkSession, path: str) -> None:
+    """Marks a folder of several tables as complete, as Spark marks each table."""
+    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty when it does not exist."""
     fs, p = _fs_path(spark, path)

@@ -17,12 +17,12 @@ from coldstart.operators.linking import jaccard_distances, link_clusters
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, Inputs
 from coldstart.plans.model import Model, single_pass_model
-from coldstart.session import fresh_dir
+from coldstart.session import job_dir
 from coldstart.sources import feature_lines as fl
 from coldstart.sources import sinks
 from coldstart.sources.tables import FEATURE_LINES, table_path
 from coldstart.streaming.ratings import parquet_stream, split_table_path
-from coldstart.streaming.snapshots import SnapshotTable
+from coldstart.streaming.snapshots import SnapshotTable, stream_id
 
 SEEN_SCHEMA = "batch string, item_id bigint, feature_id int"
 RECS_SCHEMA = "batch string, item_id bigint, user_id bigint"
@@ -55,13 +55,13 @@ class NewItemScorer:
         keys = ["batch", "item_id"]
         return previous.join(self._touched, keys, "left_anti").unionByName(batch)
 
-    def process(self, lines: DataFrame, batch_id: int) -> None:
+    def process(self, lines: DataFrame, batch_id: int, stream: str = "") -> None:
         spark = lines.sparkSession
         new_lines = lines.where(F.col("batch").isin(TEST, CV))
-        self.quarantine.apply(fl.quarantine_feature_lines(new_lines, with_reason=True), batch_id)
+        self.quarantine.apply(fl.quarantine_feature_lines(new_lines, with_reason=True), batch_id, stream)
         parsed = fl.parse_feature_lines(new_lines)
         fresh = parsed.select("batch", "item_id", F.explode("features").alias("feature_id"))
-        self.seen.apply(fresh, batch_id)
+        self.seen.apply(fresh, batch_id, stream)
         seen = self.seen.read(spark)
         self._touched = parsed.select("batch", "item_id").distinct()
         items = (
@@ -74,7 +74,7 @@ class NewItemScorer:
                                           self.centroids, self.params)
             recs.append(aud.recommend_pairs(matches, self.links, self.audiences, self.params)
                         .select(F.lit(batch).alias("batch"), "item_id", "user_id"))
-        self.recs.apply(recs[0].unionByName(recs[1]), batch_id)
+        self.recs.apply(recs[0].unionByName(recs[1]), batch_id, stream)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.recs.read(spark).select("item_id", "user_id").distinct()
@@ -86,7 +86,7 @@ def score_stream(spark: SparkSession, source: str, model: Model, users: DataFram
     scorer = NewItemScorer(spark, model, users, params, root)
     stream = parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(scorer.process)
+        stream.writeStream.foreachBatch(lambda lines, n: scorer.process(lines, n, stream_id(spark, f"{root}/checkpoint")))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -97,8 +97,8 @@ def score_stream(spark: SparkSession, source: str, model: Model, users: DataFram
 
 def stream_new_item_recommendations(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Scores the new items of the feature-line stream against the saved single-pass model."""
-    root = fresh_dir(spark, "stream_new_item_recommendations")
+    root = job_dir(spark, "stream_new_item_recommendations", base_dir, params)
     inputs = Inputs(spark, base_dir, params)
-    model = single_pass_model(inputs, params).save(f"{root}/model")
+    model = Model.load(spark, f"{root}/model") or single_pass_model(inputs, params).save(f"{root}/model")
     return score_stream(spark, table_path(base_dir, FEATURE_LINES), model, inputs.user_vectors(), params, root)
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstart.functions.times import utc_day
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.ratings import KEY, latest_ratings
-from coldstart.session import fresh_dir
+from coldstart.session import job_dir
 from coldstart.sources.tables import RATINGS, table_path
-from coldstart.streaming.snapshots import SnapshotTable
+from coldstart.streaming.snapshots import SnapshotTable, stream_id
 
 CURRENT_SCHEMA = (
     "user_id bigint, item_id bigint, split string, rating double, rated_at timestamp, loaded_at timestamp"
@@ -50,10 +51,15 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
     Progress is checkpointed under ``checkpoint``: a restarted run continues after the last committed batch,
     and a batch replayed after a crash is not applied twice (see ``snapshots``).
     """
-    target = SnapshotTable(table, CURRENT_SCHEMA, merge_current)
+    return run_into_table(spark, source, SnapshotTable(table, CURRENT_SCHEMA, merge_current), checkpoint, max_files_per_trigger)
+
+
+def run_into_table(spark: SparkSession, source: str, target: SnapshotTable, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merges all input that is there into ``target``, one micro-batch at a time, and returns the table."""
     query = (
         parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger)
-        .writeStream.foreachBatch(target.apply)
+        .writeStream.foreachBatch(lambda batch, n: target.apply(batch, n, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -64,47 +70,31 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
 
 def stream_ratings_upsert(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Current ratings kept up to date from the ratings log read as a stream."""
-    run = fresh_dir(spark, "stream_ratings_upsert")
+    run = job_dir(spark, "stream_ratings_upsert", base_dir)
     return upsert_ratings(spark, table_path(base_dir, RATINGS), f"{run}/current", f"{run}/checkpoint")
 
 
 DAILY_SCHEMA = "item_id bigint, day date, user_id bigint, rows bigint, rating_sum double"
-# Event-time lateness the daily counts still accept; rows arrive up to 60 days late.
-LATENESS = "61 days"
 
 
 def merge_daily(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace the ``(item, day, user)`` rows the batch updated; the batch carries running totals."""
-    key = ["item_id", "day", "user_id"]
-    kept = previous.join(batch.select(*key), key, "left_anti")
-    return kept.unionByName(batch.select(*previous.columns))
+    """Adds the batch's rows to the stored row count and rating sum of each ``(item, day, user)``."""
+    fresh = batch.where(F.col("rated_at").isNotNull()).select(
+        "item_id", utc_day("rated_at").alias("day"), "user_id", F.lit(1).cast("long").alias("rows"),
+        F.col("rating").alias("rating_sum"))
+    return previous.unionByName(fresh).groupBy("item_id", "day", "user_id").agg(
+        F.sum("rows").alias("rows"), F.sum("rating_sum").alias("rating_sum"))
 
 
-def daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str, lateness: str = LATENESS,
+def daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams per-day counts: rows, distinct raters and rating sum per ``(item_id, day)``.
 
-    The stateful aggregate keeps a running row count and rating sum per ``(item, day, user)``, in update
-    mode, under a watermark of ``lateness`` on ``rated_at``: a row up to that late is still added to its own
-    day, and state for days older than that is dropped. Each batch's updated running totals replace their
-    rows in a snapshot table; the per-day result then counts its users (exact distinct raters) and sums.
+    Each micro-batch is added to a table of running totals per ``(item, day, user)``. The table is the state, so
+    a row counts on its own UTC day however late it comes; no watermark ever closes a day.
     """
-    events = parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger).where(F.col("rated_at").isNotNull())
-    per_user = (
-        events.withWatermark("rated_at", lateness)
-        .groupBy("item_id", F.window("rated_at", "1 day").alias("w"), "user_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"))
-        .select("item_id", F.to_date("w.start").alias("day"), "user_id", "rows", "rating_sum")
-    )
-    target = SnapshotTable(table, DAILY_SCHEMA, merge_daily)
-    query = (
-        per_user.writeStream.outputMode("update").foreachBatch(target.apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return target.read(spark).groupBy("item_id", "day").agg(
+    totals = run_into_table(spark, source, SnapshotTable(table, DAILY_SCHEMA, merge_daily), checkpoint, max_files_per_trigger)
+    return totals.groupBy("item_id", "day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("raters"),
         F.sum("rating_sum").alias("rating_sum"),
@@ -113,5 +103,5 @@ def daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 def daily_item_rating_counts(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Ratings per item per day of rating time, counted by a streaming aggregate that accepts late rows."""
-    run = fresh_dir(spark, "daily_item_rating_counts")
+    run = job_dir(spark, "daily_item_rating_counts", base_dir)
     return daily_counts(spark, table_path(base_dir, RATINGS), f"{run}/per_user", f"{run}/checkpoint")

@@ -1,44 +1,29 @@
 """Versioned snapshot tables that streaming jobs merge into, once per micro-batch.
 
-Each micro-batch writes a complete new version ``<table>/batch=<id>`` from the previous version and the
-batch's rows. A version is visible only once committed (its ``_SUCCESS`` marker exists), so readers never see
-a half-merged table. A micro-batch replayed after a restart finds its version already committed and does
-nothing, which makes the merge exactly-once on top of the at-least-once ``foreachBatch`` delivery. Versions
-superseded within the same run are removed; older ones are left for the owner of the folder to expire.
+Each micro-batch writes a complete new version of the table from the previous version and the batch's rows. A
+version is visible only once committed (its ``_SUCCESS`` marker exists), so readers never see a half-merged
+table. A version is numbered after the one before it and also carries the batch it applied and the stream the
+batch came from. A batch replayed after a restart finds itself applied and does nothing, which makes the merge
+exactly-once on top of the at-least-once ``foreachBatch`` delivery; a new stream, whose batches are numbered
+from 0 again, is merged like any other. Versions superseded within the same run are removed; older ones are left
+for the owner of the folder to expire.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldstart.sources import sinks
 
-PREFIX = "batch="
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    out = []
-    for name in sinks.list_children(spark, table):
-        if name.startswith(PREFIX) and sinks.is_complete(spark, f"{table}/{name}"):
-            out.append(int(name[len(PREFIX):]))
-    return sorted(out)
-
+NAME = re.compile(r"version=(\d+)\.batch=(-?\d+)\.stream=(.*)")
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    versions = _versions(spark, table)
-    return versions[-1] if versions else None
 
-
-def version_path(table: str, batch_id: int) -> str:
-    return f"{table}/{PREFIX}{batch_id:012d}"
-
-
-def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The latest committed version, or an empty table of ``schema``."""
-    v = latest_version(spark, table)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(table, v))
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream on its first start and keeps in its checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 class SnapshotTable:
@@ -50,16 +35,24 @@ class SnapshotTable:
         self.merge = merge
         self._written: list[str] = []
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _versions(self, spark: SparkSession) -> list[tuple[int, int, str, str]]:
+        """``(version, batch, stream, folder)`` of every committed version, the latest last."""
+        found = []
+        for name in sinks.list_children(spark, self.path):
+            match = NAME.fullmatch(name)
+            if match and sinks.is_complete(spark, f"{self.path}/{name}"):
+                found.append((int(match[1]), int(match[2]), match[3], f"{self.path}/{name}"))
+        return sorted(found)
+
+    def apply(self, batch: DataFrame, batch_id: int, stream: str = "") -> None:
+        """Merges a batch unless the same batch of the same stream is already in the table."""
         spark = batch.sparkSession
-        target = version_path(self.path, batch_id)
-        if sinks.is_complete(spark, target):
-            return
-        previous_id = latest_version(spark, self.path)
-        if previous_id is not None and previous_id > batch_id:
+        versions = self._versions(spark)
+        if any((number, name) == (batch_id, stream) for _, number, name, _ in versions):
             return
-        previous = read_latest(spark, self.path, self.schema)
-        sinks.write_once(self.merge(previous, batch), target)
+        following = versions[-1][0] + 1 if versions else 0
+        target = f"{self.path}/version={following:012d}.batch={batch_id}.stream={stream}"
+        sinks.write_once(self.merge(self.read(spark), batch), target)
         self._release(spark, target)
 
     def _release(self, spark: SparkSession, current: str) -> None:
@@ -71,4 +64,6 @@ class SnapshotTable:
         self._written = [current]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_latest(spark, self.path, self.schema)
+        """The latest committed version, or an empty table."""
+        versions = self._versions(spark)
+        return spark.read.parquet(versions[-1][3]) if versions else spark.createDataFrame([], self.schema)

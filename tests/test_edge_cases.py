@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from coldstart.functions.vectors import nearest
 from coldstart.operators.audiences import taste_audiences
 from coldstart.operators.buckets import sample_seeds, seed_buckets
 from coldstart.operators.centroids import dense_centroids, reseed_sparse
@@ -158,3 +159,10 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = sorted(tuple(r) for r in assign_sparse(items.repartition(7), cents, list(range(4)), P)
                   .select(F.col("item_id"), "features", "cluster_id", "distance").collect())
     assert [r[:1] + r[2:] for r in one] == [r[:1] + r[2:] for r in many]
+
+
+@pytest.mark.parametrize("base", [0.25, 0.2500000005, 0.7, 1.3])
+def test_close_distances_tie_to_the_lowest_cluster_wherever_they_lie(spark, base):
+    row = spark.range(1).select(nearest(F.array(*(
+        F.struct(F.lit(d).alias("distance"), F.lit(c).alias("cluster_id")) for c, d in ((7, base), (2, base + 3e-10), (1, base + 3e-9)))), P).alias("n"))
+    assert row.first().n.cluster_id == 2

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from coldstart.operators.indexing import global_rank
 from coldstart.params import DEFAULT
 from coldstart.plans import evaluation, ratings, scoring
 from coldstart.plans.inputs import CV, Inputs
@@ -40,21 +42,49 @@ def test_rating_quartiles_within_rank_bound(spark, medium_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
+LOG = "user_id bigint, item_id bigint, rating double, split string, rated_at timestamp, loaded_at timestamp"
+
+
+def _rating(user, item, rated, loaded, rating=1.0):
+    at = lambda text: None if text is None else dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return user, item, rating, "train", at(rated), at(loaded)
+
+
 def test_streamed_ratings_equal_the_batch_merge_across_restarts(spark, small_dir, scratch):
-    source = f"{scratch}/log"
+    source, table, checkpoint = f"{scratch}/log", f"{scratch}/current", f"{scratch}/checkpoint"
     log = Inputs(spark, small_dir).ratings()
-    # Three arrival files, streamed one per trigger; the query is stopped and restarted between them.
     parts = log.withColumn("_p", F.pmod(F.xxhash64("user_id", "item_id", "loaded_at"), F.lit(3)))
-    for p in range(3):
+    for p in range(3):  # the query ends after each arrival and starts again for the next
         parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(source)
-    table, checkpoint = f"{scratch}/current", f"{scratch}/checkpoint"
-    upsert_ratings(spark, source, table, checkpoint, max_files_per_trigger=1)
-    again = upsert_ratings(spark, source, table, checkpoint, max_files_per_trigger=1)
+        again = upsert_ratings(spark, source, table, checkpoint, max_files_per_trigger=1)
     expected = ratings.latest_ratings(log)
     cols = ["user_id", "item_id", "split", "rating", "rated_at", "loaded_at"]
     assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_daily_counts_take_rows_of_any_lateness_and_survive_a_new_checkpoint(spark, scratch):
+    # Made-up ratings: the second file brings a row a year late, the third comes through a new checkpoint.
+    files = [[_rating(1, 7, "2006-06-01T00:00", "2006-06-01T01:00"), _rating(1, 7, "2006-06-01T23:59", "2006-06-02T01:00")],
+             [_rating(2, 7, "2005-05-31T00:30", "2006-06-03T00:00"), _rating(2, 7, None, "2006-06-03T00:00")],
+             [_rating(3, 7, "2006-06-01T12:00", "2006-06-04T00:00", None)]]
+    table = f"{scratch}/daily"
+    for n, rows in enumerate(files):
+        source = f"{scratch}/log{n // 2}"
+        spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(source)
+        got = daily_counts(spark, source, table, f"{scratch}/checkpoint{n // 2}")
+    assert sorted((str(r.day), r.rows, r.raters, r.rating_sum) for r in got.collect()) == [
+        ("2005-05-31", 1, 1, 1.0), ("2006-06-01", 3, 2, 2.0)]
+
+
+def test_days_are_utc_in_any_session(spark, small_dir):
+    expected = sorted(map(tuple, ratings.late_ratings_report(spark, small_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, ratings.late_ratings_report(spark, small_dir).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_daily_counts_stream_equals_batch(spark, small_dir, scratch):
     got = daily_counts(spark, f"{small_dir}/ratings.parquet", f"{scratch}/daily", f"{scratch}/ck")
     log = Inputs(spark, small_dir).ratings().where(F.col("rated_at").isNotNull())
@@ -64,6 +94,12 @@ def test_daily_counts_stream_equals_batch(spark, small_dir, scratch):
         sorted(map(tuple, expected.collect()))
 
 
+def test_global_rank_has_no_gaps_over_many_rows(spark):
+    rows = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(5)).alias("items"), F.col("id").alias("user_id"))
+    ranked = global_rank(rows, [F.col("items").desc(), F.col("user_id")], "rank")
+    assert ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()[:] == (1, 200_000, 200_000)
+
+
 def test_streamed_new_items_equal_batch_scoring(spark, small_dir):
     got = {tuple(r) for r in new_items.stream_new_item_recommendations(spark, small_dir).collect()}
     test = scoring.recommend_new_items(spark, small_dir)
