@@ -100,7 +100,8 @@ def train(rows: DataFrame, params: QualityParams = QualityParams()) -> QualityMo
 def fit(positive: np.ndarray, unlabelled: np.ndarray, params: QualityParams = QualityParams()) -> QualityModel:
     """The model of two samples of feature rows."""
     centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    p, u = (np.clip((x - centre) / spread, -8, 8) for x in (positive, unlabelled))
+    rng = np.random.default_rng(params.seed)
+    p, u = (np.clip((rng.permutation(x) - centre) / spread, -8, 8) for x in (positive, unlabelled))
     half_p, half_u = len(p) // 2, len(u) // 2
     if min(half_p, half_u) < 50:
         prior = 0.5
