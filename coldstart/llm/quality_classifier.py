@@ -30,13 +30,17 @@ FEATURES = _SIDE * _SIDE + 6
 
 @dataclass(frozen=True)
 class QualityParams:
-    """``sample_documents`` bounds each of the two training samples, of positives and of unlabelled texts."""
+    """``sample_documents`` bounds each of the two training samples, of positives and of unlabelled texts.
+
+    The prior is the median over ``prior_splits`` halvings into rows to rank with and rows to count.
+    """
 
     sample_documents: int = 8000
-    epochs: int = 30
+    prior_splits: int = 5
+    epochs: int = 100
     batch: int = 256
     rate: float = 0.05
-    decay: float = 1e-4
+    decay: float = 3e-3
     seed: int = 11
 
 
@@ -100,14 +104,14 @@ def train(rows: DataFrame, params: QualityParams = QualityParams()) -> QualityMo
 def fit(positive: np.ndarray, unlabelled: np.ndarray, params: QualityParams = QualityParams()) -> QualityModel:
     """The model of two samples of feature rows."""
     centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    rng = np.random.default_rng(params.seed)
-    p, u = (np.clip((rng.permutation(x) - centre) / spread, -8, 8) for x in (positive, unlabelled))
-    half_p, half_u = len(p) // 2, len(u) // 2
-    if min(half_p, half_u) < 50:
-        prior = 0.5
-    else:
+    p, u = (np.clip((x - centre) / spread, -8, 8) for x in (positive, unlabelled))
+    rng, priors = np.random.default_rng(params.seed), []
+    for _ in range(params.prior_splits if min(len(p), len(u)) >= 100 else 0):
+        p, u = rng.permutation(p), rng.permutation(u)
+        half_p, half_u = len(p) // 2, len(u) // 2
         ranker = _descend(p[:half_p], u[:half_u], 0.5, params)
-        prior = _estimate_prior(*(x @ ranker[0] + ranker[1] for x in (p[half_p:], u[half_u:])))
+        priors.append(_estimate_prior(*(x @ ranker[0] + ranker[1] for x in (p[half_p:], u[half_u:]))))
+    prior = float(np.median(priors)) if priors else 0.5
     weights, bias = _descend(p, u, prior, params)
     return QualityModel(centre, spread, weights, bias, prior)
 
