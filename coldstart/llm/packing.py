@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -25,33 +26,56 @@ from coldstart.llm.lineage import settled
 
 END_OF_DOCUMENT = 0
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
-_CACHED_WORDS = 300_000
+_RECENT_WORDS = 150_000
+
+
+class RecentWords(dict):
+    """Ids of the words met lately. When it is full, the words used since the last time are kept and others go."""
+
+    def __init__(self, ids_of: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.ids_of, self.most, self.older = ids_of, most, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.ids_of(word)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins words across blanks or line ends.
 
-    Each distinct word is tokenised once and its ids are kept as bytes (unsigned little-endian 32-bit
-    numbers), so that a text's ids are the join of its words' bytes.
+    It also parts letters from punctuation and ignores the case of letters, so a word is tokenised once for all
+    its spellings. Ids are kept as bytes (unsigned little-endian 32-bit numbers); a text's are the join of its
+    words'.
     """
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.letters = RecentWords(self._encoded, _RECENT_WORDS)
+        self.words = RecentWords(self._parted, _RECENT_WORDS)
+
+    def _encoded(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or to part
+            return np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _parted(self, word: str) -> bytes:
+        body = word[:-1] if word[-1:] in (".", ",") else word
+        if not body.isalpha():
+            return self._encoded(word)
+        return self.letters[body.lower() if body.isascii() else body] + (self.letters[word[-1]] if len(body) < len(word) else b"")
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known = self.known = {"": b""}
-                new = list(dict.fromkeys(words))
-            for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(made.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
