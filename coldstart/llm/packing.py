@@ -9,6 +9,7 @@ there are; every document finds its place in it from the rank of its piece among
 
 from __future__ import annotations
 
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -26,7 +27,7 @@ from coldstart.llm.lineage import settled
 
 END_OF_DOCUMENT = 0
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
-_RECENT_WORDS = 150_000
+_RECENT_WORDS = 100_000
 
 
 class RecentWords(dict):
@@ -65,7 +66,8 @@ class WordTokenizer:
 
     def _encoded(self, word: str) -> bytes:
         if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or to part
-            return np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+            found = self.model.tokenize(word)
+            return struct.pack(f"<{len(found)}I", *[t.id for t in found])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _parted(self, word: str) -> bytes:

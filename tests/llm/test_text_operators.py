@@ -37,11 +37,12 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert language_id.train(no_docs) is None and language_id.identify(no_docs, None).count() == 0
 
 
-def test_quality_of_held_out_texts(spark, medium_dir):
-    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    held = jobs.classify_quality(spark, medium_dir).where("held_out").join(labels, "doc_id").select("quality", "predicted").collect()
+def test_quality_of_held_out_texts(spark, data_root):
+    folder = f"{data_root}/sf0.1"  # smaller folders hold out only a dozen bad texts
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held = jobs.classify_quality(spark, folder).where("held_out").join(labels, "doc_id").select("quality", "predicted").collect()
     for quality in (0, 1):
-        assert np.mean([r.predicted == quality for r in held if r.quality == quality]) > 0.9
+        assert np.mean([r.predicted == quality for r in held if r.quality == quality]) > 0.95
 
 
 def test_positive_unlabelled_learning_finds_the_prior_and_the_classes():
