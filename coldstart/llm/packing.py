@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from coldstart.llm.lineage import settled
 END_OF_DOCUMENT = 0
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 _RECENT_WORDS = 100_000
+# Below this code point, a letter's lower case is one letter, whatever stands around it.
+LATIN_END = 0x100
 
 
 class RecentWords(dict):
@@ -61,25 +64,36 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.model = self.tokenizer.model
+        self.forms = {ord(c): self._form(c) for c in map(chr, range(LATIN_END)) if c.isalpha()}
         self.letters = RecentWords(self._encoded, _RECENT_WORDS)
         self.words = RecentWords(self._parted, _RECENT_WORDS)
 
+    def _form(self, letter: str) -> str:
+        """A letter as the tokenizer's vocabulary writes it."""
+        plain = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+
     def _encoded(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():  # nothing to normalise or to part
-            found = self.model.tokenize(word)
+        if word.isalpha() and _is_latin(word):  # one run of letters, each with a known form
+            found = self.model.tokenize(word.translate(self.forms) if not word.isascii() or not word.islower() else word)
             return struct.pack(f"<{len(found)}I", *[t.id for t in found])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _parted(self, word: str) -> bytes:
-        body = word[:-1] if word[-1:] in (".", ",") else word
+        body = word.rstrip(punctuation)
         if not body.isalpha():
             return self._encoded(word)
-        return self.letters[body.lower() if body.isascii() else body] + (self.letters[word[-1]] if len(body) < len(word) else b"")
+        ids = self.letters[body.lower() if _is_latin(body) else body]
+        return ids + self.letters[word[len(body):]] if len(body) < len(word) else ids
 
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def _is_latin(word: str) -> bool:
+    return word.isascii() or ord(max(word)) < LATIN_END
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(file: str) -> WordTokenizer:
     return WordTokenizer(file)
