@@ -9,6 +9,7 @@ from coldstart.operators.prepare import assemble_vectors, clean_features, featur
 from coldstart.params import DEFAULT, Params
 from coldstart.sources import factor_lines, feature_lines
 from coldstart.sources.tables import Tables
+from coldstart.sources.text_folders import TextFolders
 
 TRAIN, TEST, CV = "train", "test", "cv"
 
@@ -22,12 +23,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """The five input tables of ``base_dir``, parsed the same way for every job."""
+    """The five input tables of ``base_dir``, parsed the same way for every job.
 
-    def __init__(self, spark: SparkSession, base_dir: str, params: Params = DEFAULT):
+    ``tables`` reads the lines from elsewhere, such as text folders.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, params: Params = DEFAULT,
+                 tables: Tables | TextFolders | None = None):
         self.spark = spark
         self.params = params
-        self.tables = Tables(spark, base_dir)
+        self.tables = tables or Tables(spark, base_dir)
 
     # Content features
     def feature_lines(self) -> DataFrame:

@@ -36,8 +36,7 @@ class Model:
         A model counts only once all its tables are written, so a crash leaves the earlier one in place.
         """
         spark = self.content_centroids.sparkSession
-        numbers = [int(n.partition("=")[2]) for n in sinks.list_children(spark, path) if n.startswith("model=")]
-        target = f"{path}/model={max(numbers, default=-1) + 1:06d}"
+        target = sinks.next_version(spark, path)
         for name in PARTS:
             getattr(self, name).write.parquet(f"{target}/{name}")
         sinks.commit(spark, target)
@@ -46,8 +45,8 @@ class Model:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model | None":
         """The current model under ``path``; None if there is none."""
-        done = [n for n in sinks.list_children(spark, path) if n.startswith("model=") and sinks.is_complete(spark, f"{path}/{n}")]
-        return Model._read(spark, f"{path}/{max(done)}") if done else None
+        current = sinks.current_version(spark, path)
+        return Model._read(spark, current) if current else None
 
     @staticmethod
     def _read(spark: SparkSession, folder: str) -> "Model":

@@ -12,6 +12,7 @@ from coldstart.session import job_dir
 from coldstart.sources import factor_lines, feature_lines
 from coldstart.sources.dictionary import normalize_feature_dictionary as normalize
 from coldstart.sources.sinks import replace_table
+from coldstart.sources.text_folders import TextFolders
 
 
 def parse_feature_lines(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -41,6 +42,37 @@ def _write_rejected(spark: SparkSession, lines: DataFrame, tag: str, params: Par
     replace_table(factor_lines.rejected_factor_lines(lines, tag, params.rank), job_dir(spark, job, base_dir) + "/quarantine")
 
 
+def quarantine(inputs: Inputs, folder: str, users: bool = True) -> None:
+    """Writes the lines that cannot be parsed under ``folder``, with the reason; those of users if asked for."""
+    tables, rank = inputs.tables, inputs.params.rank
+    rejected = {
+        "feature_lines": feature_lines.quarantine_feature_lines(tables.feature_lines(), with_reason=True),
+        "item_factor_lines": factor_lines.rejected_factor_lines(tables.item_factor_lines(), factor_lines.ITEM, rank),
+    }
+    if users:
+        rejected["user_factor_lines"] = factor_lines.rejected_factor_lines(tables.user_factor_lines(), factor_lines.USER, rank)
+    for name, lines in rejected.items():
+        replace_table(lines, f"{folder}/quarantine/{name}")
+
+
+def load_text_folders(spark: SparkSession, batches: dict[str, str], params: Params = DEFAULT) -> DataFrame:
+    """Feature sets and factor vectors of raw text folders, as ``folder, id, features, vector``.
+
+    ``batches`` gives the folder of each batch (see :class:`coldstart.sources.text_folders.TextFolders`).
+    ``folder`` is ``<batch>/features``, ``train/V`` or ``train/U``. Lines that cannot be parsed are written to the
+    job's quarantine.
+    """
+    inputs = Inputs(spark, batches[TRAIN], params, TextFolders(spark, batches))
+    quarantine(inputs, job_dir(spark, "load_text_folders", *sorted(batches.items())))
+    features = inputs.clean_features().select(
+        F.concat("batch", F.lit("/features")).alias("folder"), F.col("item_id").alias("id"), "features",
+        F.lit(None).cast("array<double>").alias("vector"))
+    vectors = lambda df, name, key: df.select(
+        F.lit(name).alias("folder"), F.col(key).alias("id"), F.lit(None).cast("array<int>").alias("features"), "vector")
+    return features.unionByName(vectors(inputs.item_vectors(), "train/V", "item_id")).unionByName(
+        vectors(inputs.user_vectors(), "train/U", "user_id"))
+
+
 def item_factor_cells(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Valid V cells ``line_id, dim, item_id, value``; rejected V lines are written to a quarantine table."""
     inputs = Inputs(spark, base_dir, params)

@@ -90,7 +90,7 @@ def recommend_new_items(spark: SparkSession, base_dir: str, params: Params = DEF
                         output: str | None = None) -> DataFrame:
     """The scoring job: distinct ``item_id, user_id`` for the new items of batch test.
 
-    The recommendations are written as a table (replacing earlier output) under ``output``, by default the
+    The recommendations are written as the current version of the table under ``output``, by default the
     job's folder in the shared output root, and the written table is returned.
     """
     recs = _scoring(spark, base_dir, params).recommendations
@@ -120,14 +120,11 @@ def new_items_per_cluster(spark: SparkSession, base_dir: str, params: Params = D
 
 def write_recommendation_text(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
                               output: str | None = None) -> DataFrame:
-    """Exports ``item<TAB>u1, u2, ...`` lines to a text folder (replacing earlier output); returns ``item_id, line``."""
+    """Exports ``item<TAB>u1, u2, ...`` lines as the current version in a text folder; returns ``item_id, line``."""
     s = _scoring(spark, base_dir, params)
     lists = aud.audience_lists(s.recommendations, s.matches, s.links)
     path = output or job_dir(spark, "write_recommendation_text", base_dir, params) + "/text"
-    sinks.write_recommendation_text(lists, path)
-    return spark.read.text(path).select(
-        F.split("value", "\t")[0].cast("long").alias("item_id"), F.col("value").alias("line")
-    )
+    return sinks.write_recommendation_text(lists, path)
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str, params: Params = DEFAULT,

@@ -20,15 +20,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstart.operators.audiences import audience_lists
 from coldstart.operators.buckets import sample_seeds as sample, seed_buckets
 from coldstart.operators.centroids import RESEED_DRAWS, dense_centroids, reseed_dense, reseed_sparse, sparse_centroids
 from coldstart.operators.distances import assign_dense, assign_sparse
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import TEST, TRAIN, Inputs, materialize
 from coldstart.plans.model import Model, live_ids
+from coldstart.plans.parsing import quarantine
 from coldstart.plans.scoring import score
 from coldstart.session import job_dir
 from coldstart.sources import sinks
+from coldstart.sources.text_folders import TextFolders
 
 CONTENT, TASTE = "content", "taste"
 
@@ -131,7 +134,7 @@ def _round_path(run_dir: str, side: str, round_no: int) -> str:
 def last_complete_round(spark: SparkSession, run_dir: str, side: str, updates: int) -> int | None:
     """Highest round in ``0..updates`` whose centroid table was fully committed."""
     for r in range(updates, -1, -1):
-        if sinks.is_complete(spark, _round_path(run_dir, side, r)):
+        if sinks.current_version(spark, _round_path(run_dir, side, r)):
             return r
     return None
 
@@ -149,7 +152,7 @@ def run_kmeans(spark: SparkSession, side: Side, params: Params, run_dir: str,
         start = 0
     if stop_after is not None and start >= stop_after:
         raise Stopped(start)
-    centroids = spark.read.parquet(_round_path(run_dir, side.name, start))
+    centroids = spark.read.parquet(sinks.current_version(spark, _round_path(run_dir, side.name, start)))
     for r in range(start + 1, params.updates + 1):
         current = side.reseed(centroids.drop("cost"), params, r)
         assigned = side.assign(current, params, params.reseed)
@@ -187,13 +190,13 @@ def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
 
 
 def fit(spark: SparkSession, base_dir: str, params: Params, run_dir: str | None = None,
-        model_dir: str | None = None, stop_after: int | None = None) -> Model:
+        model_dir: str | None = None, stop_after: int | None = None, inputs: Inputs | None = None) -> Model:
     """Trains and writes the model, which becomes the current one; returns the written model.
 
-    Continues an earlier run that was stopped or lost.
+    Continues an earlier run that was stopped or lost. ``inputs`` are those of ``base_dir`` unless given.
     """
     run = run_dir or open_run(spark, "training", base_dir, params)
-    model = train(spark, Inputs(spark, base_dir, params), params, run, stop_after)
+    model = train(spark, inputs or Inputs(spark, base_dir, params), params, run, stop_after)
     written = model.save(model_dir or model_home(spark, base_dir, params))
     sinks.commit(spark, run)
     return written
@@ -271,18 +274,10 @@ def _model_rows(model: Model) -> DataFrame:
 def fit_model(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """The training job: both clusterings, model written; returns each item's final cluster per side.
 
-    Bad input lines are quarantined by the parsers (the parse jobs write them out); training uses valid
-    lines only.
+    Bad input lines are written out with a reason; training uses valid lines only.
     """
-    from coldstart.sources.feature_lines import quarantine_feature_lines
-    from coldstart.sources.factor_lines import ITEM, rejected_factor_lines
-
     run = open_run(spark, "training", base_dir, params)
-    inputs = Inputs(spark, base_dir, params)
-    sinks.replace_table(quarantine_feature_lines(inputs.feature_lines(), with_reason=True),
-                        f"{run}/quarantine/feature_lines")
-    sinks.replace_table(rejected_factor_lines(inputs.tables.item_factor_lines(), ITEM, params.rank),
-                        f"{run}/quarantine/item_factor_lines")
+    quarantine(Inputs(spark, base_dir, params), run, users=False)
     return _model_rows(fit(spark, base_dir, params, run_dir=run))
 
 
@@ -319,7 +314,8 @@ def kmeans_cost_per_round(spark: SparkSession, base_dir: str, params: Params = D
     rows = []
     for side in (CONTENT, TASTE):
         for r in range(1, params.updates + 1):
-            t = spark.read.parquet(_round_path(run, side, r)).select("cluster_id", "cost", "members").distinct()
+            written = sinks.current_version(spark, _round_path(run, side, r))
+            t = spark.read.parquet(written).select("cluster_id", "cost", "members").distinct()
             rows.append(t.agg(
                 F.lit(side).alias("side"), F.lit(r).alias("round"),
                 F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
@@ -343,15 +339,25 @@ def run_recommender(spark: SparkSession, base_dir: str, params: Params = DEFAULT
                     output: str | None = None) -> DataFrame:
     """The whole program: parse the text inputs, train both clusterings, score the new items (batch test)
     and write the recommendation text. Returns the written lines as ``item_id, line``."""
-    from coldstart.operators.audiences import audience_lists
-
     inputs = Inputs(spark, base_dir, params)
     model = fit(spark, base_dir, params)
-    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params)
-    lists = audience_lists(s.recommendations, s.matches, s.links)
-    path = output or job_dir(spark, "run_recommender", base_dir, params) + "/text"
-    sinks.write_recommendation_text(lists, path)
-    return spark.read.text(path).select(
-        F.split("value", "\t")[0].cast("long").alias("item_id"), F.col("value").alias("line")
-    )
+    return _write_lines(model, inputs, output or job_dir(spark, "run_recommender", base_dir, params) + "/text")
+
 
+def _write_lines(model: Model, inputs: Inputs, output: str) -> DataFrame:
+    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), inputs.params)
+    return sinks.write_recommendation_text(audience_lists(s.recommendations, s.matches, s.links), output)
+
+
+def recommend_from_folders(spark: SparkSession, train_dir: str, new_dir: str, output: str,
+                           params: Params = DEFAULT) -> DataFrame:
+    """The whole program over raw text: a training folder, a folder of new items and an output folder.
+
+    Writes the lines that cannot be parsed beside the training run, the model as the current one of the training
+    folder, and the recommendation text as the current version under ``output``. Returns the written lines as
+    ``item_id, line``.
+    """
+    inputs = Inputs(spark, train_dir, params, TextFolders(spark, {TRAIN: train_dir, TEST: new_dir}))
+    run = open_run(spark, "training", train_dir, params)
+    quarantine(inputs, run)
+    return _write_lines(fit(spark, train_dir, params, run, inputs=inputs), inputs, output)

@@ -1,12 +1,16 @@
-"""Writers: tables that replace earlier output, the recommendation text export, and table discovery."""
+"""Writers: versioned tables, the recommendation text export, and table discovery.
+
+Every output is written as a new version in a folder of its own, so that a crash never harms an earlier one and
+no file that an earlier run or somebody else wrote is ever removed.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstart.session import output_root
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -14,14 +18,10 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark output (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, p = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
 
 
 def commit(spark: SparkSession, path: str) -> None:
@@ -38,48 +38,40 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-MARKER = "_COLDSTART"
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(n for n in list_children(spark, path) if re.fullmatch(r"version=\d{6}", n))
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    # Only a table these jobs wrote may be replaced: one carrying the marker, or a committed table inside the
-    # jobs' own output root. Any other folder is left alone.
-    if not exists(spark, path) or not list_children(spark, path):
-        return
-    if exists(spark, f"{path.rstrip('/')}/{MARKER}"):
-        return
-    try:
-        own = is_complete(spark, path) and path.startswith(output_root(spark) + "/")
-    except RuntimeError:
-        own = False
-    if not own:
-        raise RuntimeError(f"refusing to replace {path}: it is not a table written by these jobs")
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder under ``path`` for its next version, numbered after all others, complete or not."""
+    used = _versions(spark, path)
+    return f"{path.rstrip('/')}/version={int(used[-1][8:]) + 1 if used else 0:06d}"
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKER}")
-    fs.create(p, True).close()
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the latest complete version under ``path``; None if there is none."""
+    folders = (f"{path.rstrip('/')}/{name}" for name in reversed(_versions(spark, path)))
+    return next((f for f in folders if is_complete(spark, f)), None)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing an earlier table there, and return a reader of the written copy."""
-    spark = df.sparkSession
-    _check_replaceable(spark, path)
-    df.write.mode("overwrite").format(fmt).save(path)
-    _mark(spark, path)
-    return spark.read.format(fmt).load(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as the new current version under ``path`` and returns a reader of the written copy.
+
+    Nothing is removed: earlier versions, and whatever else the folder holds, are left for its owner.
+    """
+    target = next_version(df.sparkSession, path)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a committed copy is already there, and read it back.
+    """Writes ``df`` under ``path`` unless a complete copy is already there, and reads it back.
 
-    Used for work identified by a run and step (a training round, a streaming batch): a retry after a crash
-    finds the committed copy and reuses it; a partly written copy has no ``_SUCCESS`` marker and is redone.
+    Used for work identified by a run and step, such as a training round: a retry after a crash finds the
+    complete copy and reuses it; a partly written one is passed over.
     """
-    spark = df.sparkSession
-    if not is_complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    done = current_version(df.sparkSession, path)
+    return df.sparkSession.read.parquet(done) if done else replace_table(df, path)
 
 
 def recommendation_lines(lists: DataFrame) -> DataFrame:
@@ -95,10 +87,12 @@ def recommendation_lines(lists: DataFrame) -> DataFrame:
 
 
 def write_recommendation_text(lists: DataFrame, path: str) -> DataFrame:
-    """Export one text line per item to ``path`` (no header, no quoting), replacing earlier output."""
-    lines = recommendation_lines(lists)
+    """Exports one text line per item (no header, no quoting) as the new current version under ``path``.
+
+    Returns the written lines as ``item_id, line``.
+    """
     spark = lists.sparkSession
-    _check_replaceable(spark, path)
-    lines.select("line").write.mode("overwrite").text(path)
-    _mark(spark, path)
-    return lines
+    target = next_version(spark, path)
+    recommendation_lines(lists).select("line").write.text(target)
+    return spark.read.text(target).select(
+        F.split("value", "\t")[0].cast("long").alias("item_id"), F.col("value").alias("line"))

@@ -50,9 +50,10 @@ class SnapshotTable:
         versions = self._versions(spark)
         if any((number, name) == (batch_id, stream) for _, number, name, _ in versions):
             return
-        following = versions[-1][0] + 1 if versions else 0
+        used = [int(m[1]) for m in map(NAME.fullmatch, sinks.list_children(spark, self.path)) if m]
+        following = max(used, default=-1) + 1  # a version left half-written is passed over
         target = f"{self.path}/version={following:012d}.batch={batch_id}.stream={stream}"
-        sinks.write_once(self.merge(self.read(spark), batch), target)
+        self.merge(self.read(spark), batch).write.parquet(target)
         self._release(spark, target)
 
     def _release(self, spark: SparkSession, current: str) -> None:

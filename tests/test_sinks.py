@@ -1,34 +1,41 @@
-"""Writers replace only tables these jobs wrote, and the text export has the documented format."""
+"""Writers never remove anything, readers get the latest complete version, and text has the documented format."""
 
 from __future__ import annotations
 
-import os
-import tempfile
+from pathlib import Path
 
-import pytest
+from coldstart.sources.sinks import current_version, replace_table, write_once, write_recommendation_text
 
-from coldstart.sources.sinks import recommendation_lines, replace_table, write_recommendation_text
 
+def test_other_files_of_the_folder_stay(spark, scratch):
+    kept = Path(scratch, "keep.txt")
+    kept.write_text("not a table")
+    assert replace_table(spark.range(3), scratch).count() == 3
+    assert kept.read_text() == "not a table"
 
-def test_a_foreign_folder_is_never_replaced(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(f"{folder}/keep.txt", "w") as fh:
-        fh.write("not a table")
-    with pytest.raises(RuntimeError):
-        replace_table(spark.range(3), folder)
-    assert os.listdir(folder) == ["keep.txt"]
 
-
-def test_own_table_is_replaced_not_appended(spark, scratch):
+def test_a_new_version_takes_the_place_of_the_old_one(spark, scratch):
     path = f"{scratch}/t"
-    replace_table(spark.range(3), path)
+    old = replace_table(spark.range(3), path)
     assert replace_table(spark.range(5), path).count() == 5
+    assert spark.read.parquet(current_version(spark, path)).count() == 5
+    assert old.count() == 3
+
 
+def test_a_half_written_version_is_passed_over(spark, scratch):
+    path = f"{scratch}/t"
+    assert current_version(spark, path) is None
+    spark.range(2).write.parquet(f"{path}/version=000000")
+    Path(path, "version=000000", "_SUCCESS").unlink()  # as a crash leaves it
+    assert current_version(spark, path) is None
+    assert write_once(spark.range(4), path).count() == 4
+    assert write_once(spark.range(9), path).count() == 4
 
-def test_text_export_replaces_earlier_lines(spark, scratch):
+
+def test_text_export_has_each_run_s_lines_only(spark, scratch):
     lists = spark.createDataFrame([(11, [3, 1]), (12, [])], "item_id bigint, users array<bigint>")
     path = f"{scratch}/text"
     write_recommendation_text(lists, path)
-    write_recommendation_text(lists, path)
-    assert sorted(r.value for r in spark.read.text(path).collect()) == ["11\t1, 3", "12\t"]
-    assert sorted(r.line for r in recommendation_lines(lists).collect()) == ["11\t1, 3", "12\t"]
+    rows = write_recommendation_text(lists, path).collect()
+    assert sorted((r.item_id, r.line) for r in rows) == [(11, "11\t1, 3"), (12, "12\t")]
+    assert spark.read.text(current_version(spark, path)).count() == 2

@@ -11,6 +11,7 @@ from coldstart.params import DEFAULT
 from coldstart.plans import training
 from coldstart.plans.inputs import TEST, TRAIN, Inputs
 from coldstart.plans.scoring import score
+from coldstart.sources import sinks
 
 
 def _sparse_distance(features, weights):
@@ -95,7 +96,7 @@ def test_written_round_tables_hold_every_round(spark, trained):
     run, _ = trained
     for side in ("content", "taste"):
         for r in range(DEFAULT.updates + 1):
-            assert spark.read.parquet(f"{run}/rounds/{side}/round={r:03d}").count() > 0
+            assert spark.read.parquet(sinks.current_version(spark, f"{run}/rounds/{side}/round={r:03d}")).count() > 0
 
 
 def test_resumed_run_equals_an_uninterrupted_one(spark, small_dir, trained, tmp_path_factory):
