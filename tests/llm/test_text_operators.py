@@ -124,6 +124,16 @@ def _check_packing(rows, texts, capacity):
     return len(sequences)
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    # Made-up words with accents, ligatures, marks and punctuation in odd places.
+    odd = ["Straße ÀÉ µ ª º ÿ Ÿ", "don't we'll x'S it's, 'quoted' a_b", "ǅ İ ΑΣ Σ. é ﬁ ŉ", "12,3 \t\x0b a\u00a0b  ---  …,.", "",
+           "end*** (782) Ende.!! e\u0301t\u00e9,,", "\n\nA\nb. \U0001f600x 漢字, Ärger$$$"]
+    words = packing.WordTokenizer(f"{TOKENIZERS}/word_bpe_49k.json")
+    for text in odd:
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == ids
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(odd_docs, no_docs):
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text for r in docs.collect()}
