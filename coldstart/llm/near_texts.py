@@ -3,8 +3,9 @@
 A text is its sequence of five-word shingles, each labelled with its occurrence. A sketch picks the two labelled
 shingles that come first in a random order and keeps them in the order of the text, so that equal sketches
 speak for a small edit distance and not only for a shared vocabulary. Texts that share a sketch form a bucket.
-A bucket's members are compared with its few most central texts, not all with each other. Pairs are verified by
-aligning their shingles within the band that the similarity allows.
+Small buckets are compared whole. In large ones every member first meets a few central texts, which joins most
+copies; members still in different classes are then compared with each other, block by block. Pairs are
+verified by aligning their shingles within the band that the similarity allows.
 """
 
 from __future__ import annotations
@@ -20,13 +21,17 @@ from coldstart.llm.arrays import map_texts, mixed, window_hashes, word_hashes, w
 from coldstart.llm.components import connected_components
 from coldstart.llm.lineage import few, settled
 
+SMALL_BUCKET = 32  # so many texts or fewer are all compared with each other at once
+BLOCK = 500  # texts of a large bucket that are compared as one side of a block
+_RARE = 16  # shingles in fewer texts of a block are counted pair by pair, others by a matrix product
+
 
 @dataclass(frozen=True)
 class NearParams:
     """``similarity`` is the share of shingles, of all that either text has, that align in order.
 
     Texts just that similar share 15 of 24 sketches on average, and fewer than ``least_shared`` about once in
-    five thousand pairs. ``leaders`` is how many texts of a bucket every member is compared with.
+    five thousand pairs. ``leaders`` is how many texts of a large bucket every member is compared with first.
     """
 
     shingle_words: int = 5
@@ -141,9 +146,17 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
 
     rows = settled(map_texts(docs.select("doc_id", "text"), "text", sketched, "words long, keys array<long>"))
     known = rows.where("words is not null").select("words", "keys").dropDuplicates(["words"])
-    pairs = settled(_candidates(known, params))
-    texts = settled(_candidate_texts(docs, pairs.select("words").union(pairs.select("leader")).distinct(), params))
-    classes = settled(connected_components(_verified(pairs, texts, params).toDF("a", "b")))
+    members = known.select("words", F.explode("keys").alias("key"))
+    crowded = settled(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    pairs, crowds = settled(_candidates(known, crowded, params)), settled(_crowds(crowded, params))
+    wanted = pairs.select("words").union(pairs.select("leader")).union(crowds.select("words")).distinct()
+    texts = settled(_candidate_texts(docs, wanted, params))
+    links = settled(_verified(pairs, texts, params).toDF("a", "b"))
+    classes = settled(connected_components(links))
+    if not crowds.isEmpty():
+        missed = settled(_links_between_classes(crowds, classes, texts, params))
+        if not missed.isEmpty():
+            classes = settled(connected_components(links.union(missed)))
 
     joined = rows.select("doc_id", "words").join(classes.select(F.col("node").alias("words"), "component"), "words", "left")
     joined = joined.withColumn("group", F.coalesce("component", "words"))
@@ -153,17 +166,16 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
         F.coalesce(F.col("doc_id") == F.coalesce("class_id", "doc_id"), F.col("class_id").isNull()).alias("kept"))
 
 
-def _candidates(known: DataFrame, params: NearParams) -> DataFrame:
-    """Pairs ``(words, leader)`` worth verifying among ``known(words, keys)``.
+def _candidates(known: DataFrame, crowded: DataFrame, params: NearParams) -> DataFrame:
+    """Pairs ``(words, leader)`` worth verifying among ``known(words, keys)``, with buckets ``crowded(key, words, n)``.
 
-    A text is central if many others share its buckets. Each bucket is dealt into parts and each part names its
-    most central text a leader; every member meets all leaders of its bucket. A pair is worth verifying if its
-    texts share as many sketches as texts at the least similarity hardly ever fall short of.
+    A text is central if many others share its buckets. Each large bucket is dealt into parts and each part names
+    its most central text a leader; in a small one all texts are leaders. Every member meets all leaders of its
+    bucket. A pair is worth verifying if its texts share as many sketches as texts at the least similarity
+    hardly ever fall short of.
     """
-    members = known.select("words", F.explode("keys").alias("key"))
-    crowded = settled(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     central = crowded.groupBy("words").agg(F.sum("n").alias("weight"))
-    part = F.pmod(F.xxhash64("words"), F.lit(params.leaders))
+    part = F.when(F.col("n") <= SMALL_BUCKET, F.col("words")).otherwise(F.pmod(F.xxhash64("words"), F.lit(params.leaders)))
     leaders = (crowded.join(central, "words").groupBy("key", part.alias("part"))
                .agg(F.max(F.struct("weight", "words")).alias("l")).groupBy("key").agg(F.collect_list("l.words").alias("leaders")))
     pairs = crowded.join(leaders, "key").select("words", F.explode("leaders").alias("leader")).where("words <> leader").select(
@@ -172,6 +184,104 @@ def _candidates(known: DataFrame, params: NearParams) -> DataFrame:
             .where(F.size(F.array_intersect("keys", "others")) >= params.least_shared).select("words", "leader"))
 
 
+def _crowds(crowded: DataFrame, params: NearParams) -> DataFrame:
+    """``key, words``: large buckets in which every pair worth verifying that shares no small one still meets.
+
+    Of the sketches that a pair shares, the one with the smallest bucket has ``least_shared - 1`` others after it.
+    So each text can leave that many of its largest buckets, which are those of common passages.
+    """
+    largest = F.sort_array(F.collect_list(F.struct("n", "key")), asc=False)
+    return (crowded.where(F.col("n") > SMALL_BUCKET).groupBy("words").agg(largest.alias("b"))
+            .select("words", F.explode(F.slice("b", params.least_shared, params.sketches)).alias("b")).select("b.key", "words"))
+
+
+def _links_between_classes(crowds: DataFrame, classes: DataFrame, texts: DataFrame, params: NearParams) -> DataFrame:
+    """Links ``(a, b)`` that join all similar texts of a bucket of ``crowds`` which ``classes`` has apart.
+
+    Buckets are dealt into blocks, and each two blocks meet in a group of their own. A class that fills blocks
+    alone has no block in common with others, and its blocks do not meet each other.
+    """
+    members = settled(crowds.join(classes.select(F.col("node").alias("words"), "component"), "words", "left").select(
+        "key", "words", F.coalesce("component", "words").alias("component")))
+    inside = members.groupBy("key", "component").agg(F.count("*").alias("m"))
+    mixed_keys = inside.groupBy("key").agg(F.sum("m").alias("n"), F.count("*").alias("c")).where("c > 1").select("key", "n")
+    own = F.col("m").isNotNull()
+    parts = F.ceil(F.coalesce("m", "n") / BLOCK)
+    dealt = settled(members.join(few(settled(mixed_keys)), "key")
+                    .join(few(settled(inside.where(F.col("m") > BLOCK))), ["key", "component"], "left")
+                    .select("key", "words", "component", F.struct(
+                        own.alias("own"), F.when(own, F.col("component")).otherwise(0).alias("of"),
+                        F.pmod(F.xxhash64("words"), parts).alias("part")).alias("block")))
+    blocks = settled(dealt.select("key", "block").distinct())
+    meetings = blocks.withColumnRenamed("block", "low").join(blocks.withColumnRenamed("block", "high"), "key").where(
+        "low <= high and not (low.own and high.own and low.of = high.of)")
+    sides = meetings.select("key", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    groups = dealt.join(sides, ["key", "block"]).join(texts, "words").select(
+        F.xxhash64("key", "low", "high").alias("group"), "words", "component", (F.col("block") == F.col("low")).alias("first"), "runs")
+
+    def compared(table: pa.Table) -> pa.Table:
+        words, component, first = (table.column(c).to_numpy() for c in ("words", "component", "first"))
+        runs = [np.frombuffer(x, dtype=np.uint32) for x in table.column("runs").to_pylist()]
+        found = similar_across(runs, component, first, params.similarity)
+        return pa.table({"a": pa.array([words[i] for i, _ in found], pa.int64()), "b": pa.array([words[j] for _, j in found], pa.int64())})
+
+    return groups.groupBy("group").applyInArrow(compared, "a long, b long").distinct()
+
+
+def common_shingles(runs: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two texts have in common, repeated ones as often as both have them."""
+    owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    value = np.concatenate(runs).astype(np.uint64)
+    order = np.lexsort((owner, value))
+    owner, value = owner[order], value[order]
+    starts = np.flatnonzero(np.r_[True, (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])])
+    nth = np.arange(len(value)) - np.repeat(starts, np.diff(np.r_[starts, len(value)]))
+    _, shingle, texts = np.unique(value << np.uint64(32) | nth.astype(np.uint64), return_inverse=True, return_counts=True)
+    order = np.lexsort((owner, shingle))
+    owner, shingle = owner[order], shingle[order]
+    common = np.zeros((len(runs), len(runs)), dtype=np.float32)
+    rare = texts[shingle] < _RARE
+    of, by = shingle[rare], owner[rare]
+    for ahead in range(1, _RARE - 1):
+        at = np.flatnonzero(of[ahead:] == of[:-ahead])
+        np.add.at(common, (by[at], by[at + ahead]), 1)
+    common += common.T
+    _, column = np.unique(shingle[~rare], return_inverse=True)
+    by = owner[~rare]
+    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+        at = slice(*np.searchsorted(column, [low, low + 4096]))
+        has = np.zeros((len(runs), 4096), dtype=np.float32)
+        has[by[at], column[at] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def similar_across(runs: list[np.ndarray], component: np.ndarray, first: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all components with such a pair between them.
+
+    If the texts are of two sides, as ``first`` says, only pairs between the sides count.
+    """
+    length = np.array([len(r) for r in runs])
+    fit = common_shingles(runs) >= least * (length[:, None] + length) / (1 + least) - 1e-3
+    fit &= component[:, None] != component
+    if not first.all():
+        fit &= first[:, None] != first
+    above: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            node = up
+        return node
+
+    found = []
+    for i, j in np.argwhere(np.triu(fit)).tolist():
+        a, b = root(component[i]), root(component[j])
+        if a != b and aligned_similarity(runs[i], runs[j], least) > 0:
+            above[max(a, b)] = min(a, b)
+            found.append((i, j))
+    return found
+
+
 def _candidate_texts(docs: DataFrame, wanted: DataFrame, params: NearParams) -> DataFrame:
     """``words, runs`` for each wanted text, its shingles as bytes."""
 

@@ -72,6 +72,33 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert all(r.kept == (r.class_id == d) for d, r in got.items())
 
 
+@pytest.mark.parametrize("block", [500, 60])
+def test_near_copies_within_a_template_family_meet(spark, monkeypatch, block):
+    monkeypatch.setattr(near_texts, "BLOCK", block)
+    rng = random.Random(11)
+    template = prose(rng, 600).split()[:600]
+    rows = []
+    for pair in range(200):
+        places = rng.sample(range(0, 600, 5), 14)
+        for copy, own in enumerate((places[6:10], places[10:])):
+            words = list(template)
+            for at in places[:6]:
+                words[at] = f"pair{pair}at{at}"
+            for at in own:
+                words[at] = f"copy{copy}of{pair}at{at}"
+            rows.append((2 * pair + copy, " ".join(words)))
+    got = {r.doc_id: r.class_id for r in near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {d: d - d % 2 for d, _ in rows}
+
+
+def test_common_shingles_are_counted_with_repeats():
+    rng = np.random.default_rng(12)
+    runs = [rng.integers(0, 40 if n % 2 else 400, rng.integers(1, 90)).astype(np.uint32) for n in range(50)]
+    count = [np.bincount(r, minlength=400) for r in runs]
+    got = near_texts.common_shingles(runs)
+    assert all(got[i, j] == np.minimum(count[i], count[j]).sum() for i in range(50) for j in range(50) if i != j)
+
+
 def test_near_texts_of_odd_rows(odd_docs, no_docs):
     rows = near_texts.near_duplicates(odd_docs).collect()
     assert len(rows) == 13 and [r.kept for r in rows if r.doc_id == 5] == [True] * 3
