@@ -70,8 +70,9 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens packed into training sequences of 2048."""
-    return packing.pack(_table(spark, folder, "documents"), token_counts.tokenizer_file(PACKING_TOKENIZER))
+    """Places of every document's tokens in training sequences of 2048, with a checksum of each piece's ids."""
+    packed = packing.pack(_table(spark, folder, "documents"), token_counts.tokenizer_file(PACKING_TOKENIZER))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def judge_by_lines(spark: SparkSession, folder: str) -> DataFrame:

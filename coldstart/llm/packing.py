@@ -10,7 +10,6 @@ there are; every document finds its place in it from the rank of its piece among
 from __future__ import annotations
 
 import struct
-import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable
@@ -24,10 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldstart.llm.arrays import map_texts
-from coldstart.llm.lineage import settled
+from coldstart.llm.lineage import few, settled
 
 END_OF_DOCUMENT = 0
-_PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
+_PIECE = ("doc_id", "piece", "start", "length")
 _RECENT_WORDS = 100_000
 # Below this code point, a letter's lower case is one letter, whatever stands around it.
 LATIN_END = 0x100
@@ -173,13 +172,24 @@ def _slots(plan: list[tuple[int, list[tuple[int, int]]]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones if all fit, which halves what is stored on the way."""
+    wide = np.frombuffer(ids, dtype="<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def _wide(ids: bytes, length: int) -> bytes:
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
+
+
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
     """Packs every document of ``docs(doc_id, text)`` into sequences of at most ``capacity`` tokens.
 
     A document is the ids of its text and an end mark (id 0); null and empty texts are the end mark alone.
     Documents longer than a sequence are cut into pieces of ``capacity``, the last one shorter. Returns, for
-    each piece, ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``: pieces of a sequence lie
-    one after the other from offset 0. Repeated rows are packed once each.
+    each piece, ``doc_id, piece, start, length, ids, sequence_id, offset``: pieces of a sequence lie one after
+    the other from offset 0, so their ``ids`` (unsigned little-endian 32-bit numbers) joined by offset are the
+    sequence. Repeated rows are packed once each.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
     step = 4 * capacity
@@ -197,11 +207,11 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
                 key = (task.taskAttemptId(), length)
                 rank = ranks.get(key, 0)
                 ranks[key] = rank + 1
-                own.append({"piece": n, "start": at // 4, "length": length, "ids_crc32": zlib.crc32(part), "rank": rank})
+                own.append({"piece": n, "start": at // 4, "length": length, "ids": _narrow(part), "rank": rank})
             out.append(own)
         return {"task": [task.partitionId()] * len(texts), "pieces": out}
 
-    schema = "task int, pieces array<struct<piece:int,start:long,length:long,ids_crc32:long,rank:long>>"
+    schema = "task int, pieces array<struct<piece:int,start:long,length:long,ids:binary,rank:long>>"
     cut = settled(map_texts(docs.select("doc_id", "text"), "text", pieces, schema).select(
         "doc_id", "task", F.explode("pieces").alias("p")).select("doc_id", "task", "p.*"))
     counts = cut.groupBy("length", "task").agg(F.count("*").alias("n"))
@@ -213,15 +223,16 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
     def place(batches):
         table = slots.value
         order = table[:, 0] << 48 | table[:, 1]
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
             row = table[np.searchsorted(order, length << 48 | rank, side="right") - 1]
             nth = rank - row[:, 1]
             places = {"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + nth % row[:, 2] * length}
+            ids = pa.array(map(_wide, batch.column("ids").to_pylist(), length.tolist()), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in _PIECE), *map(pa.array, places.values())], names=[*_PIECE, *places])
+                [*(batch.column(c) for c in _PIECE), ids, *map(pa.array, places.values())], names=[*_PIECE, "ids", *places])
 
-    placed = cut.join(shifts.drop("n"), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("shift")).alias("rank"))
+    placed = cut.join(few(shifts.drop("n")), ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("rank") + F.col("shift")).alias("rank"))
     kept = ", ".join(f"{c} {placed.schema[c].dataType.simpleString()}" for c in _PIECE)
-    return placed.mapInArrow(place, f"{kept}, sequence_id long, offset long")
+    return placed.mapInArrow(place, f"{kept}, ids binary, sequence_id long, offset long")

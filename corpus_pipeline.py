@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents' tokens and their places in sequences of 2048."""
+    """Pieces of the documents, with their token ids and their places in sequences of 2048."""
     return packing.pack(docs, token_counts.tokenizer_file(jobs.PACKING_TOKENIZER))
 
 

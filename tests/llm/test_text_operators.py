@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -119,8 +118,8 @@ def _check_packing(rows, texts, capacity):
         assert end <= capacity
     for key, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
-        own = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == key)
-        assert own == [(n, a, len(ids[a:a + capacity]), zlib.crc32(ids[a:a + capacity].tobytes())) for n, a in enumerate(range(0, len(ids), capacity))]
+        own = sorted((r.piece, r.start, r.length, bytes(r.ids)) for r in rows if r.doc_id == key)
+        assert own == [(n, a, len(ids[a:a + capacity]), ids[a:a + capacity].tobytes()) for n, a in enumerate(range(0, len(ids), capacity))]
     return len(sequences)
 
 
@@ -142,6 +141,12 @@ def test_packing_keeps_every_token_and_leaves_no_gap(odd_docs, no_docs):
     assert packing.pack(no_docs, f"{TOKENIZERS}/word_bpe_49k.json").count() == 0
 
 
+def test_wide_token_ids_survive_packing():
+    for ids in ([0, 65535], [65536, 1]):
+        whole = np.array(ids, dtype="<u4").tobytes()
+        assert packing._wide(packing._narrow(whole), 2) == whole
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_packing_plans_are_whole_and_tight(seed):
     rng, capacity = random.Random(seed), 100
