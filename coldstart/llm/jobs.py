@@ -77,7 +77,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_by_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-based quality of every document, with the lines shared over its source taken out."""
-    return line_rules.judge_lines(_table(spark, folder, "documents"))
+    return line_rules.judge_lines(_table(spark, folder, "documents")).drop("text")
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:

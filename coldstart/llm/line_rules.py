@@ -8,6 +8,7 @@ words that way had little of its own.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from coldstart.llm.arrays import map_texts, window_hashes, word_hashes, word_spans
-from coldstart.llm.lineage import few, settled
+from coldstart.llm.lineage import few, row_key, settled
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -23,7 +24,7 @@ _DIGITS = re.compile(rb"[0-9]+")
 
 
 def measure(text: bytes | None) -> dict:
-    """Counts of one whole text, and a hash and word count for each of its distinct normalised lines.
+    """Counts of one whole text, and the hash, word count and places of each of its distinct normalised lines.
 
     Lines are normalised by lower case for ASCII letters, one blank between words and 0 for each number.
     """
@@ -43,49 +44,65 @@ def measure(text: bytes | None) -> dict:
         np.subtract.at(repeated, np.minimum(at + 3, len(words)), 1)
     continuation = (data & 0xC0) == 0x80
     lines, seen, duplicates = {}, set(), 0
-    for line in text.split(b"\n"):
+    for place, line in enumerate(text.split(b"\n")):
         own = line.split()
         if not own:
             continue
         duplicates += line in seen
         seen.add(line)
         key = xxh3_64_intdigest(_DIGITS.sub(b"0", b" ".join(own).lower())) - 2**63
-        lines[key] = lines.get(key, 0) + len(own)
+        known = lines.setdefault(key, {"line": key, "words": 0, "places": []})
+        known["words"] += len(own)
+        known["places"].append(place)
     return {
         "n_words": len(words), "word_chars": int((ends - starts).sum() - continuation.sum()),
         "n_symbols": int(_SYMBOLS[data].sum()), "n_dup_lines": duplicates,
         "n_repeat_words": int((np.cumsum(repeated[:-1]) > 0).sum()),
-        "lines": [{"line": k, "words": n} for k, n in lines.items()],
+        "lines": list(lines.values()),
     }
 
 
-def _measured(texts: list[bytes | None]) -> dict[str, list]:
-    rows = [measure(t) for t in texts]
-    return {k: [r[k] for r in rows] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines")}
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _columns(*names: str) -> Callable[[list[bytes | None]], dict[str, list]]:
+    def measured(texts: list[bytes | None]) -> dict[str, list]:
+        rows = [measure(t) for t in texts]
+        return {k: [r[k] for r in rows] for k in names}
+
+    return measured
 
 
 def judge_lines(docs: DataFrame, host: str = "source", most_documents: int = 20, least_left: float = 0.5,
                 least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
-    """Counts and a verdict for every document of ``docs(doc_id, text, <host>)``.
+    """Counts, a verdict and the text without shared lines for every document of ``docs(doc_id, text, <host>)``.
 
     ``base_failed`` marks texts of fewer than ``least_words`` words or with more than ``most_repeated`` of
     their words in repeated runs of three. ``shared_words`` are the words of lines found in more than
-    ``most_documents`` documents of the same host. ``kept`` is false if the base fails or less than
+    ``most_documents`` documents of the same host; ``text`` comes back without these lines. ``kept`` is false if the base fails or less than
     ``least_left`` of the words remain without those lines. Null and empty texts fail; rows without a host
     form one host; a repeated row counts as a document of its own.
     """
-    schema = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "lines array<struct<line:long,words:long>>")
-    rows = settled(map_texts(
-        docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text"),
-        "text", _measured, schema).withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words")
+    named = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text").withColumn(
+        "row", row_key("doc_id", "host", "text"))
+    schema = "lines array<struct<line:long,words:long,places:array<int>>>"
+    lines = settled(map_texts(named.select("row", "host", "text"), "text", _columns("lines"), schema)).select(
+        "row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     common = settled(lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > most_documents))
-    shared = settled(lines.join(few(common), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("shared_words")))
+    # Repeated rows have the same key and the same lines, which count once for each of them.
+    shared = settled(lines.join(few(common), ["host", "line"]).dropDuplicates(["row", "line"]).groupBy("row").agg(
+        F.sum("words").alias("shared_words"), F.flatten(F.collect_list("places")).alias("places")))
+
+    # Texts are read again rather than stored between the two passes.
+    counted = map_texts(named.select("doc_id", "row", F.col("text").alias("whole"), "text"), "text", _columns(*_COUNTS),
+                        ", ".join(f"{c} long" for c in _COUNTS))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     taken = F.coalesce("shared_words", F.lit(0))
+    rest = F.array_join(F.filter(F.split("whole", "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
     return (
-        rows.drop("lines", "host").join(few(shared), "row", "left").drop("row")
+        counted.join(few(shared), "row", "left")
         .withColumns({"shared_words": taken, "base_failed": failed,
-                      "kept": ~failed & (F.col("n_words") - taken >= least_left * F.col("n_words"))})
+                      "kept": ~failed & (F.col("n_words") - taken >= least_left * F.col("n_words")),
+                      "text": F.when(F.col("places").isNull(), F.col("whole")).otherwise(rest)})
+        .select("doc_id", *_COUNTS, "shared_words", "base_failed", "kept", "text")
     )

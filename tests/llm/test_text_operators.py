@@ -182,6 +182,10 @@ def test_documents_of_shared_lines_are_rejected(spark, odd_docs, no_docs):
     notice = prose(rng, 60)
     rows = [(i, f"{notice} {i}\n{prose(rng, 20)}", "host") for i in range(30)]  # only the number in the notice differs
     rows += [(100 + i, f"{notice}\n{prose(rng, 200)}", "host") for i in range(5)] + [(200, f"{notice} 7", "other")]
+    own = prose(rng, 200)
+    rows.append((300, f"\n{notice} 8\n{own}\n{notice.upper()} 9\n", "host"))
     got = {r.doc_id: r for r in line_rules.judge_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert not any(got[i].kept for i in range(30)) and all(got[100 + i].kept for i in range(5)) and got[200].kept
+    assert got[300].kept and got[300].text == f"\n{own}\n"
+    assert all(got[i].text == (text.split("\n")[1] if i < 30 else text) for i, text, _ in rows if i < 300)
     assert line_rules.judge_lines(odd_docs).count() == 13 and line_rules.judge_lines(no_docs).count() == 0
