@@ -34,8 +34,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document at least once, those of small sources again until the mix has its weights."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Each document at least once, in the order of the mix; those of small sources again until it has its weights."""
+    return mixing.mix_sources(docs).orderBy("block", "place").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coldstart.llm import components, line_dedup, mixing, near_texts, near_vectors
 
 from .conftest import prose
@@ -190,6 +191,12 @@ def test_mixing_meets_a_budget_and_an_entropy(spark):
     assert all(abs(20 * read[r.source] - 30_000 * r.weight) <= 40 for r in plan)
 
 
+def test_mixed_documents_come_in_the_order_of_the_mix(spark):
+    docs, _ = _sources(spark)
+    expected = [r.doc_id for r in sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r.block, r.place))]
+    assert [r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()] == expected
+
+
 def test_mixing_of_odd_rows(odd_docs, no_docs):
     rows = mixing.mix_sources(odd_docs)
     assert rows.select("doc_id", "text").distinct().count() == 11 and {"epoch", "block", "place"} <= set(rows.columns)
