@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,15 +58,26 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def map_texts(df: DataFrame, text: str, function: Callable[[list[bytes | None]], dict[str, list]],
-              schema: str, rows: int = 256) -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def map_texts(df: DataFrame, text: str, function: Callable[..., dict[str, list]], schema: str, rows: int = 256,
+              beside: Column | None = None) -> DataFrame:
     """Replaces column ``text`` by the columns that ``function`` makes of a list of UTF-8 texts.
 
     All other columns of ``df`` are kept, ahead of the new ones, but for those that a new one replaces by
-    name. ``schema`` describes the new columns.
+    name. ``schema`` describes the new columns. ``function`` also takes the list of values of ``beside``, if given.
     """
     new = to_arrow_schema(StructType.fromDDL(schema))
-    replaced = {text.lower(), *(c.lower() for c in new.names)}
+    side, paired = free_name(df, "beside"), beside is not None
+    if paired:
+        df = df.withColumn(side, beside)
+    replaced = {text.lower(), side, *(c.lower() for c in new.names)}
     kept = [c for c in df.columns if c.lower() not in replaced]
     whole = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), schema])
 
@@ -75,7 +86,7 @@ def map_texts(df: DataFrame, text: str, function: Callable[[list[bytes | None]],
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
                 texts = part.column(text).cast(pa.large_binary()).to_pylist()
-                made = function(texts)
+                made = function(texts, part.column(side).to_pylist()) if paired else function(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), *(pa.array(made[f.name], f.type) for f in new)], names=[*kept, *new.names])
 

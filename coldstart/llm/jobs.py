@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstart.llm import (language_id, line_dedup, line_rules, mixing, near_texts, near_vectors, packing, quality_classifier,
-                           secret_scan, token_counts)
+from coldstart.llm import (language_id, line_dedup, line_rules, middle_filling, mixing, near_texts, near_vectors, packing,
+                           quality_classifier, secret_scan, token_counts)
 from coldstart.llm.lineage import settled
 from coldstart.sources.tables import table_path
 
@@ -92,3 +92,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held = language_id.held_out("doc_id", 4, 2)
     model = language_id.train(docs.where(~held))
     return language_id.identify(docs.select("doc_id", held.alias("held_out"), "text"), model)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and sizes of every document prepared for filling in the middle, with checksums of its new text and of
+    the original got back from it."""
+    made = middle_filling.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = middle_filling.restored(F.col("text"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
