@@ -8,8 +8,8 @@ equi-join on feature id against the centroid table, which is broadcast after a s
 features that most items carry therefore never form a hot shuffle key.
 
 Taste distance is computed against at most k centroid rows that are broadcast; norms are projected once
-on each side before the pairing. Both assignment steps group by ``item_id`` only after the item rows have
-been paired in place, so on input already partitioned by ``item_id`` no shuffle is added.
+on each side before the pairing. The tables of all distances serve reports and near-minimum matches; where only
+the nearest centroid is wanted, ``coldstart.operators.nearest`` finds it without a row per pair.
 """
 
 from __future__ import annotations
@@ -17,31 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldstart.functions.vectors import dense_distance, nearest, norm
+from coldstart.functions.vectors import dense_distance, norm
+from coldstart.operators import nearest
 from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
 
-def sparse_shared(items: DataFrame, centroids: DataFrame, params: Params, rows_bound: int | None = None) -> DataFrame:
-    """``item_id, n_features, cluster_id, shared, shortfall`` for pairs sharing at least one feature.
-
-    ``rows_bound`` is a known upper bound on the centroid table's rows; without one it is counted.
-    """
+def sparse_shared(items: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
+    """``item_id, n_features, cluster_id, shared, shortfall`` for pairs sharing at least one feature."""
     entries = centroids.select(
         "feature_id", "cluster_id", ((F.lit(1.0) - F.col("weight")) * (F.lit(1.0) - F.col("weight"))).alias("_sq")
     )
     exploded = items.select("item_id", F.size("features").alias("n_features"), F.explode("features").alias("feature_id"))
     return (
-        fanout_join(exploded, entries, ["feature_id"], "item_id", params, rows_bound)
+        fanout_join(exploded, entries, ["feature_id"], "item_id", params)
         .groupBy("item_id", "n_features", "cluster_id")
         .agg(F.count(F.lit(1)).alias("shared"), F.sum("_sq").alias("shortfall"))
     )
 
 
-def _shared_distance() -> F.Column:
-    return F.col("n_features").cast("double") - F.col("shared") + F.col("shortfall")
-
-
 def sparse_distances(items: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
     """``item_id, cluster_id, distance`` for every item and every centroid, pairs sharing nothing included."""
     ids = centroids.select("cluster_id").distinct()
@@ -57,28 +51,22 @@ def sparse_distances(items: DataFrame, centroids: DataFrame, params: Params) ->
     )
 
 
-def assign_sparse(items: DataFrame, centroids: DataFrame, live_ids: list[int], params: Params,
-                  rows_bound: int | None = None) -> DataFrame:
+def assign_sparse(items: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
     """Nearest content centroid per item: ``item_id, features, cluster_id, distance``.
 
-    Ties within the tolerance go to the lowest cluster id. ``live_ids`` are the centroid ids present (at most
-    k); an item sharing no feature with some of them is at distance ``|F|`` from those, and the lowest such id
-    competes with the best sharing centroid.
+    Ties within the tolerance go to the lowest cluster id.
     """
-    entry = F.struct(_shared_distance().alias("distance"), F.col("cluster_id").cast("int").alias("cluster_id"))
-    per_item = sparse_shared(items, centroids, params, rows_bound).groupBy("item_id").agg(F.collect_list(entry).alias("_sharing"))
-    live = F.array(*[F.lit(int(i)) for i in sorted(live_ids)]) if live_ids else F.array().cast("array<int>")
-    sharing = F.coalesce("_sharing", F.array().cast("array<struct<distance:double,cluster_id:int>>"))
-    other = F.array_min(F.array_except(live, F.transform(sharing, lambda e: e.cluster_id)))
-    apart = F.struct(F.size("features").cast("double").alias("distance"), other.alias("cluster_id"))
-    chosen = nearest(F.when(other.isNull(), sharing).otherwise(F.concat(sharing, F.array(apart))), params)
-    return (
-        items.join(per_item, "item_id", "left")
-        .withColumn("_chosen", chosen)
-        .where(F.col("_chosen").isNotNull())
-        .select("item_id", "features", F.col("_chosen.cluster_id").alias("cluster_id"),
-                F.col("_chosen.distance").alias("distance"))
-    )
+    known = nearest.content_matrix(centroids, params)
+    if known is None:
+        return items.select("item_id", "features").join(nearest_of(sparse_distances(items, centroids, params), params), "item_id")
+    return nearest.assign(items, "features", known, params).where("cluster_id is not null").drop("was")
+
+
+def nearest_of(scores: DataFrame, params: Params) -> DataFrame:
+    """``item_id, cluster_id, distance``: the lowest cluster id within the tolerance of each item's least distance."""
+    tied = near_minimum(scores.where("distance is not null"), "item_id", 1.0, params)
+    best = tied.groupBy("item_id").agg(F.min(F.struct("cluster_id", "distance")).alias("_b"))
+    return best.select("item_id", F.col("_b.cluster_id").cast("int").alias("cluster_id"), F.col("_b.distance").alias("distance"))
 
 
 def _dense_pairs(vectors: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
@@ -100,18 +88,10 @@ def dense_distances(vectors: DataFrame, centroids: DataFrame, params: Params) ->
 def assign_dense(vectors: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
     """Nearest taste centroid per item: ``item_id, vector, cluster_id, distance``.
 
-    Null distances (zero vectors) are dropped before the minimum, so zero items stay unassigned and zero
-    centroids attract nothing. The minimum is a partial aggregate over the k pairs each item row produced.
+    Zero items stay unassigned, and zero centroids attract nothing.
     """
-    entry = F.struct("distance", "cluster_id")
-    best = (
-        _dense_pairs(vectors, centroids, params)
-        .where(F.col("distance").isNotNull())
-        .groupBy("item_id")
-        .agg(F.any_value("vector").alias("vector"), F.collect_list(entry).alias("_all"))
-        .withColumn("_b", nearest(F.col("_all"), params))
-    )
-    return best.select("item_id", "vector", F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.distance").alias("distance"))
+    known = nearest.taste_matrix(centroids, params)
+    return nearest.assign(vectors, "vector", known, params).where("cluster_id is not null").drop("was")
 
 
 def near_minimum(scores: DataFrame, key: str, ratio: float, params: Params) -> DataFrame:

@@ -53,11 +53,6 @@ class Model:
         return Model(**{name: spark.read.parquet(f"{folder}/{name}") for name in PARTS})
 
 
-def live_ids(centroids: DataFrame) -> list[int]:
-    """Ids of the centroids present; at most k values reach the driver."""
-    return sorted(r[0] for r in centroids.select("cluster_id").distinct().collect())
-
-
 def content_bucket_centroids(items: DataFrame, params: Params) -> DataFrame:
     """Feature shares of every non-empty starting bucket of known content items."""
     return sparse_centroids(seed_buckets(items, params.k_content), cluster_col="bucket")
@@ -69,7 +64,7 @@ def taste_bucket_centroids(vectors: DataFrame, params: Params) -> DataFrame:
 
 
 def assign_content(items: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
-    return assign_sparse(items, centroids, live_ids(centroids), params).select("item_id", "cluster_id", "distance")
+    return assign_sparse(items, centroids, params).select("item_id", "cluster_id", "distance")
 
 
 def assign_taste(vectors: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:

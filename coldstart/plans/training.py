@@ -20,13 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldstart.operators import nearest
 from coldstart.operators.audiences import audience_lists
 from coldstart.operators.buckets import sample_seeds as sample, seed_buckets
-from coldstart.operators.centroids import RESEED_DRAWS, dense_centroids, reseed_dense, reseed_sparse, sparse_centroids
-from coldstart.operators.distances import assign_dense, assign_sparse
+from coldstart.operators.centroids import (RESEED_DRAWS, dense_centroids, reseed_dense, reseed_sparse, sparse_centroids,
+                                           update_dense, update_sparse)
+from coldstart.operators.distances import assign_sparse
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import TEST, TRAIN, Inputs, materialize
-from coldstart.plans.model import Model, live_ids
+from coldstart.plans.model import Model
 from coldstart.plans.parsing import quarantine
 from coldstart.plans.scoring import score
 from coldstart.session import job_dir
@@ -81,25 +83,32 @@ class Side:
     def init(self, params: Params) -> DataFrame:
         return init_content(self.items, params) if self.name == CONTENT else init_taste(self.items, params)
 
-    def reseed(self, centroids: DataFrame, params: Params, round_no: int) -> DataFrame:
-        if not params.reseed:
-            return centroids
+    def targets(self, centroids: DataFrame, params: Params, round_no: int | None) -> nearest.Centroids | None:
+        """What items are assigned to in update ``round_no``: the centroids, and random ones for the missing ids.
+
+        The final assignment (None) takes the centroids as they are. None comes back if they are too many for one matrix.
+        """
+        content = self.name == CONTENT
+        load = lambda c: nearest.content_matrix(c, params, self.bound) if content else nearest.taste_matrix(c, params)
+        known = load(centroids)
+        k = params.k_content if content else params.k_taste
+        if known is None or round_no is None or not params.reseed or len(known.ids) == k:
+            return known
+        reseed = reseed_sparse if content else reseed_dense
+        return load(reseed(centroids, params, round_no, present=known.ids.tolist()))
+
+    def assign(self, known: nearest.Centroids, params: Params, before: nearest.Centroids | None = None) -> DataFrame:
+        return nearest.assign(self.items, "features" if self.name == CONTENT else "vector", known, params, before)
+
+    def assign_to_many(self, centroids: DataFrame, params: Params, round_no: int | None) -> DataFrame:
+        """The assignment by a join, for content centroids that no task could hold."""
+        reseeded = reseed_sparse(centroids, params, round_no) if params.reseed and round_no is not None else centroids
+        return assign_sparse(self.items, reseeded, params).withColumn("was", F.lit(None).cast("int"))
+
+    def update(self, placed: DataFrame, previous: DataFrame | None, params: Params) -> DataFrame:
         if self.name == CONTENT:
-            return reseed_sparse(centroids, params, round_no)
-        return reseed_dense(centroids, params, round_no)
-
-    def assign(self, centroids: DataFrame, params: Params, reseeded: bool) -> DataFrame:
-        if self.name == CONTENT:
-            # Reseeding fills every id in [0, k), so only an unreseeded table needs its ids looked up.
-            ids = list(range(params.k_content)) if reseeded else live_ids(centroids)
-            return assign_sparse(self.items, centroids, ids, params, rows_bound=self.bound)
-        return assign_dense(self.items, centroids, params)
-
-    def average(self, assigned: DataFrame, params: Params) -> DataFrame:
-        """New centroids from the members, with each cluster's total assignment distance as ``cost``."""
-        if self.name == CONTENT:
-            return sparse_centroids(assigned, with_cost=True)
-        return dense_centroids(assigned, params.rank, with_cost=True)
+            return update_sparse(placed, previous)
+        return update_dense(placed, previous, params.rank)
 
 
 def steady(centroids: DataFrame) -> DataFrame:
@@ -113,9 +122,11 @@ def steady(centroids: DataFrame) -> DataFrame:
 def open_run(spark: SparkSession, job: str, base_dir: str, params: Params) -> str:
     """Folder of the job's unfinished run on these inputs, to be continued, or else of a new run.
 
-    A run is finished once :func:`coldstart.sources.sinks.commit` has marked its folder.
+    A run is finished once :func:`coldstart.sources.sinks.commit` has marked its folder. Inputs changed since are
+    other inputs: their items would not fit the counts of earlier rounds.
     """
-    home = job_dir(spark, job, base_dir, params)
+    read = [f"{base_dir.rstrip('/')}/{name}" for name in ("feature_lines.parquet", "item_factor_lines.parquet", "features", "V")]
+    home = job_dir(spark, job, base_dir, params, sinks.content_state(spark, read))
     last = max((int(n[4:]) for n in sinks.list_children(spark, home) if re.fullmatch(r"run=\d+", n)), default=None)
     if last is None or sinks.is_complete(spark, f"{home}/run={last:06d}"):
         last = 0 if last is None else last + 1
@@ -143,25 +154,35 @@ def run_kmeans(spark: SparkSession, side: Side, params: Params, run_dir: str,
                stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Trains one side; returns ``(centroids of the last round, final assignment)``.
 
-    Resumes from the last committed round under ``run_dir``. With ``stop_after=r`` the run raises
+    An update corrects the last centroids by the items that changed cluster since; the first one counts them all.
+    The final assignment has the columns ``item_id, cluster_id, distance, was``, the last being the cluster of the last
+    update. Resumes from the last committed round under ``run_dir``. With ``stop_after=r`` the run raises
     :class:`Stopped` once round ``r`` is committed, as an interrupted run would end.
     """
+    written = lambda r: spark.read.parquet(sinks.current_version(spark, _round_path(run_dir, side.name, r)))
     start = last_complete_round(spark, run_dir, side.name, params.updates)
     if start is None:
         sinks.write_once(steady(side.init(params)), _round_path(run_dir, side.name, 0))
         start = 0
     if stop_after is not None and start >= stop_after:
         raise Stopped(start)
-    centroids = spark.read.parquet(sinks.current_version(spark, _round_path(run_dir, side.name, start)))
+    centroids = written(start)
+    before = side.targets(written(start - 1), params, start) if start else None
     for r in range(start + 1, params.updates + 1):
-        current = side.reseed(centroids.drop("cost"), params, r)
-        assigned = side.assign(current, params, params.reseed)
-        updated = steady(side.average(assigned, params))
-        centroids = sinks.write_once(updated, _round_path(run_dir, side.name, r))
+        known = side.targets(centroids, params, r)
+        placed = side.assign(known, params, before) if known else side.assign_to_many(centroids, params, r)
+        updated = side.update(placed, centroids if known and before else None, params)
+        centroids = sinks.write_once(steady(updated), _round_path(run_dir, side.name, r))
+        before = known
         if stop_after is not None and r >= stop_after:
             raise Stopped(r)
-    final = centroids.drop("cost")
-    return final, side.assign(final, params, False).select("item_id", "cluster_id", "distance")
+    known = side.targets(centroids, params, None)
+    placed = side.assign(known, params, before) if known else side.assign_to_many(centroids, params, None)
+    return centroids.drop("cost", "sums"), placed.select("item_id", "cluster_id", "distance", "was")
+
+
+def members_of(placed: DataFrame) -> DataFrame:
+    return placed.where("cluster_id is not null").select("item_id", "cluster_id", "distance")
 
 
 def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
@@ -184,8 +205,8 @@ def train(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str,
     return Model(
         content_centroids=cc.select("cluster_id", "feature_id", "weight", "members"),
         taste_centroids=tc.select("cluster_id", "vector", "members"),
-        content_members=cm,
-        taste_members=tm,
+        content_members=members_of(cm),
+        taste_members=members_of(tm),
     )
 
 
@@ -242,9 +263,9 @@ def _kmeans_job(spark: SparkSession, base_dir: str, params: Params, side_name: s
         side = Side(CONTENT, items, centroid_bound(items, params))
     else:
         side = Side(TASTE, materialize(inputs.item_vectors()))
-    centroids, assigned = run_kmeans(spark, side, params, run)
+    centroids, placed = run_kmeans(spark, side, params, run)
     sinks.replace_table(centroids, f"{run}/centroids")
-    written = sinks.replace_table(assigned, f"{run}/assignments")
+    written = sinks.replace_table(members_of(placed), f"{run}/assignments")
     sinks.commit(spark, run)
     return written
 
@@ -335,6 +356,24 @@ def kmeans_cost_per_round(spark: SparkSession, base_dir: str, params: Params = D
     return out
 
 
+def cluster_stability(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Per side, how many items change cluster between the last update and the final assignment: whether the
+    rounds were enough. Returns ``side, items, moved, share`` over the items that can be clustered."""
+    inputs = Inputs(spark, base_dir, params)
+    run = open_run(spark, "cluster_stability", base_dir, params)
+    nonzero = F.exists("vector", lambda v: v != 0)
+    content, taste = materialize(inputs.feature_sets(TRAIN)), materialize(inputs.item_vectors().where(nonzero))
+    report = None
+    for side in (Side(CONTENT, content, centroid_bound(content, params)), Side(TASTE, taste)):
+        placed = run_kmeans(spark, side, params, run)[1]
+        row = placed.agg(F.count("*").alias("items"), F.count_if(~F.col("was").eqNullSafe(F.col("cluster_id"))).alias("moved")).select(
+            F.lit(side.name).alias("side"), "items", "moved", F.try_divide("moved", "items").alias("share"))
+        report = row if report is None else report.unionByName(row)
+    written = sinks.replace_table(report, f"{run}/report")
+    sinks.commit(spark, run)
+    return written
+
+
 def run_recommender(spark: SparkSession, base_dir: str, params: Params = DEFAULT,
                     output: str | None = None) -> DataFrame:
     """The whole program: parse the text inputs, train both clusterings, score the new items (batch test)

@@ -38,6 +38,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def content_state(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and change times of all files under ``paths``: it differs once any of them was changed."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in list_children(spark, path) if re.fullmatch(r"version=\d{6}", n))
 

@@ -103,7 +103,7 @@ def test_content_distance_counts_pairs_sharing_nothing(spark):
 def test_identical_centroids_tie_to_the_lowest_id(spark):
     items = spark.createDataFrame([(1, [1, 2])], "item_id bigint, features array<int>")
     cents = _centroids(spark, [(7, 1, 0.5), (2, 1, 0.5)])
-    assert [r.cluster_id for r in assign_sparse(items, cents, [2, 7], P).collect()] == [2]
+    assert [r.cluster_id for r in assign_sparse(items, cents, P).collect()] == [2]
     vectors = spark.createDataFrame([(1, [1.0, 1.0])], "item_id bigint, vector array<double>")
     dense = spark.createDataFrame([(7, [2.0, 2.0]), (2, [2.0, 2.0])], "cluster_id int, vector array<double>")
     assert [r.cluster_id for r in assign_dense(vectors, dense, P.replace(rank=2)).collect()] == [2]
@@ -155,8 +155,8 @@ def test_every_user_id_is_scored(spark):
 def test_results_do_not_depend_on_partitioning(spark):
     items = spark.createDataFrame([(i, [i % 5, i % 7 + 10]) for i in range(60)], "item_id bigint, features array<int>")
     cents = _centroids(spark, [(c, f, 0.25 * (1 + (c + f) % 4)) for c in range(4) for f in (0, 1, 2, 10, 12, 15)])
-    one = sorted(tuple(r) for r in assign_sparse(items.coalesce(1), cents, list(range(4)), P).collect())
-    many = sorted(tuple(r) for r in assign_sparse(items.repartition(7), cents, list(range(4)), P)
+    one = sorted(tuple(r) for r in assign_sparse(items.coalesce(1), cents, P).collect())
+    many = sorted(tuple(r) for r in assign_sparse(items.repartition(7), cents, P)
                   .select(F.col("item_id"), "features", "cluster_id", "distance").collect())
     assert [r[:1] + r[2:] for r in one] == [r[:1] + r[2:] for r in many]
 
