@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer: optional minus sign, then ASCII digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# A decimal integer: optional minus sign, then ASCII digits only. (``$`` would also match before a final line feed.)
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def fields_without_trailing_empties(line: Column) -> Column:

@@ -6,7 +6,7 @@ distance), and the raw dot product of ``b``'s centroid with ``u``'s factor vecto
 
 The user side is the large one. Users are scored against at most k broadcast centroids, in place, so the
 audience table keeps the user vectors' partitioning (by ``user_id``). The small ``(new item, taste cluster)``
-table is reduced to its distinct sets of taste clusters; each user meets each set once, so every pair appears once.
+table is reduced to its distinct sets of taste clusters, which are found through an index by cluster.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot
 from coldstart.operators.distances import near_minimum, sparse_distances
+from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
 
@@ -67,15 +68,15 @@ def reach_sets(reach: DataFrame, key: list[str]) -> DataFrame:
         "set_id", F.xxhash64("clusters"))
 
 
-def best_per_reach_set(audiences: DataFrame, sets: DataFrame) -> DataFrame:
-    """``user_id, set_id, members, best``: each user's highest score within each set that has one of theirs.
+def best_per_reach_set(audiences: DataFrame, sets: DataFrame, params: Params) -> DataFrame:
+    """``user_id, set_id, best``: each user's highest score within each set that has one of theirs.
 
-    A user's scores are gathered first, so a user meets a set once and never once per cluster of it.
+    ``sets`` become an index from taste cluster to the sets that hold it. An audience row finds its sets by key, so
+    users never meet a set that has nothing for them. The maximum is taken where the users already are.
     """
-    liked = audiences.groupBy("user_id").agg(F.collect_list(F.struct("score", "taste_cluster")).alias("liked"))
-    own = F.transform(F.filter("liked", lambda x: F.array_contains("clusters", x.taste_cluster)), lambda x: x.score)
-    return liked.crossJoin(F.broadcast(sets)).select("user_id", "set_id", "members", F.array_max(own).alias("best")).where(
-        F.col("best").isNotNull())
+    index = sets.select("set_id", F.explode("clusters").alias("taste_cluster"))
+    met = fanout_join(audiences.select("taste_cluster", "user_id", "score"), index, ["taste_cluster"], "user_id", params)
+    return met.groupBy("user_id", "set_id").agg(F.max("score").alias("best"))
 
 
 def recommend_pairs(matches: DataFrame, links: DataFrame, audiences: DataFrame, params: Params) -> DataFrame:
@@ -83,9 +84,15 @@ def recommend_pairs(matches: DataFrame, links: DataFrame, audiences: DataFrame,
 
     Items that reach the same taste clusters have the same users, who are found once per distinct set.
     """
-    sets = reach_sets(item_taste_clusters(matches, links), ["item_id"])
     scored = audiences if "score" in audiences.columns else audiences.withColumn("score", F.lit(0.0))
-    return best_per_reach_set(scored, sets).select(F.explode("members.item_id").alias("item_id"), "user_id")
+    sets = reach_sets(item_taste_clusters(matches, links), ["item_id"]).checkpoint()  # few rows, which both joins start from
+    return of_items(best_per_reach_set(scored, sets, params), sets, params).select("item_id", "user_id")
+
+
+def of_items(rows: DataFrame, sets: DataFrame, params: Params) -> DataFrame:
+    """``rows(set_id, user_id, ...)`` once for every item that has the set."""
+    members = sets.select("set_id", F.explode("members.item_id").alias("item_id"))
+    return fanout_join(rows, members, ["set_id"], "user_id", params)
 
 
 def audience_lists(recommendations: DataFrame, matches: DataFrame, links: DataFrame) -> DataFrame:

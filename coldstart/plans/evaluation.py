@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldstart.operators.audiences import best_per_reach_set, reach_sets, taste_audiences
 from coldstart.operators.distances import sparse_distances
+from coldstart.operators.joins import fanout_join
 from coldstart.operators.linking import jaccard_distances
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, Inputs, materialize
@@ -126,13 +127,13 @@ def tune_thresholds_on_cv(spark: SparkSession, base_dir: str, params: Params = D
     n_liked = liked.agg(F.count(F.lit(1)).alias("liked"))
     above = [F.count_if(F.col("best") > F.lit(t) + F.lit(tol)) for t in MIN_SCORES]
     # Many ratios give an item the same taste clusters: users are counted once per distinct set of clusters.
-    reached = best_per_reach_set(audiences, sets).groupBy("set_id").agg(*(c.alias(f"u{i}") for i, c in enumerate(above)))
+    reached = best_per_reach_set(audiences, sets, params).groupBy("set_id").agg(*(c.alias(f"u{i}") for i, c in enumerate(above)))
     recommended = member.join(reached, "set_id").groupBy("match_ratio", "link_ratio").agg(
         *(F.sum(f"u{i}").alias(f"r{i}") for i in range(len(MIN_SCORES))))
     likers = audiences.join(liked.select("user_id").distinct(), "user_id", "left_semi")
     hits = (
-        best_per_reach_set(likers, sets).select("set_id", "user_id", "best").join(liked, "user_id")
-        .join(F.broadcast(member), ["set_id", "item_id"]).groupBy("match_ratio", "link_ratio")
+        fanout_join(best_per_reach_set(likers, sets, params).join(liked, "user_id"), member, ["set_id", "item_id"], "user_id", params)
+        .groupBy("match_ratio", "link_ratio")
         .agg(*(c.alias(f"h{i}") for i, c in enumerate(above)))
     )
     per_ratio = recommended.join(hits, ["match_ratio", "link_ratio"], "left")

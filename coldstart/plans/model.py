@@ -31,26 +31,30 @@ class Model:
     taste_members: DataFrame
 
     def save(self, path: str) -> "Model":
-        """Writes the four tables as the new current model under ``path`` and returns the written model.
+        """Writes the four tables under ``path``, in place of an earlier model, and returns the written one.
 
-        A model counts only once all its tables are written, so a crash leaves the earlier one in place.
+        All files are written before the first table is switched to them. ``load`` takes the latest model whose four
+        tables were all switched, so a crash leaves the earlier one.
         """
         spark = self.content_centroids.sparkSession
-        target = sinks.next_version(spark, path)
-        for name in PARTS:
-            getattr(self, name).write.parquet(f"{target}/{name}")
-        sinks.commit(spark, target)
-        return Model._read(spark, target)
+        folders = {name: f"{path.rstrip('/')}/{name}" for name in PARTS}
+        made = {name: sinks.add_files(spark, folder, getattr(self, name).write.parquet) for name, folder in folders.items()}
+        used = set().union(*(sinks.listings(spark, folder) for folder in folders.values()))
+        number = sinks.following(used)
+        for name, folder in folders.items():
+            sinks.make_current(spark, folder, made[name], number)
+        return Model._read(spark, path, number)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Model | None":
         """The current model under ``path``; None if there is none."""
-        current = sinks.current_version(spark, path)
-        return Model._read(spark, current) if current else None
+        whole = set.intersection(*(sinks.listings(spark, f"{path.rstrip('/')}/{name}") for name in PARTS))
+        return Model._read(spark, path, max(whole)) if whole else None
 
     @staticmethod
-    def _read(spark: SparkSession, folder: str) -> "Model":
-        return Model(**{name: spark.read.parquet(f"{folder}/{name}") for name in PARTS})
+    def _read(spark: SparkSession, path: str, number: int) -> "Model":
+        files = {name: sinks.listed_files(spark, f"{path.rstrip('/')}/{name}", number) for name in PARTS}
+        return Model(**{name: spark.read.parquet(*paths) for name, paths in files.items()})
 
 
 def content_bucket_centroids(items: DataFrame, params: Params) -> DataFrame:

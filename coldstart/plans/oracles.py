@@ -326,6 +326,20 @@ SELECT item_id, CAST(item_id AS VARCHAR) || chr(9) || array_to_string(list_trans
        AS line
 FROM lists"""
 
+RANKED_AUDIENCES_SQL = f"""WITH {SCORING_CTE}
+SELECT item_id, user_id, score, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_id) AS rank
+FROM (SELECT m.item_id, a.user_id, max(a.score) AS score
+      FROM matches m JOIN links l USING (content_cluster) JOIN aud a USING (taste_cluster) GROUP BY m.item_id, a.user_id)"""
+
+SIMILAR_KNOWN_ITEMS_SQL = f"""WITH {FEATURE_LINES_CTE},
+pairs AS (SELECT n.batch, n.item_id, k.item_id AS known_item, len(list_intersect(n.features, k.features)) AS shared,
+                 len(n.features) + len(k.features) AS both_sizes
+          FROM clean n JOIN clean k ON n.batch IN ('test', 'cv') AND k.batch = 'train' AND n.item_id <> k.item_id),
+ranked AS (SELECT *, shared / (both_sizes - shared) AS similarity,
+                  row_number() OVER (PARTITION BY batch, item_id ORDER BY shared / (both_sizes - shared) DESC, known_item) AS rank
+           FROM pairs WHERE shared > 0)
+SELECT batch, item_id, rank, known_item, shared, similarity FROM ranked WHERE rank <= 10"""
+
 NEW_ITEMS_PER_CLUSTER_SQL = f"""WITH {SCORING_CTE}
 SELECT content_cluster, list_sort(list(DISTINCT item_id)) AS items, count(DISTINCT item_id) AS n_items
 FROM matches GROUP BY content_cluster"""

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from coldstart.functions.times import utc_day
 from coldstart.functions.vectors import dot
+from coldstart.operators.fold_in import factor_lines_of, fold_in_items
 from coldstart.operators.indexing import dense_index, top_per_group
-from coldstart.operators.joins import fanout_join
+from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import Inputs
 from coldstart.session import job_dir
-from coldstart.sources.sinks import replace_table
+from coldstart.sources.sinks import replace_table, write_lines
 
 KEY = ["user_id", "item_id"]
 
@@ -204,3 +205,18 @@ def factorize_ratings(spark: SparkSession, base_dir: str, params: Params = DEFAU
     """Factorises the current known-item ratings into user and item factor vectors (``side, id, vector``)."""
     current = latest_ratings(Inputs(spark, base_dir, params).ratings()).where(F.col("split") == "train")
     return factorize(current.select("user_id", "item_id", "rating"), params, max_iter, reg)
+
+
+def fold_in_item_factors(spark: SparkSession, base_dir: str, params: Params = DEFAULT, output: str | None = None) -> DataFrame:
+    """A factor vector for every rated item that lacks one, with the users' vectors held fixed.
+
+    The vectors are also written as item factor lines, as the current version under ``output``, for the next training
+    to read beside the old ones. Returns ``item_id, n, vector``, where ``n`` counts the ratings used.
+    """
+    inputs = Inputs(spark, base_dir, params)
+    current = latest_ratings(inputs.ratings()).where(F.abs("rating") < float("inf")).select(*KEY, "rating")
+    known = inputs.item_cells().select(F.col("id").alias("item_id")).distinct()
+    side = F.broadcast(known) if fits_broadcast(known, params.broadcast_rows) else known
+    made = fold_in_items(current.join(side, "item_id", "left_anti"), inputs.user_vectors(), params.rank).checkpoint()
+    write_lines(factor_lines_of(made), output or job_dir(spark, "fold_in_item_factors", base_dir, params) + "/V")
+    return made

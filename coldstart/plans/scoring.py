@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from coldstart.functions.vectors import dot, nearest
 from coldstart.operators import audiences as aud
-from coldstart.operators.indexing import global_rank
-from coldstart.operators.joins import fits_broadcast
+from coldstart.operators.bitmaps import audience_bitmaps, numbered_users, union_sizes
+from coldstart.operators.indexing import global_rank, rank_within
+from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.operators.linking import jaccard_distances, link_clusters as link
+from coldstart.operators.similarity import most_similar
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, TRAIN, Inputs, materialize
 from coldstart.plans.model import (Model, content_bucket_centroids, content_side, single_pass_model, taste_bucket_centroids,
                                    taste_side)
 from coldstart.session import job_dir
 from coldstart.sources import sinks
-from coldstart.streaming.snapshots import SnapshotTable
+from coldstart.streaming.merged_tables import MergedTable
 
 
 @dataclass
@@ -97,6 +99,29 @@ def recommend_new_items(spark: SparkSession, base_dir: str, params: Params = DEF
     return sinks.replace_table(recs, output or job_dir(spark, "recommend_new_items", base_dir, params) + "/recommendations")
 
 
+def ranked_audiences(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Every new item's whole audience in order of predicted liking: ``item_id, user_id, score, rank``.
+
+    ``score`` is the user's highest over the taste clusters that the item reaches. Items that reach the same clusters
+    share their ranking, which is made once.
+    """
+    s = _scoring(spark, base_dir, params)
+    sets = materialize(aud.reach_sets(aud.item_taste_clusters(s.matches, s.links), ["item_id"]))
+    best = aud.best_per_reach_set(s.audiences, sets, params).withColumnRenamed("best", "score")
+    ranked = rank_within(best, "set_id", [F.col("score").desc(), F.col("user_id")], "rank", params)
+    return aud.of_items(ranked, sets, params).select("item_id", "user_id", "score", "rank")
+
+
+SIMILAR_ITEMS = 10
+
+
+def similar_known_items(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """For each new item (batches test and cv), the ten known items with the most alike features, best first."""
+    items = materialize(Inputs(spark, base_dir, params).clean_features())
+    known = items.where(F.col("batch") == TRAIN).select("item_id", "features")
+    return most_similar(items.where(F.col("batch").isin(TEST, CV)), known, ["batch", "item_id"], SIMILAR_ITEMS, params)
+
+
 def recommend_new_items_squared_product(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """The scoring job with taste members assigned by the coded squared-product measure."""
     return _scoring(spark, base_dir, params.replace(metric="squared_product")).recommendations
@@ -138,17 +163,16 @@ def model_roundtrip(spark: SparkSession, base_dir: str, params: Params = DEFAULT
 
 
 class RecommendationTable:
-    """A stored recommendation table that new batches are merged into by item, one version per merge.
+    """A stored recommendation table that new batches are merged into by item.
 
-    Each merge writes a complete new version ``<root>/batch=<n>`` from the previous version and the incoming
-    rows (copy on write), so a reader never sees a half-merged table. A version is numbered by the batch it
-    applies; applying a batch that is already committed does nothing, so a retried merge is idempotent.
+    A merge rewrites only the buckets of the incoming items, and a reader never sees a half-merged table. Applying a
+    batch that is already committed does nothing, so a retried merge is idempotent.
     """
 
     SCHEMA = "item_id bigint, user_id bigint"
 
     def __init__(self, root: str):
-        self._table = SnapshotTable(root, self.SCHEMA, merge_by_item)
+        self._table = MergedTable(root, self.SCHEMA, ["item_id"], merge_by_item)
 
     def upsert(self, incoming: DataFrame, batch_id: int) -> DataFrame:
         """Every item present in ``incoming`` gets exactly its incoming rows; other items keep theirs."""
@@ -216,19 +240,25 @@ def user_best_taste_cluster(spark: SparkSession, base_dir: str, params: Params =
     )
 
 
+def _bitmaps(model: Model, users: DataFrame, params: Params) -> DataFrame:
+    """The taste audiences of numbered users, as stored bitmaps."""
+    numbers = users.select(F.col("number").alias("user_id"), "vector")
+    return materialize(audience_bitmaps(aud.taste_audiences(model.taste_centroids, numbers, params).select(
+        "taste_cluster", F.col("user_id").alias("number"))))
+
+
 def cluster_link_report(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per content cluster with members: size, links, best Jaccard distance, audience and new items."""
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
-    s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params)
+    users = numbered_users(inputs.user_vectors())
+    s = score(model, inputs.feature_sets(TEST), users, params)
     members = model.content_members.groupBy(F.col("cluster_id").alias("content_cluster")).agg(
         F.count(F.lit(1)).alias("members")
     )
     links = s.links.groupBy("content_cluster").agg(F.count(F.lit(1)).alias("links"))
     best = s.jaccard.groupBy("content_cluster").agg(F.min("distance").alias("best_distance"))
-    audience = aud.content_audiences(s.audiences, s.links).groupBy("content_cluster").agg(
-        F.count(F.lit(1)).alias("audience")
-    )
+    audience = union_sizes(_bitmaps(model, users, params), s.links, "content_cluster", params).withColumnRenamed("users", "audience")
     new_items = s.matches.groupBy("content_cluster").agg(F.countDistinct("item_id").alias("new_items"))
     return (
         members.join(links, "content_cluster", "left")
@@ -270,8 +300,10 @@ def threshold_sensitivity(spark: SparkSession, base_dir: str, params: Params = D
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
     s = score(model, inputs.feature_sets(TEST), inputs.user_vectors(), params, min_score=min(THRESHOLDS))
-    sets = aud.reach_sets(aud.item_taste_clusters(s.matches, s.links), ["item_id"])
-    best = aud.best_per_reach_set(s.audiences, sets).select("user_id", F.size("members").alias("items"), "set_id", "best")
+    sets = materialize(aud.reach_sets(aud.item_taste_clusters(s.matches, s.links), ["item_id"]))
+    # Stored, since both counts below read it.
+    best = materialize(fanout_join(aud.best_per_reach_set(s.audiences, sets, params), sets.select(
+        "set_id", F.size("members").alias("items")), ["set_id"], "user_id", params))
     above = lambda t: F.col("best") > F.lit(t + params.tolerance)
     each = range(len(THRESHOLDS))
     per_set = best.groupBy("set_id", "items").agg(*(F.count_if(above(t)).alias(f"u{i}") for i, t in enumerate(THRESHOLDS))).agg(
@@ -290,16 +322,16 @@ def new_item_reach(spark: SparkSession, base_dir: str, params: Params = DEFAULT)
 
     An item with no known feature matches every content cluster, and a weakly linked content cluster links to
     every taste cluster, so such items can reach nearly everyone; this report finds them before the lists are
-    sent. Counts per item are partial aggregates; the user total is one number.
+    sent. Users are counted in bitmaps, without making their pairs with the items.
     """
     inputs = Inputs(spark, base_dir, params)
     model = single_pass_model(inputs, params)
-    users = inputs.user_vectors()
+    users = numbered_users(inputs.user_vectors())
     s = score(model, inputs.feature_sets(TEST), users, params)
     clusters = s.matches.groupBy("item_id").agg(F.countDistinct("content_cluster").alias("content_clusters"))
-    taste = aud.item_taste_clusters(s.matches, s.links).groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("taste_clusters"))
-    reached = s.recommendations.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    reach = materialize(aud.item_taste_clusters(s.matches, s.links))
+    taste = reach.groupBy("item_id").agg(F.count(F.lit(1)).alias("taste_clusters"))
+    reached = union_sizes(_bitmaps(model, users, params), reach, "item_id", params)
     total = users.agg(F.count(F.lit(1)).alias("_all"))
     return (
         clusters.join(taste, "item_id", "left")

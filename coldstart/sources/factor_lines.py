@@ -61,7 +61,7 @@ def classify_factor_lines(lines: DataFrame, tag: str, rank: int) -> DataFrame:
 
 def valid_line_pattern(tag: str) -> str:
     """Whole-line pattern of a well-formed tagged line: tag, two integers, one decimal number."""
-    return "^" + tag + ",-?[0-9]+,-?[0-9]+," + NUMBER_PATTERN[1:-1].join("()") + "$"
+    return "^" + tag + ",-?[0-9]+,-?[0-9]+," + NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z").join("()") + r"\z"
 
 
 def factor_cells(lines: DataFrame, tag: str, rank: int) -> DataFrame:

@@ -21,11 +21,12 @@ from coldstart.session import job_dir
 from coldstart.sources import feature_lines as fl
 from coldstart.sources import sinks
 from coldstart.sources.tables import FEATURE_LINES, table_path
+from coldstart.streaming.merged_tables import MergedTable, stream_id
 from coldstart.streaming.ratings import parquet_stream, split_table_path
-from coldstart.streaming.snapshots import SnapshotTable, stream_id
 
 SEEN_SCHEMA = "batch string, item_id bigint, feature_id int"
 RECS_SCHEMA = "batch string, item_id bigint, user_id bigint"
+ITEM = ["batch", "item_id"]
 QUARANTINE_SCHEMA = "line_id bigint, batch string, file string, line string, reason string"
 
 
@@ -41,10 +42,10 @@ class NewItemScorer:
             aud.taste_audiences(model.taste_centroids, users, params).select("taste_cluster", "user_id"),
             f"{root}/audiences",
         )
-        self.seen = SnapshotTable(f"{root}/seen", SEEN_SCHEMA, self._merge_seen)
-        self.recs = SnapshotTable(f"{root}/recommendations", RECS_SCHEMA, self._merge_recs)
-        self.quarantine = SnapshotTable(f"{root}/quarantine", QUARANTINE_SCHEMA,
-                                        lambda prev, batch: prev.unionByName(batch))
+        self.seen = MergedTable(f"{root}/seen", SEEN_SCHEMA, ITEM, self._merge_seen)
+        self.recs = MergedTable(f"{root}/recommendations", RECS_SCHEMA, ITEM, self._merge_recs)
+        self.quarantine = MergedTable(f"{root}/quarantine", QUARANTINE_SCHEMA, ["line_id"],
+                                      lambda stored, batch: stored.unionByName(batch))
         self._touched: DataFrame | None = None
 
     @staticmethod
@@ -52,8 +53,7 @@ class NewItemScorer:
         return previous.unionByName(batch).distinct()
 
     def _merge_recs(self, previous: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = ["batch", "item_id"]
-        return previous.join(self._touched, keys, "left_anti").unionByName(batch)
+        return previous.join(self._touched, ITEM, "left_anti").unionByName(batch)
 
     def process(self, lines: DataFrame, batch_id: int, stream: str = "") -> None:
         spark = lines.sparkSession
@@ -74,7 +74,7 @@ class NewItemScorer:
                                           self.centroids, self.params)
             recs.append(aud.recommend_pairs(matches, self.links, self.audiences, self.params)
                         .select(F.lit(batch).alias("batch"), "item_id", "user_id"))
-        self.recs.apply(recs[0].unionByName(recs[1]), batch_id, stream)
+        self.recs.apply(recs[0].unionByName(recs[1]), batch_id, stream, self._touched)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.recs.read(spark).select("item_id", "user_id").distinct()

@@ -10,7 +10,7 @@ from coldstart.params import DEFAULT, Params
 from coldstart.plans.ratings import KEY, latest_ratings
 from coldstart.session import job_dir
 from coldstart.sources.tables import RATINGS, table_path
-from coldstart.streaming.snapshots import SnapshotTable, stream_id
+from coldstart.streaming.merged_tables import MergedTable, stream_id
 
 CURRENT_SCHEMA = (
     "user_id bigint, item_id bigint, split string, rating double, rated_at timestamp, loaded_at timestamp"
@@ -49,12 +49,12 @@ def upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint: str
     """Runs the stream until the available input is processed and returns the current-ratings table.
 
     Progress is checkpointed under ``checkpoint``: a restarted run continues after the last committed batch,
-    and a batch replayed after a crash is not applied twice (see ``snapshots``).
+    and a batch replayed after a crash is not applied twice (see ``merged_tables``).
     """
-    return run_into_table(spark, source, SnapshotTable(table, CURRENT_SCHEMA, merge_current), checkpoint, max_files_per_trigger)
+    return run_into_table(spark, source, MergedTable(table, CURRENT_SCHEMA, KEY, merge_current), checkpoint, max_files_per_trigger)
 
 
-def run_into_table(spark: SparkSession, source: str, target: SnapshotTable, checkpoint: str,
+def run_into_table(spark: SparkSession, source: str, target: MergedTable, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Merges all input that is there into ``target``, one micro-batch at a time, and returns the table."""
     query = (
@@ -93,7 +93,7 @@ def daily_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
     Each micro-batch is added to a table of running totals per ``(item, day, user)``. The table is the state, so
     a row counts on its own UTC day however late it comes; no watermark ever closes a day.
     """
-    totals = run_into_table(spark, source, SnapshotTable(table, DAILY_SCHEMA, merge_daily), checkpoint, max_files_per_trigger)
+    totals = run_into_table(spark, source, MergedTable(table, DAILY_SCHEMA, ["item_id", "user_id"], merge_daily), checkpoint, max_files_per_trigger)
     return totals.groupBy("item_id", "day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("raters"),

@@ -42,6 +42,8 @@ JOBS = {
     "recommend_new_items": scoring.recommend_new_items,
     "recommend_new_items_squared_product": scoring.recommend_new_items_squared_product,
     "score_cv_items": scoring.score_cv_items,
+    "ranked_audiences": scoring.ranked_audiences,
+    "similar_known_items": scoring.similar_known_items,
     "audience_lists": scoring.audience_lists,
     "new_items_per_cluster": scoring.new_items_per_cluster,
     "write_recommendation_text": scoring.write_recommendation_text,

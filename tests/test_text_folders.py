@@ -37,7 +37,7 @@ def test_folders_hold_what_the_lines_say(spark, folders):
     assert rows["train/V", 5] == (None, [2.0, 0.0])
     assert rows["train/U", 4] == (None, [-1.0, -1.0])
     home = job_dir(spark, "load_text_folders", *sorted(folders.items())) + "/quarantine"
-    bad = {name: {(r.line, r.reason) for r in spark.read.parquet(f"{home}/{name}/version=000000").collect()}
+    bad = {name: {(r.line, r.reason) for r in spark.read.parquet(f"{home}/{name}").collect()}
            for name in ("feature_lines", "user_factor_lines")}
     assert bad == {"feature_lines": {("x,1", "not an integer"), ("", "no fields")}, "user_factor_lines": {("U,9,1,abc", "bad value")}}
 
