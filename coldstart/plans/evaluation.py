@@ -14,6 +14,10 @@ from coldstart.plans.inputs import CV, TEST, Inputs, materialize
 from coldstart.plans.model import single_pass_model
 from coldstart.plans.ratings import latest_ratings
 from coldstart.plans.scoring import score
+from coldstart.plans.training import fit_from_folders
+from coldstart.session import job_dir
+from coldstart.sources.rating_lines import classify_rating_lines, largest_ratings
+from coldstart.sources.sinks import replace_table
 
 PAIR = ["item_id", "user_id"]
 
@@ -83,6 +87,24 @@ def evaluate_recommendations_overall(spark: SparkSession, base_dir: str, params:
     )
 
 
+def evaluate_from_folders(spark: SparkSession, train_dir: str, new_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Trains on one raw text folder, scores the new items of another, and measures them against its ratings.
+
+    One row per item with features or a liked rating there, as ``evaluate_recommendations_per_item``. Rating lines that
+    cannot be parsed are written to the job's quarantine with a reason.
+    """
+    inputs, model = fit_from_folders(spark, train_dir, new_dir, params)
+    lines = inputs.tables.rating_lines(TEST)
+    replace_table(classify_rating_lines(lines).where("reason is not null").select("file", "line", "reason"),
+                  job_dir(spark, "evaluate_from_folders", train_dir, new_dir, params) + "/quarantine/ratings")
+    items = inputs.feature_sets(TEST)
+    recommended = score(model, items, inputs.user_vectors(), params).recommendations
+    liked = largest_ratings(lines).where("rating > 0")
+    counted = _flags(recommended, liked).groupBy("item_id").agg(*_counts())
+    every = items.select("item_id").join(counted, "item_id", "full").na.fill(0, ["recommended", "liked", "hits"])
+    return _with_scores(every).select("item_id", "recommended", "liked", "hits", "precision", "recall", "f1")
+
+
 MATCH_RATIOS = (1.0, 1.05, 1.1, 1.25)
 LINK_RATIOS = (1.0, 1.05, 1.1, 1.25)
 MIN_SCORES = (0.0, 0.1, 0.2, 0.3, 0.5)

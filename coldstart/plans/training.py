@@ -393,10 +393,16 @@ def recommend_from_folders(spark: SparkSession, train_dir: str, new_dir: str, ou
     """The whole program over raw text: a training folder, a folder of new items and an output folder.
 
     Writes the lines that cannot be parsed beside the training run, the model as the current one of the training
-    folder, and the recommendation text as the current version under ``output``. Returns the written lines as
+    folder, and the recommendation text under ``output``, in place of earlier lines. Returns the written lines as
     ``item_id, line``.
     """
+    inputs, model = fit_from_folders(spark, train_dir, new_dir, params)
+    return _write_lines(model, inputs, output)
+
+
+def fit_from_folders(spark: SparkSession, train_dir: str, new_dir: str, params: Params = DEFAULT) -> tuple[Inputs, Model]:
+    """The inputs that the two raw text folders hold, and a model trained on them and written as the current one."""
     inputs = Inputs(spark, train_dir, params, TextFolders(spark, {TRAIN: train_dir, TEST: new_dir}))
     run = open_run(spark, "training", train_dir, params)
     quarantine(inputs, run)
-    return _write_lines(fit(spark, train_dir, params, run, inputs=inputs), inputs, output)
+    return inputs, fit(spark, train_dir, params, run, inputs=inputs)

@@ -1,6 +1,7 @@
 """Raw text folders as line tables.
 
-A training folder holds ``features``, ``V`` and ``U``; a folder of new items holds ``features``. Each of these is a
+A training folder holds ``features``, ``V`` and ``U``; a folder of new items holds ``features`` and may hold
+``ratings``. Each of these is a
 folder of UTF-8 text files without headers, however many.
 """
 
@@ -36,3 +37,6 @@ class TextFolders:
 
     def user_factor_lines(self) -> DataFrame:
         return self._lines(f"{self.batches['train']}/U")
+
+    def rating_lines(self, batch: str) -> DataFrame:
+        return self._lines(f"{self.batches[batch]}/ratings")

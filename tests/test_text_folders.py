@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from coldstart.plans import parsing, training
+from coldstart import __main__ as command
+from coldstart.plans import evaluation, parsing, training
 from coldstart.session import job_dir
 from tests.test_small_pipeline import EXPECTED, FEATURES, ITEM_VECTORS, PARAMS, USER_VECTORS
 
@@ -47,3 +48,17 @@ def test_recommendation_text_from_folders(spark, folders, scratch):
     for _ in range(2):
         lines = training.recommend_from_folders(spark, folders["train"], folders["test"], f"{scratch}/out", PARAMS)
         assert sorted(r.line for r in lines.collect()) == sorted(expected)
+
+
+def test_one_command_evaluates_the_ratings_of_a_folder(spark, folders, scratch):
+    offered = EXPECTED["cosine"]
+    item, users = next((i, u) for i, u in offered.items() if u)
+    # Ratings made up for the test: one hit, one like of an item without features, one dislike and corrupt lines.
+    _write(Path(folders["test"], "ratings"), [f"{users[0]},{item},0.5", f" {users[0]} , {item}, -1e-3", "7,99,1", f"8,{item},-1", "1,2", "a,1,1", ""])
+    command.main(["evaluate", folders["train"], folders["test"], f"{scratch}/scores"])
+    rows = {r.item_id: r for r in spark.read.parquet(f"{scratch}/scores").collect()}
+    assert tuple(rows[99])[1:] == (0, 1, 0, None, 0.0, None)
+    scored = {r.item_id: r for r in evaluation.evaluate_from_folders(spark, folders["train"], folders["test"], PARAMS).collect()}
+    share = 1 / len(users)
+    assert tuple(scored[item])[1:] == (len(users), 1, 1, share, 1.0, pytest.approx(2 * share / (share + 1)))
+    assert set(rows) == {int(line.split(",")[0]) for batch, line in FEATURES if batch == "test" and line.split(",")[1:] != [""]} | {99}
