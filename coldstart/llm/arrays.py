@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    values = _BYTE[data[place + np.repeat(starts, lengths)]] * _PLACE[place & 1023]
+    factors = _PLACE[place & 1023]
+    if lengths.max() > 1024:
+        far = np.flatnonzero(place >= 1024)
+        factors[far] = mixed(place[far].astype(np.uint64)) | np.uint64(1)
+    values = _BYTE[data[place + np.repeat(starts, lengths)]] * factors
     return mixed(np.add.reduceat(values, first) + lengths.astype(np.uint64))
 
 
@@ -58,6 +63,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places`` (from 0), in time that grows with the lines alone."""
+    # The outer lambda holds the split lines, so that they are not split again for each one.
+    rest = lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda i: F.get(lines, i)), "\n")
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

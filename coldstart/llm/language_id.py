@@ -19,23 +19,24 @@ from coldstart.llm.arrays import map_texts
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and numerals such as fractions
 
 
 @dataclass(frozen=True)
 class LanguageParams:
-    """``sample_documents`` bounds the training sample and ``sample_subwords`` what each of its texts sends.
+    """``sample_documents`` bounds the training sample, of which every language has ``least_of_each`` texts, or all its
+    texts if it has fewer.
 
     Training passes ``epochs`` times over the sample, and more often over a small one until ``least_steps``.
     ``reject_share`` of the rightly labelled calibration texts may fall below the confidence at which a
     label is accepted.
     """
 
-    sample_documents: int = 6000
-    sample_subwords: int = 256
+    sample_documents: int = 2000
+    least_of_each: int = 100
     dimensions: int = 16
     epochs: int = 6
-    least_steps: int = 1500
+    least_steps: int = 600
     batch: int = 32
     rate: float = 5.0
     reject_share: float = 0.001
@@ -72,6 +73,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text))
+
+
 def _lowered(text: bytes | None) -> str:
     return text.decode("utf-8", "replace").lower() if text else ""
 
@@ -79,37 +84,41 @@ def _lowered(text: bytes | None) -> str:
 def train(docs: DataFrame, params: LanguageParams = LanguageParams()) -> LanguageModel | None:
     """Fits a model on ``docs(doc_id, text, lang)``; None if no text has a language.
 
-    The sample is drawn by a hash of ``doc_id``, about ``sample_documents`` of all labelled rows, and takes
-    its subwords from the whole length of each text.
+    The sample is drawn by a hash of ``doc_id``, for each language at the rate that its share and the least number of
+    its texts ask for. Sampled texts are learnt whole.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    total = labelled.select("lang").count()
-    if not total:
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
         return None
-    share = min(1.0, params.sample_documents / total)
-    draw = F.pmod(F.xxhash64(F.lit(params.seed), "doc_id"), F.lit(1 << 30))
-    take, seed = params.sample_subwords, params.seed
+    whole = 1 << 30
+    rate = params.sample_documents / sum(counts.values())
+    limits = [F.lit(v) for lang, n in counts.items() for v in (lang, int(min(1.0, max(rate, params.least_of_each / n)) * whole) + 1)]
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), "doc_id"), F.lit(whole))
 
     def drawn(texts: list[bytes | None]) -> dict[str, list]:
-        out = []
-        for text in texts:
-            low = _lowered(text)
-            ids = subwords(low.encode()) if _LETTER.search(low) else np.empty(0, dtype=np.uint32)
-            pick = np.random.default_rng(seed + len(ids)).integers(0, len(ids), take) if len(ids) else []
-            out.append(ids[pick].astype(np.int32).tolist() if len(ids) else [])
-        return {"ids": out}
-
-    sample = map_texts(labelled.where(draw < int(share * (1 << 30)) + 1).drop("doc_id"), "text", drawn, "ids array<int>")
-    rows = sorted((r["lang"], r["ids"]) for r in sample.where("size(ids) > 0").collect())
+        found = {"ids": [], "times": []}
+        for low in map(_lowered, texts):
+            ids, times = np.unique(subwords(low.encode()) if has_letter(low) else np.empty(0, dtype=np.uint32), return_counts=True)
+            found["ids"].append(ids.astype(np.int32)), found["times"].append(times.astype(np.int32))
+        return found
+
+    sample = map_texts(labelled.where(draw < F.element_at(F.create_map(*limits), F.col("lang"))).drop("doc_id"), "text", drawn,
+                       "ids array<int>, times array<int>")
+    rows = sorted((r["lang"], r["ids"], r["times"]) for r in sample.where("size(ids) > 0").collect())
     if not rows:
         return None
-    languages = sorted({lang for lang, _ in rows})
-    x = np.array([ids for _, ids in rows])
-    y = np.array([languages.index(lang) for lang, _ in rows])
-    return _fit(x, y, languages, params)
+    languages = sorted({lang for lang, _, _ in rows})
+    texts = [(np.array(ids), np.array(times, dtype=np.float32) / sum(times)) for _, ids, times in rows]
+    return _fit(texts, np.array([languages.index(lang) for lang, _, _ in rows]), languages, params)
+
+
+def _means(table: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The average row of ``table`` over the subwords of each text, given as ``(subwords, shares)``."""
+    return np.stack([shares @ table[ids] for ids, shares in texts])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, languages: list[str], params: LanguageParams) -> LanguageModel:
+def _fit(texts: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, languages: list[str], params: LanguageParams) -> LanguageModel:
     rng = np.random.default_rng(params.seed)
     order = rng.permutation(len(y))
     held, used = order[: len(y) // 5], order[len(y) // 5:]
@@ -124,17 +133,18 @@ def _fit(x: np.ndarray, y: np.ndarray, languages: list[str], params: LanguagePar
         for at in range(0, len(used), params.batch):
             rate = params.rate * (1 - step / steps)
             step += 1
-            ids, target = x[used[at:at + params.batch]], y[used[at:at + params.batch]]
-            mean = embedding[ids].mean(axis=1)
+            some, target = [texts[i] for i in used[at:at + params.batch]], y[used[at:at + params.batch]]
+            mean = _means(embedding, some)
             error = _softmax(mean @ weights + bias)
             error[np.arange(len(target)), target] -= 1
-            pull = (error @ weights.T) * rate / ids.shape[1]
+            pull = (error @ weights.T) * rate
             weights -= rate * mean.T @ error / len(target)
             bias -= rate * error.mean(axis=0)
-            np.subtract.at(embedding, ids.ravel(), np.repeat(pull, ids.shape[1], axis=0))
+            for (ids, shares), own in zip(some, pull):  # a text has each subword once
+                embedding[ids] -= np.outer(shares, own)
     scores = embedding @ weights
     check = held if len(held) else used
-    logits = scores[x[check]].mean(axis=1) + bias
+    logits = _means(scores, [texts[i] for i in check]) + bias
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(check)), y[check]] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.5, 10, 40), key=loss))
     sure = _softmax(logits / temperature)
@@ -156,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         names, scores, accepted = [], [], []
         for text in texts:
             low = _lowered(text)
-            if known is None or not _LETTER.search(low):
+            if known is None or not has_letter(low):
                 names.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
                 continue
             ids = subwords(low.encode())

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldstart.llm.arrays import map_texts, mixed
-from coldstart.llm.lineage import few, row_key, settled
+from coldstart.llm.arrays import map_texts, mixed, without_lines
+from coldstart.llm.lineage import few, few_numbers, row_key, settled
 
 _RANDOM = np.random.default_rng(20240502)
 _SALT = _RANDOM.integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
@@ -61,17 +61,18 @@ def _half_keys(line: str) -> Column:
 def dedup_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """``docs(doc_id, text, ...)`` without lines that repeat an earlier one.
 
-    Lines come in the order of ``doc_id`` (nulls last), then of the text. A line of ``least_chars`` characters
-    or more goes if an earlier line equals it or is one inserted, deleted or replaced character away, be that
-    line kept itself or not. Shorter and blank lines stay. A document left without a word by this goes too;
-    others, null and empty texts among them, keep all their columns. Rows that repeat both id and text are
-    treated as one document.
+    Lines come in the order of ``doc_id`` (nulls last), then of the text. A line goes if an earlier line equals it, be
+    that line kept itself or not, however short it is: menus and buttons are short. Of two lines of ``least_chars``
+    characters or more, the later also goes if they are one inserted, deleted or replaced character apart; in shorter
+    ones, such as numbers and names, one character may be all that matters. Blank lines stay. A document left without a word by
+    this goes too; others, null and empty texts among them, keep all their columns, whatever these are called. Rows
+    that repeat both id and text are treated as one document.
     """
-    named = docs.withColumn("_row", row_key("doc_id", "text"))
+    named = docs.select("doc_id", "text", F.struct(*docs.columns).alias("own"), row_key("doc_id", "text").alias("_row"))
     at = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row", "line_no")
-    split = named.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
-        (F.char_length("line") >= least_chars) & F.col("line").rlike(r"\S"))
-    lines = settled(split.select("_row", "line_no", at.alias("at"), F.xxhash64("line").alias("hash"), _half_keys("line").alias("halves")))
+    split = named.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    halves = F.when(F.char_length("line") >= least_chars, _half_keys("line"))
+    lines = settled(split.select("_row", "line_no", at.alias("at"), F.xxhash64("line").alias("hash"), halves.alias("halves")))
     first = lines.groupBy("hash").agg(F.min("at").alias("at"), F.count("*").alias("times"))
 
     halves = lines.select("hash", F.explode("halves").alias("h")).select("hash", "h.key", "h.half")
@@ -84,18 +85,18 @@ def dedup_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
         "hash", F.col("at").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
     dropped = settled(lines.join(few(gone), "hash").where(F.col("near") | (F.col("at") != F.col("first"))).groupBy("_row").agg(
         F.collect_set("line_no").alias("_drop")))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i)), "\n")
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_drop")))
     return (
-        named.join(few(dropped), "_row", "left")
-        .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(rest))
-        .where(F.col("_drop").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)
+        named.join(few_numbers(dropped, F.size("_drop")), "_row", "left")
+        .withColumn("text", text).where(F.col("_drop").isNull() | F.col("text").rlike(r"\S"))
+        .select(*(F.col("text") if c.lower() == "text" else F.col("own").getField(c).alias(c) for c in docs.columns))
     )
 
 
 def _near_earlier(named: DataFrame, wanted: DataFrame) -> DataFrame:
     """Hashes of the lines in ``wanted(hash, at, half)`` that an earlier one is exactly one edit away from."""
     places = settled(wanted.groupBy("at._row").agg(F.collect_list(F.struct("at", "hash", "half")).alias("lines")))
-    texts = named.select("_row", "text").join(few(places), "_row").select(
+    texts = named.select("_row", "text").join(few_numbers(places, 10 * F.size("lines")), "_row").select(
         F.explode("lines").alias("l"), F.split("text", "\n").alias("all")).select(
         "l.hash", "l.at", F.concat(F.col("l.half").cast("string"), F.get("all", F.col("l.at.line_no"))).alias("line"))
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from coldstart.llm.arrays import map_texts, window_hashes, word_hashes, word_spans
-from coldstart.llm.lineage import few, row_key, settled
+from coldstart.llm.arrays import map_texts, window_hashes, without_lines, word_hashes, word_spans
+from coldstart.llm.lineage import few, few_numbers, row_key, settled
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -98,9 +98,9 @@ def judge_lines(docs: DataFrame, host: str = "source", most_documents: int = 20,
                         ", ".join(f"{c} long" for c in _COUNTS))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     taken = F.coalesce("shared_words", F.lit(0))
-    rest = F.array_join(F.filter(F.split("whole", "\n"), lambda _, i: ~F.array_contains("places", i)), "\n")
+    rest = without_lines(F.col("whole"), F.col("places"))
     return (
-        counted.join(few(shared), "row", "left")
+        counted.join(few_numbers(shared, F.size("places")), "row", "left")
         .withColumns({"shared_words": taken, "base_failed": failed,
                       "kept": ~failed & (F.col("n_words") - taken >= least_left * F.col("n_words")),
                       "text": F.when(F.col("places").isNull(), F.col("whole")).otherwise(rest)})

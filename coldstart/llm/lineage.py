@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A side table with at most this many rows of a few numbers each may be sent to every executor.
 BROADCAST_ROWS = 200_000
+# The same for rows that hold lists, counted by the numbers in them (16 MB).
+BROADCAST_NUMBERS = 2_000_000
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -35,6 +37,11 @@ def few(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def few_numbers(df: DataFrame, numbers: Column) -> DataFrame:
+    """``df`` with a broadcast hint if its lists, of ``numbers`` numbers a row, are small together; else as it is."""
+    return F.broadcast(df) if (df.agg(F.sum(numbers + 8)).first()[0] or 0) <= BROADCAST_NUMBERS else df
+
+
 def row_key(*columns: str) -> Column:
     """A hash of a row's content, which names the row on every reading; repeated rows share it."""
     return F.xxhash64(*columns)

@@ -89,7 +89,7 @@ def train(rows: DataFrame, params: QualityParams = QualityParams()) -> QualityMo
     """Fits a model on ``rows(key, features, positive)``; None without a positive or an unlabelled row.
 
     Rows with ``positive`` true are the trusted ones; all rows together are the unlabelled text. The samples
-    are drawn by a hash of ``key``, about ``sample_documents`` each.
+    are drawn by a hash of ``key``, about ``sample_documents`` each; rows without a key are drawn together.
     """
     counts = rows.agg(F.count("*"), F.count_if("positive")).first()
     if not counts[1]:
@@ -97,7 +97,7 @@ def train(rows: DataFrame, params: QualityParams = QualityParams()) -> QualityMo
     draw = F.pmod(F.xxhash64(F.lit(params.seed), "key"), F.lit(1 << 30))
     sampled = lambda df, n: np.stack([np.frombuffer(r[1], dtype=np.float32) for r in sorted(
         df.where(draw <= int(min(1.0, params.sample_documents / n) * (1 << 30))).select("key", "features").collect(),
-        key=lambda r: (r[0], bytes(r[1])))] or [np.zeros(FEATURES, dtype=np.float32)])
+        key=lambda r: (r[0] is None, r[0] or 0, bytes(r[1])))] or [np.zeros(FEATURES, dtype=np.float32)])
     return fit(sampled(rows.where("positive"), counts[1]), sampled(rows, counts[0]), params)
 
 

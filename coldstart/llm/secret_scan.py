@@ -2,7 +2,7 @@
 
 Patterns find credentials by their form. Strings that merely look random are candidates too; whether one is a
 live credential shows in the corpus as a whole. Each candidate's hash is counted over distinct documents and
-distinct owners: an example key is copied by many owners, a leaked one belongs to one or two.
+distinct owners: an example key is copied by many owners or into many documents, a leaked one is found in few.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,29 +61,31 @@ def _scan(texts: list[bytes | None]) -> dict[str, list]:
     for raw in texts:
         text = raw.decode("utf-8", "replace") if raw else ""
         known = pattern_spans(text)
-        out.append([{"start": a, "kind": k, "end": b, "value": text[a:b]}
+        # Only hashes leave this function, so that no credential is ever stored.
+        out.append([{"start": a, "kind": k, "end": b, "hash": sha256(text[a:b].encode("utf-8", "replace")).digest()}
                     for a, k, b in sorted(known + random_spans(text, known))])
     return {"found": out}
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2) -> DataFrame:
+def scan_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2, most_documents: int = 20) -> DataFrame:
     """One row per document of ``docs(doc_id, text, <owner>)`` with its secrets.
 
     ``found`` lists ``(start, kind, end, owners, documents, live)``: where the candidate lies, in how many
     owners' documents and in how many documents the same string occurs, and whether it looks live, which it
-    does in the hands of at most ``most_owners``. Secrets known by form are always listed; random strings
+    does in the hands of at most ``most_owners`` and in at most ``most_documents``: an example may be copied widely within
+    one source. Secrets known by form are always listed; random strings
     only if they look live. Null and empty texts have none, and rows without an owner count as one owner.
     Repeated rows count as one document.
     """
     rows = settled(map_texts(
         docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), "text",
                     row_key("doc_id", "text").alias("row")),
-        "text", _scan, "found array<struct<start:int,kind:int,end:int,value:string>>"))
+        "text", _scan, "found array<struct<start:int,kind:int,end:int,hash:binary>>"))
     hits = rows.where("size(found) > 0").select("row", "owner", F.explode("found").alias("f")).select(
-        "row", "owner", "f.start", "f.kind", "f.end", F.sha2("f.value", 256).alias("hash"))
+        "row", "owner", "f.start", "f.kind", "f.end", "f.hash")
     spread = hits.groupBy("hash", "owner", "row").agg(F.lit(1).alias("n")).groupBy("hash", "owner").agg(
         F.count("*").alias("documents")).groupBy("hash").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents"))
-    judged = (hits.drop("owner").distinct().join(spread, "hash").withColumn("live", F.col("owners") <= most_owners)
+    judged = (hits.drop("owner").distinct().join(spread, "hash").withColumn("live", (F.col("owners") <= most_owners) & (F.col("documents") <= most_documents))
               .where(F.col("live") | (F.col("kind") < 3)))
     per_row = settled(judged.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", "owners", "documents", "live"))).alias("found")))

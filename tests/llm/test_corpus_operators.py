@@ -143,15 +143,15 @@ def test_lines_go_if_an_earlier_one_is_within_an_edit(spark):
         at, kind = rng.randrange(len(line)), rng.randrange(4)
         return [line, line[:at] + line[at + 1:], line[:at] + "x" + line[at:], line[:at] + "y" + line[at + 1:]][kind]
 
-    docs = [(i, "\n".join([changed(changed(rng.choice(seeds))) for _ in range(5)] + ["short", "", f"only here {i} " + prose(rng, 9)])) for i in range(40)]
+    docs = [(i, "\n".join([changed(changed(rng.choice(seeds))) for _ in range(5)] + ["short", f"Page {i % 30}", "", f"only here {i} " + prose(rng, 9)])) for i in range(40)]
     got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     seen = []
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
-            if len(line) < 20 or not any(line == s or _one_edit(line, s) for s in seen):
+            if not any(line == s or min(len(line), len(s)) >= 20 and _one_edit(line, s) for s in seen):
                 kept.append(line)
-            if len(line) >= 20:
+            if line:
                 seen.append(line)
         assert got[i] == "\n".join(kept)
 
@@ -160,6 +160,9 @@ def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     rows = line_dedup.dedup_lines(odd_docs)
     assert rows.columns == odd_docs.columns and rows.count() == 13
     assert line_dedup.dedup_lines(no_docs).count() == 0
+    # Names that the operator uses itself come back with their own values.
+    named = odd_docs.selectExpr("*", "1 as _row", "2 as _drop", "3 as own", "4 as at", "5 as line_no")
+    assert {tuple(r) for r in line_dedup.dedup_lines(named).select("_row", "_drop", "own", "at", "line_no").collect()} == {(1, 2, 3, 4, 5)}
 
 
 def _sources(spark):

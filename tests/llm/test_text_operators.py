@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -36,6 +37,17 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert language_id.train(no_docs) is None and language_id.identify(no_docs, None).count() == 0
 
 
+def test_numerals_are_no_letters_and_rare_languages_are_learnt(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, 40, "abcd"), "aa") for i in range(3000)] + [(i, prose(rng, 40, "wxyz"), "zz") for i in range(3000, 3006)]
+    params = language_id.LanguageParams(sample_documents=200, least_of_each=50)
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), params)
+    assert model.languages == ["aa", "zz"]
+    texts = ["½ ²", "①", "12 _", "Ⅷ ½a wxyz zyxw", None]
+    got = language_id.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    assert [r.lang_pred for r in got.orderBy("doc_id").collect()] == ["und", "und", "und", "zz", "und"]
+
+
 def test_quality_of_held_out_texts(spark, data_root):
     folder = f"{data_root}/sf0.1"  # smaller folders hold out only a dozen bad texts
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -57,6 +69,9 @@ def test_quality_of_odd_rows(odd_docs, no_docs):
     rows = quality_classifier.with_features(odd_docs)
     assert all(r.score == 0.5 for r in quality_classifier.score(rows, None).collect())
     assert quality_classifier.with_features(no_docs).count() == 0
+    known = rows.selectExpr("doc_id as key", "features", "doc_id is null or doc_id % 2 = 0 as positive")
+    model = quality_classifier.train(known.union(known), quality_classifier.QualityParams(epochs=2))
+    assert all(0 <= r.score <= 1 for r in quality_classifier.score(rows, model).collect())
 
 
 def test_secrets_match_a_plain_search(spark):
@@ -82,6 +97,19 @@ def test_widely_copied_strings_are_no_live_secrets(spark):
     assert [(f.start, f.end, f.owners, f.live) for f in got[9]] == [(4, 24, 1, True)]
 
 
+def test_examples_copied_within_one_source_are_no_live_secrets(spark, scratch):
+    # A made-up key in 25 documents of one owner, another in one; neither is ever written down.
+    common, own = "Zx9Kq2Lm7Pw4Rt8Yv3Bn", "password=hunter2hunter2"
+    rows = [(i, f"see {common} in {i}", "o") for i in range(25)] + [(99, f"{own} here", "o")]
+    context, before = spark.sparkContext, spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(scratch)
+    got = {r.doc_id: r.found for r in secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    context.setCheckpointDir(before.rsplit("/", 1)[0])
+    assert not any(got[i] for i in range(25)) and [f.live for f in got[99]] == [True]
+    written = [p.read_bytes() for p in Path(scratch).rglob("part-*")]
+    assert written and not any(secret in data for data in written for secret in (common.encode(), b"hunter2"))
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     assert secret_scan.scan_secrets(odd_docs).count() == 13 and secret_scan.scan_secrets(no_docs).count() == 0
 
@@ -163,6 +191,14 @@ def test_packing_plans_are_whole_and_tight(seed):
     assert sum(count for count, _ in plan) <= 1.03 * least + 1
 
 
+def test_very_long_words_differ_if_their_characters_change_places():
+    one, other = ("x" * at + "a" + "x" * 1023 + "b" + "x" * 2000 for at in (500, 500))
+    other = other.replace("b", "?").replace("a", "b").replace("?", "a")
+    text = f"{one} c d {other} c d".encode()
+    assert line_rules.measure(text)["n_repeat_words"] == 0
+    assert line_rules.measure(f"{one} c d {one} c d".encode())["n_repeat_words"] == 6
+
+
 def test_line_measures_match_plain_counts():
     rng = random.Random(5)
     word = re.compile("[^\x20\x09-\x0d]+")
