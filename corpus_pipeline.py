@@ -17,9 +17,8 @@ from coldstart.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised with enough confidence."""
-    copied = docs.withColumn("_text", F.col("text"))
-    labelled = language_id.identify(copied, language_id.train(docs)).where("accepted")
-    return labelled.withColumnRenamed("_text", "text").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return language_id.identify(whole, language_id.train(docs)).where("accepted").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +33,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document at least once, in the order of the mix; those of small sources again until it has its weights."""
-    return mixing.mix_sources(docs).orderBy("block", "place").select(*docs.columns)
+    """Each document at least once, and those of small sources again until the mix has its weights.
+
+    The rows are in no order: packing deals them into sequences by length, whatever order they come in.
+    """
+    return mixing.mix_sources(docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
