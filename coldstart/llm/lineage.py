@@ -42,6 +42,24 @@ def few_numbers(df: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(df) if (df.agg(F.sum(numbers + 8)).first()[0] or 0) <= BROADCAST_NUMBERS else df
 
 
+def join_spread(rows: DataFrame, side: DataFrame, key: str, value: str, spread: str) -> DataFrame:
+    """``rows`` with the ``value`` that ``side(key, value)`` has for their ``key``; null where it has none.
+
+    Keys that hold more than a thousandth of the rows, of which there are under a thousand, are looked up where the rows
+    are. In the shuffle of all others these rows are dealt by ``spread``, so no task gathers a large group.
+    """
+    counts = settled(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = settled(counts.where(F.col("n") > max(total / 1000, 1)).join(side, key).select(key, F.col(value).alias("_known")))
+    away = F.col("_known").isNotNull() | F.col(key).isNull()
+    return (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumns({"_away": away, "_at": F.when(away, F.xxhash64(spread)).otherwise(F.col(key))})
+        .join(side.select(F.col(key).alias("_at"), F.lit(False).alias("_away"), value), ["_at", "_away"], "left")
+        .withColumn(value, F.coalesce("_known", value)).drop("_known", "_away", "_at")
+    )
+
+
 def row_key(*columns: str) -> Column:
     """A hash of a row's content, which names the row on every reading; repeated rows share it."""
     return F.xxhash64(*columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coldstart.llm.arrays import map_texts, mixed, window_hashes, word_hashes, word_spans
 from coldstart.llm.components import connected_components
-from coldstart.llm.lineage import few, settled
+from coldstart.llm.lineage import few, join_spread, settled
 
 SMALL_BUCKET = 32  # so many texts or fewer are all compared with each other at once
 BLOCK = 500  # texts of a large bucket that are compared as one side of a block
@@ -158,10 +158,10 @@ def near_duplicates(docs: DataFrame, params: NearParams = NearParams()) -> DataF
         if not missed.isEmpty():
             classes = settled(connected_components(links.union(missed)))
 
-    joined = rows.select("doc_id", "words").join(classes.select(F.col("node").alias("words"), "component"), "words", "left")
-    joined = joined.withColumn("group", F.coalesce("component", "words"))
+    joined = join_spread(rows.select("doc_id", "words"), classes.select(F.col("node").alias("words"), "component"), "words", "component", "doc_id")
+    joined = settled(joined.select("doc_id", F.coalesce("component", "words").alias("group")))
     least = joined.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("class_id"))
-    return joined.join(least, "group", "left").select(
+    return join_spread(joined, least, "group", "class_id", "doc_id").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("class_id", "doc_id"), F.col("class_id").isNull()).alias("kept"))
 

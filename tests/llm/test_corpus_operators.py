@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from coldstart.llm import components, line_dedup, mixing, near_texts, near_vectors
+from coldstart.llm.lineage import join_spread
 
 from .conftest import prose
 
@@ -100,6 +101,14 @@ def test_common_shingles_are_counted_with_repeats():
     assert all(got[i, j] == np.minimum(count[i], count[j]).sum() for i in range(50) for j in range(50) if i != j)
 
 
+def test_a_group_of_most_rows_is_joined_where_they_are(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 3 > 0, 7).when(F.col("id") % 10 > 0, F.col("id")).alias("k"))
+    side = spark.createDataFrame([(7, 70), (30_003, 1), (8, 2)], "k long, v long")
+    joined = join_spread(rows, side, "k", "v", "id")
+    assert joined.where("v is distinct from case k when 7 then 70 when 30003 then 1 end").count() == 0 and joined.count() == 40_000
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_texts_of_odd_rows(odd_docs, no_docs):
     rows = near_texts.near_duplicates(odd_docs).collect()
     assert len(rows) == 13 and [r.kept for r in rows if r.doc_id == 5] == [True] * 3
