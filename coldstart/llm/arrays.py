@@ -102,5 +102,8 @@ def map_texts(df: DataFrame, text: str, function: Callable[..., dict[str, list]]
                 made = function(texts, part.column(side).to_pylist()) if paired else function(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), *(pa.array(made[f.name], f.type) for f in new)], names=[*kept, *new.names])
+        # A Python worker outlives the task, and would keep the memory of its batches from others on the machine.
+        batch = part = texts = made = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, whole)
