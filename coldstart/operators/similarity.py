@@ -63,3 +63,16 @@ def most_similar(given: DataFrame, known: DataFrame, keys: list[str], n: int, pa
         "key", "ordered", "feature_id", bound.alias("bound")).checkpoint()
     return _best(_pairs(known, probes, params), n).select(
         *(F.col(f"key.{k}").alias(k) for k in keys), F.col("rank").cast("int").alias("rank"), "known_item", "shared", "similarity")
+
+
+def all_similarities(given: DataFrame, known: DataFrame, params: Params) -> DataFrame:
+    """``item_id, known_item, similarity`` of every given and known set with a common feature and different ids.
+
+    Both tables have ``item_id, features``; the given sets are the few. Common features are counted where the known sets
+    are, so the shuffle carries a number per pair at most.
+    """
+    rows = known.select(F.col("item_id").alias("known_item"), F.size("features").alias("_own"), F.explode("features").alias("feature_id"))
+    index = given.select("item_id", F.size("features").alias("_other"), F.explode("features").alias("feature_id"))
+    shared = fanout_join(rows, index, ["feature_id"], "known_item", params).where("known_item != item_id").groupBy(
+        "known_item", "item_id", "_own", "_other").agg(F.count("*").alias("_common"))
+    return shared.select("item_id", "known_item", (F.col("_common") / (F.col("_own") + F.col("_other") - F.col("_common"))).alias("similarity"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from coldstart.operators.audiences import best_per_reach_set, reach_sets, taste_
 from coldstart.operators.distances import sparse_distances
 from coldstart.operators.joins import fanout_join
 from coldstart.operators.linking import jaccard_distances
+from coldstart.operators.similarity import most_similar
 from coldstart.params import DEFAULT, Params
-from coldstart.plans.inputs import CV, TEST, Inputs, materialize
+from coldstart.plans.content_rules import predicted_vectors
+from coldstart.plans.inputs import CV, TEST, TRAIN, Inputs, materialize
 from coldstart.plans.model import single_pass_model
 from coldstart.plans.ratings import latest_ratings
-from coldstart.plans.scoring import score
-from coldstart.plans.training import fit_from_folders
+from coldstart.plans.scoring import SIMILAR_ITEMS, score
+from coldstart.plans.training import fit_from_folders, open_run, train_sides
 from coldstart.session import job_dir
 from coldstart.sources.rating_lines import classify_rating_lines, largest_ratings
-from coldstart.sources.sinks import replace_table
+from coldstart.sources.sinks import commit, replace_table
 
 PAIR = ["item_id", "user_id"]
 
@@ -105,6 +109,68 @@ def evaluate_from_folders(spark: SparkSession, train_dir: str, new_dir: str, par
     return _with_scores(every).select("item_id", "recommended", "liked", "hits", "precision", "recall", "f1")
 
 
+def compare_with_simple_rules(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """Whether clustering pays: F-scores on the new items (batch test) of the recommender and of simpler rules.
+
+    ``clusters`` is the scoring job. ``regression`` offers an item to the users whose vector fits the one predicted from
+    its features, ``neighbours`` to those who liked one of the ten known items most like it, and ``everyone`` to all
+    users, which is counted without making the pairs.
+    """
+    inputs = Inputs(spark, base_dir, params)
+    items, users = materialize(inputs.feature_sets(TEST)), materialize(inputs.user_vectors())
+    positive = materialize(latest_ratings(inputs.ratings()).where("rating > 0").select(*PAIR, "split"))
+    liked = positive.where(F.col("split") == TEST).select(*PAIR)
+
+    # New items are few, as clusters are, and are scored for all users in the same way.
+    vectors = predicted_vectors(inputs, [TEST]).select(F.col("item_id").alias("cluster_id"), "vector")
+    fitting = taste_audiences(materialize(vectors), users, params).select(F.col("taste_cluster").alias("item_id"), "user_id")
+    near = most_similar(items, inputs.feature_sets(TRAIN), ["item_id"], SIMILAR_ITEMS, params).select("item_id", "known_item")
+    likers = positive.where(F.col("split") == TRAIN).select("user_id", F.col("item_id").alias("known_item"))
+    offers = {
+        "clusters": score(single_pass_model(inputs, params), items, users, params).recommendations,
+        "regression": fitting,
+        "neighbours": fanout_join(likers, materialize(near), ["known_item"], "user_id", params).select(*PAIR).distinct(),
+    }
+    hit = liked.withColumn("hit", F.lit(True))
+    counts = [pairs.join(hit, PAIR, "left").agg(F.count("*").alias("recommended"), F.count("hit").alias("hits")).select(
+        F.lit(method).alias("method"), "recommended", "hits") for method, pairs in offers.items()]
+    reachable = liked.join(F.broadcast(items.select("item_id")), "item_id", "left_semi").join(users, "user_id", "left_semi")
+    counts.append(reachable.agg(F.count("*").alias("hits")).select(
+        F.lit("everyone").alias("method"), F.lit(items.count() * users.count()).alias("recommended"), "hits"))
+    every = reduce(DataFrame.unionByName, counts).crossJoin(liked.agg(F.count("*").alias("liked")))
+    return _with_scores(every).select("method", "recommended", "liked", "hits", "precision", "recall", "f1")
+
+
+K_CONTENT = (80, 100)
+K_TASTE = (100, 200)
+
+
+def compare_cluster_counts(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
+    """F-score on the validation items (batch cv) of models trained with different numbers of clusters.
+
+    One row per pair of ``k_content`` and ``k_taste``, with the clusters that have members in the end. ``best`` marks the
+    greatest F-score; ties go to the smaller numbers. Each clustering is trained once and used in several models.
+    """
+    inputs = Inputs(spark, base_dir, params)
+    run = open_run(spark, "compare_cluster_counts", base_dir, params)
+    items, users = materialize(inputs.feature_sets(CV)), materialize(inputs.user_vectors())
+    liked = materialize(liked_pairs(inputs.ratings(), CV).withColumn("hit", F.lit(True)))
+    counts = []
+    for (content, taste), model in train_sides(spark, inputs, params, run, K_CONTENT, K_TASTE).items():
+        offered = score(model, items, users, params.replace(k_content=content, k_taste=taste)).recommendations
+        clusters = [t.agg(F.countDistinct("cluster_id").alias(f"{side}_clusters")) for side, t in
+                    (("content", model.content_members), ("taste", model.taste_members))]
+        hits = offered.join(liked, PAIR, "left").agg(F.count("*").alias("recommended"), F.count("hit").alias("hits"))
+        counts.append(clusters[0].crossJoin(clusters[1]).crossJoin(hits).withColumns({"k_content": F.lit(content), "k_taste": F.lit(taste)}))
+    scored = _with_scores(reduce(DataFrame.unionByName, counts).crossJoin(liked.agg(F.count("*").alias("liked"))))
+    order = Window.orderBy(F.desc_nulls_last("f1"), "k_content", "k_taste")  # four rows
+    table = replace_table(scored.withColumn("best", F.row_number().over(order) == 1).select(
+        "k_content", "k_taste", "content_clusters", "taste_clusters", "recommended", "liked", "hits", "precision", "recall", "f1", "best"),
+        f"{run}/report")
+    commit(spark, run)
+    return table
+
+
 MATCH_RATIOS = (1.0, 1.05, 1.1, 1.25)
 LINK_RATIOS = (1.0, 1.05, 1.1, 1.25)
 MIN_SCORES = (0.0, 0.1, 0.2, 0.3, 0.5)

@@ -479,6 +479,20 @@ pooled AS (SELECT count(*) FILTER (WHERE rec) AS recommended, count(*) FILTER (W
 SELECT recommended, liked, hits, precision, recall, f1, users_reached, liked_users FROM ({_scores("pooled")})"""
 
 
+BECAUSE_YOU_LIKED_SQL = f"""WITH {SCORING_CTE},{LATEST_CTE},
+reasons AS (
+    SELECT r.item_id, r.user_id, l.item_id AS liked_item, l.rating, len(list_intersect(n.features, k.features)) AS shared,
+           len(n.features) + len(k.features) AS both_sizes
+    FROM recs r JOIN latest l ON l.user_id = r.user_id AND l.split = 'train' AND l.rating > 0 AND isfinite(l.rating)
+         AND l.item_id <> r.item_id
+    JOIN clean n ON n.batch = 'test' AND n.item_id = r.item_id JOIN clean k ON k.batch = 'train' AND k.item_id = l.item_id),
+ranked AS (SELECT *, shared / (both_sizes - shared) AS similarity, row_number() OVER (
+               PARTITION BY item_id, user_id ORDER BY shared / (both_sizes - shared) DESC, rating DESC, liked_item) AS place
+           FROM reasons WHERE shared > 0)
+SELECT r.item_id, r.user_id, k.liked_item, k.similarity, k.rating
+FROM recs r LEFT JOIN ranked k ON k.place = 1 AND k.item_id = r.item_id AND k.user_id = r.user_id"""
+
+
 def _name(const: str) -> str:
     return const[: -len("_SQL")].lower()
 

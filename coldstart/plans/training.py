@@ -14,6 +14,7 @@ item tables are checkpointed once per run and scanned once per round.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -119,13 +120,17 @@ def steady(centroids: DataFrame) -> DataFrame:
     return centroids.withColumns({c: f(F.col(c)) for c, f in rounded.items() if c in centroids.columns})
 
 
-def open_run(spark: SparkSession, job: str, base_dir: str, params: Params) -> str:
+# What training reads of a data folder, as tables or as text folders.
+TRAINED_ON = ("feature_lines.parquet", "item_factor_lines.parquet", "features", "V")
+
+
+def open_run(spark: SparkSession, job: str, base_dir: str, params: Params, reads: Sequence[str] = TRAINED_ON) -> str:
     """Folder of the job's unfinished run on these inputs, to be continued, or else of a new run.
 
     A run is finished once :func:`coldstart.sources.sinks.commit` has marked its folder. Inputs changed since are
-    other inputs: their items would not fit the counts of earlier rounds.
+    other inputs: their items would not fit the counts of earlier rounds. ``reads`` names what the run reads of the folder.
     """
-    read = [f"{base_dir.rstrip('/')}/{name}" for name in ("feature_lines.parquet", "item_factor_lines.parquet", "features", "V")]
+    read = [f"{base_dir.rstrip('/')}/{name}" for name in reads]
     home = job_dir(spark, job, base_dir, params, sinks.content_state(spark, read))
     last = max((int(n[4:]) for n in sinks.list_children(spark, home) if re.fullmatch(r"run=\d+", n)), default=None)
     if last is None or sinks.is_complete(spark, f"{home}/run={last:06d}"):
@@ -356,6 +361,21 @@ def kmeans_cost_per_round(spark: SparkSession, base_dir: str, params: Params = D
     return out
 
 
+def train_sides(spark: SparkSession, inputs: Inputs, params: Params, run_dir: str, k_content: Sequence[int],
+                k_taste: Sequence[int]) -> dict[tuple[int, int], Model]:
+    """A model for every pair of cluster numbers, from one clustering per number and side."""
+    items, vectors = materialize(inputs.feature_sets(TRAIN)), materialize(inputs.item_vectors())
+    content, taste = {}, {}
+    for k in k_content:
+        own = params.replace(k_content=k)
+        content[k] = run_kmeans(spark, Side(CONTENT, items, centroid_bound(items, own)), own, f"{run_dir}/{CONTENT}={k}")
+    for k in k_taste:
+        taste[k] = run_kmeans(spark, Side(TASTE, vectors), params.replace(k_taste=k), f"{run_dir}/{TASTE}={k}")
+    members = {side: materialize(members_of(placed)) for side, (_, placed) in
+               [*(((CONTENT, k), v) for k, v in content.items()), *(((TASTE, k), v) for k, v in taste.items())]}
+    return {(c, t): Model(content[c][0], taste[t][0], members[CONTENT, c], members[TASTE, t]) for c in k_content for t in k_taste}
+
+
 def cluster_stability(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """Per side, how many items change cluster between the last update and the final assignment: whether the
     rounds were enough. Returns ``side, items, moved, share`` over the items that can be clustered."""

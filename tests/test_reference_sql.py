@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from coldstart.plans import clusters, evaluation, oracles, parsing, ratings, scoring
+from coldstart.plans import clusters, content_rules, evaluation, oracles, parsing, ratings, scoring
 from coldstart.streaming import ratings as stream_ratings
 from tests.compare import diff
 
@@ -44,6 +44,7 @@ JOBS = {
     "score_cv_items": scoring.score_cv_items,
     "ranked_audiences": scoring.ranked_audiences,
     "similar_known_items": scoring.similar_known_items,
+    "because_you_liked": content_rules.because_you_liked,
     "audience_lists": scoring.audience_lists,
     "new_items_per_cluster": scoring.new_items_per_cluster,
     "write_recommendation_text": scoring.write_recommendation_text,
