@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldstart.llm.arrays import map_texts
-from coldstart.llm.lineage import few, settled
+from coldstart.llm.lineage import few_numbers, settled
 
 END_OF_DOCUMENT = 0
 _PIECE = ("doc_id", "piece", "start", "length")
@@ -218,6 +218,9 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = settled(counts.select("length", "task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift")))
     sizes = {r[0]: r[1] for r in shifts.groupBy("length").agg(F.sum("n")).collect()}
+    # A row per task with its shifts by length, so that the tasks of a large corpus are still few enough to send around.
+    by_task = settled(shifts.groupBy("task").agg(F.collect_list(F.struct("length", "shift")).alias("s")).select(
+        "task", F.col("s.length").alias("lengths"), F.col("s.shift").alias("shifts")))
     slots = docs.sparkSession.sparkContext.broadcast(_slots(plan_sequences(sizes, capacity)))
 
     def place(batches):
@@ -232,7 +235,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFram
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in _PIECE), ids, *map(pa.array, places.values())], names=[*_PIECE, "ids", *places])
 
-    placed = cut.join(few(shifts.drop("n")), ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids", (F.col("rank") + F.col("shift")).alias("rank"))
+    shift = F.get("shifts", (F.array_position("lengths", F.col("length")) - 1).cast("int"))
+    placed = cut.join(few_numbers(by_task, 2 * F.size("lengths")), "task").select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("rank") + shift).alias("rank"))
     kept = ", ".join(f"{c} {placed.schema[c].dataType.simpleString()}" for c in _PIECE)
     return placed.mapInArrow(place, f"{kept}, ids binary, sequence_id long, offset long")

@@ -169,6 +169,12 @@ def test_packing_keeps_every_token_and_leaves_no_gap(odd_docs, no_docs):
     assert packing.pack(no_docs, f"{TOKENIZERS}/word_bpe_49k.json").count() == 0
 
 
+def test_packing_leaves_token_ids_where_they_are(spark, odd_docs):
+    packed = packing.pack(odd_docs.where("doc_id is not null").repartition(60), f"{TOKENIZERS}/word_bpe_49k.json", 256)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_wide_token_ids_survive_packing():
     for ids in ([0, 65535], [65536, 1]):
         whole = np.array(ids, dtype="<u4").tobytes()
