@@ -101,3 +101,10 @@ class MergedTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest committed version, or an empty table."""
         return self._stored(spark, self.places(spark))
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets that ``keys`` fall into, which are all rows of these keys and some others."""
+        spark = keys.sparkSession
+        buckets, places = self._catalogue(spark)
+        hit = {r[0] for r in keys.select(F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")).distinct().collect()}
+        return self._stored(spark, {b: v for b, v in places.items() if b in hit})
