@@ -58,6 +58,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table of several files."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def content_state(spark: SparkSession, paths: list[str]) -> str:
     """Names, sizes and change times of all files under ``paths``: it differs once any of them was changed."""
     found = []

@@ -22,7 +22,7 @@ from coldstart.sources import feature_lines as fl
 from coldstart.sources import sinks
 from coldstart.sources.tables import FEATURE_LINES, table_path
 from coldstart.streaming.merged_tables import MergedTable, stream_id
-from coldstart.streaming.ratings import parquet_stream, split_table_path
+from coldstart.streaming.ratings import parquet_stream
 
 SEEN_SCHEMA = "batch string, item_id bigint, feature_id int"
 RECS_SCHEMA = "batch string, item_id bigint, user_id bigint"
@@ -84,7 +84,7 @@ def score_stream(spark: SparkSession, source: str, model: Model, users: DataFram
                  root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Runs the scorer over the available feature lines and returns the current recommendations."""
     scorer = NewItemScorer(spark, model, users, params, root)
-    stream = parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger)
+    stream = parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda lines, n: scorer.process(lines, n, stream_id(spark, f"{root}/checkpoint")))
         .option("checkpointLocation", f"{root}/checkpoint")

@@ -9,6 +9,7 @@ from coldstart.functions.times import utc_day
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.ratings import KEY, latest_ratings
 from coldstart.session import job_dir
+from coldstart.sources import sinks
 from coldstart.sources.tables import RATINGS, table_path
 from coldstart.streaming.merged_tables import MergedTable, stream_id
 
@@ -17,9 +18,9 @@ CURRENT_SCHEMA = (
 )
 
 
-def parquet_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` matching ``pattern``, read as a stream in arrival order of the files."""
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at ``path``, one file or a folder of files, read as a stream in arrival order of the files."""
+    folder, pattern = (path, "*.parquet") if sinks.is_folder(spark, path) else path.rsplit("/", 1)
     reader = spark.readStream.option("pathGlobFilter", pattern)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     if max_files_per_trigger:
@@ -27,14 +28,6 @@ def parquet_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.schema(schema).parquet(folder)
 
 
-def split_table_path(path: str) -> tuple[str, str]:
-    """``(folder, file pattern)`` of a table stored as one file or as a folder of files."""
-    if path.endswith(".parquet") and "/" in path:
-        folder, name = path.rsplit("/", 1)
-        return folder, name
-    return path, "*.parquet"
-
-
 def merge_current(previous: DataFrame, batch: DataFrame) -> DataFrame:
     """Next version of the current-ratings table: the same ``max`` rule as the batch job, applied to the
     previous version together with the new rows, so any batching of the log gives the same table."""
@@ -58,7 +51,7 @@ def run_into_table(spark: SparkSession, source: str, target: MergedTable, checkp
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Merges all input that is there into ``target``, one micro-batch at a time, and returns the table."""
     query = (
-        parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger)
+        parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, n: target.apply(batch, n, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -22,7 +22,7 @@ from coldstart.session import job_dir
 from coldstart.sources import sinks
 from coldstart.sources.tables import RATINGS, table_path
 from coldstart.streaming.merged_tables import MergedTable, stream_id
-from coldstart.streaming.ratings import CURRENT_SCHEMA, merge_current, parquet_stream, split_table_path
+from coldstart.streaming.ratings import CURRENT_SCHEMA, merge_current, parquet_stream
 
 VECTOR_SCHEMA = "user_id bigint, vector array<double>"
 OFFER_SCHEMA = "item_id bigint, user_id bigint"
@@ -67,7 +67,7 @@ def refresh_offers(spark: SparkSession, source: str, model: Model, inputs: Input
     """Takes in all ratings that have arrived under ``source`` since the last run and returns the tables."""
     state, checkpoint = UserOffers(spark, model, inputs, root), f"{root}/checkpoint"
     query = (
-        parquet_stream(spark, *split_table_path(source), max_files_per_trigger=max_files_per_trigger)
+        parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, n: state.process(batch, n, stream_id(spark, checkpoint)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
