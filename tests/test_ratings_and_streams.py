@@ -15,7 +15,7 @@ from coldstart.plans.inputs import CV, Inputs
 from coldstart.plans.model import single_pass_model
 from coldstart.plans.scoring import score
 from coldstart.streaming import new_items
-from coldstart.streaming.ratings import daily_counts, daily_item_rating_counts, upsert_ratings
+from coldstart.streaming.ratings import daily_counts, daily_item_rating_counts, stream_ratings_upsert, upsert_ratings
 
 
 def test_distinct_raters_estimate_within_bound(spark, medium_dir):
@@ -100,6 +100,13 @@ def test_daily_counts_of_a_table_stored_as_a_folder(spark, small_dir, scratch):
     assert many.count() and sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
 
 
+def test_streamed_ratings_of_a_table_stored_as_a_folder(spark, small_dir, scratch):
+    Inputs(spark, small_dir).ratings().repartition(3).write.parquet(f"{scratch}/ratings.parquet")
+    got = stream_ratings_upsert(spark, scratch)
+    expected = ratings.merge_ratings_latest(spark, small_dir).select(*got.columns)
+    assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
+
+
 def test_global_rank_has_no_gaps_over_many_rows(spark):
     rows = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(5)).alias("items"), F.col("id").alias("user_id"))
     ranked = global_rank(rows, [F.col("items").desc(), F.col("user_id")], "rank")
