@@ -120,6 +120,13 @@ def test_streamed_new_items_equal_batch_scoring(spark, small_dir):
     assert got == {tuple(r) for r in test.unionByName(cv).collect()}
 
 
+def test_streamed_new_items_of_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("feature_lines", "item_factor_lines", "user_factor_lines"):
+        Inputs(spark, small_dir).tables.read(name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    got, expected = (new_items.stream_new_item_recommendations(spark, d).collect() for d in (scratch, small_dir))
+    assert got and sorted(got) == sorted(expected)
+
+
 def test_tuning_grid_agrees_with_direct_scoring(spark, small_dir):
     grid = evaluation.tune_thresholds_on_cv(spark, small_dir).collect()
     assert len(grid) == 80 and sum(r.best for r in grid) == 1
