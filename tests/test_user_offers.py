@@ -10,7 +10,7 @@ from coldstart.plans.inputs import TEST, Inputs
 from coldstart.plans.model import single_pass_model
 from coldstart.plans.ratings import latest_ratings
 from coldstart.plans.scoring import score
-from coldstart.streaming.user_offers import refresh_offers
+from coldstart.streaming.user_offers import refresh_offers, refresh_user_offers
 
 
 def test_offers_follow_the_ratings_across_restarts(spark, small_dir, scratch):
@@ -42,3 +42,10 @@ def test_offers_follow_the_ratings_across_restarts(spark, small_dir, scratch):
     before = {tuple(r) for r in score(model, inputs.feature_sets(TEST), inputs.user_vectors(), DEFAULT).recommendations.collect()}
     assert len(offers) == len(set(offers)) and set(offers) == whole
     assert before - whole and whole - before  # some offers were withdrawn and others made
+
+
+def test_offers_from_tables_stored_as_folders(spark, small_dir, scratch):
+    for name in ("feature_lines", "item_factor_lines", "user_factor_lines", "ratings"):
+        Inputs(spark, small_dir).tables.read(name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    got, expected = (refresh_user_offers(spark, d).collect() for d in (scratch, small_dir))
+    assert got and sorted(got) == sorted(expected)
