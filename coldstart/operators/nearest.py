@@ -132,3 +132,24 @@ def assign(items: DataFrame, value: str, current: Centroids, params: Params, bef
     kind = items.schema[value].dataType.simpleString()
     return items.select("item_id", value).mapInArrow(
         place, f"item_id long, {value} {kind}, cluster_id int, distance double, was int")
+
+
+def most_liked(users: DataFrame, known: TasteMatrix, params: Params) -> DataFrame:
+    """``user_id, taste_cluster, score``: each user's centroid of highest dot product; ties go to the lowest id.
+
+    Users are scored where they are, a batch at a time; without centroids there are no rows.
+    """
+    shared, tolerance, rank = users.sparkSession.sparkContext.broadcast(known), params.tolerance, params.rank
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors = shared.value.ids, shared.value.vectors
+        for batch in batches if len(ids) else ():
+            x = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+            scores = x[:, :1] * vectors[:, 0]
+            for d in range(1, rank):
+                scores += x[:, d:d + 1] * vectors[:, d]
+            at = (scores >= np.fmax.reduce(scores, axis=1)[:, None] - tolerance).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(ids[at].astype(np.int32)), pa.array(scores[np.arange(len(at)), at])],
+                                             names=["user_id", "taste_cluster", "score"])
+
+    return users.select("user_id", "vector").mapInArrow(score, "user_id long, taste_cluster int, score double")

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstart.functions.vectors import dot, nearest
 from coldstart.operators import audiences as aud
 from coldstart.operators.bitmaps import audience_bitmaps, numbered_users, union_sizes
 from coldstart.operators.indexing import global_rank, rank_within
 from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.operators.linking import jaccard_distances, link_clusters as link
+from coldstart.operators.nearest import most_liked, taste_matrix
 from coldstart.operators.similarity import most_similar
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, TRAIN, Inputs, materialize
@@ -224,20 +224,8 @@ def taste_audience_sizes(spark: SparkSession, base_dir: str, params: Params = DE
 def user_best_taste_cluster(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
     """For every user, the taste centroid of highest predicted rating (ties to the lowest id)."""
     inputs = Inputs(spark, base_dir, params)
-    centroids = materialize(taste_bucket_centroids(inputs.item_vectors(), params))
-    c = centroids.select(F.col("cluster_id").alias("taste_cluster"), F.col("vector").alias("_c"))
-    scored = inputs.user_vectors().crossJoin(F.broadcast(c)).select(
-        "user_id", "taste_cluster", dot(F.col("_c"), F.col("vector"), params.rank).alias("score")
-    )
-    # Highest score first, so the smallest negated one.
-    entries = F.collect_list(F.struct((-F.col("score")).alias("distance"), F.col("taste_cluster").alias("cluster_id")))
-    best = scored.groupBy("user_id").agg(entries.alias("_all")).withColumn("_b", nearest(F.col("_all"), params))
-    return best.select(
-        "user_id",
-        F.col("_b.cluster_id").alias("taste_cluster"),
-        (-F.col("_b.distance")).alias("score"),
-        (-F.col("_b.distance") > F.lit(params.min_score)).alias("above"),
-    )
+    best = most_liked(inputs.user_vectors(), taste_matrix(taste_bucket_centroids(inputs.item_vectors(), params), params), params)
+    return best.withColumn("above", F.col("score") > F.lit(params.min_score))
 
 
 def _bitmaps(model: Model, users: DataFrame, params: Params) -> DataFrame:

@@ -12,7 +12,7 @@ from coldstart.params import DEFAULT
 from coldstart.plans.inputs import TEST, Inputs
 from coldstart.plans.model import single_pass_model
 from coldstart.plans.ratings import latest_ratings
-from coldstart.plans.scoring import score
+from coldstart.plans.scoring import score, user_best_taste_cluster
 
 
 def _plan(df) -> str:
@@ -38,6 +38,11 @@ def test_users_are_scored_against_broadcast_centroids(scored):
     assert "SortMergeJoin" not in plan
 
 
+def test_best_taste_cluster_is_found_without_a_row_per_user_and_cluster(spark, small_dir):
+    plan = _plan(user_best_taste_cluster(spark, small_dir))
+    assert "NestedLoopJoin" not in plan and "collect_list" not in plan
+
+
 def test_final_pairs_are_not_shuffled_again(scored):
     # Audiences stay partitioned by user, so the distinct (item, user) needs no exchange of its own.
     plan = _plan(scored[2].recommendations)
