@@ -172,3 +172,13 @@ def test_factorisation_predicts_held_out_ratings_of_a_low_rank_matrix(spark):
             baseline.append(rating ** 2)
     assert len(errors) > 0.9 * len(held)
     assert sum(errors) < 0.25 * sum(baseline)
+
+
+def test_factorisation_removes_the_files_of_its_earlier_rounds(spark):
+    # Made-up ratings for the test.
+    rows = spark.range(4000).selectExpr("id % 200 AS user_id", "id % 37 AS item_id", "sin(id) AS rating")
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name and name.endswith(".data")}
+    before = shuffled()
+    ratings.factorize(rows, max_iter=20).count()
+    assert len(shuffled() - before) < 200  # each of the 20 rounds writes 20
