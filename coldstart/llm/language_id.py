@@ -105,12 +105,15 @@ def train(docs: DataFrame, params: LanguageParams = LanguageParams()) -> Languag
 
     sample = map_texts(labelled.where(draw < F.element_at(F.create_map(*limits), F.col("lang"))).drop("doc_id"), "text", drawn,
                        "ids array<int>, times array<int>")
-    rows = sorted((r["lang"], r["ids"], r["times"]) for r in sample.where("size(ids) > 0").collect())
-    if not rows:
+    # The bounded sample comes in a fixed order and as arrays, not as lists of single numbers.
+    rows = sample.where("size(ids) > 0").repartition(1).sortWithinPartitions("lang", "ids", "times").toArrow()
+    if not rows.num_rows:
         return None
-    languages = sorted({lang for lang, _, _ in rows})
-    texts = [(np.array(ids), np.array(times, dtype=np.float32) / sum(times)) for _, ids, times in rows]
-    return _fit(texts, np.array([languages.index(lang) for lang, _, _ in rows]), languages, params)
+    named = rows.column("lang").to_pylist()
+    languages = sorted(set(named))
+    ids, times = ([v.values.to_numpy() for v in rows.column(c)] for c in ("ids", "times"))
+    texts = [(i, t.astype(np.float32) / int(t.sum())) for i, t in zip(ids, times)]
+    return _fit(texts, np.array([languages.index(lang) for lang in named]), languages, params)
 
 
 def _means(table: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -35,9 +35,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document at least once, and those of small sources again until the mix has its weights.
 
-    The rows are in no order: packing deals them into sequences by length, whatever order they come in.
+    They come in the order of the mix, block by block.
     """
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs).orderBy("block", "place").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
