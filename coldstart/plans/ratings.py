@@ -16,7 +16,7 @@ from coldstart.operators.fold_in import factor_lines_of, fold_in_items
 from coldstart.operators.indexing import dense_index, top_per_group
 from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.params import DEFAULT, Params
-from coldstart.plans.inputs import Inputs
+from coldstart.plans.inputs import Inputs, materialize
 from coldstart.session import job_dir
 from coldstart.sources.sinks import replace_table, write_lines
 
@@ -187,6 +187,8 @@ def factorize(current: DataFrame, params: Params = DEFAULT, max_iter: int = 10,
     """
     from pyspark.ml.recommendation import ALS
 
+    current = materialize(current.select("user_id", "item_id", "rating"))  # read once to number each side and once to fit
+
     als = ALS(rank=params.rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="item_id",
               ratingCol="rating", seed=params.seed, coldStartStrategy="drop", nonnegative=False,
               checkpointInterval=CHECKPOINT_EVERY)

@@ -182,3 +182,17 @@ def test_factorisation_removes_the_files_of_its_earlier_rounds(spark):
     before = shuffled()
     ratings.factorize(rows, max_iter=20).count()
     assert len(shuffled() - before) < 200  # each of the 20 rounds writes 20
+
+
+def test_factorisation_reads_its_ratings_once(spark):
+    # Made-up ratings for the test.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(600).selectExpr("id % 60 AS user_id", "id % 37 AS item_id", "sin(id) AS rating")
+    ratings.factorize(rows.mapInArrow(counted, rows.schema), max_iter=1).count()
+    assert read.value == 600
