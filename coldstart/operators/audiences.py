@@ -89,6 +89,17 @@ def recommend_pairs(matches: DataFrame, links: DataFrame, audiences: DataFrame,
     return of_items(best_per_reach_set(scored, sets, params), sets, params).select("item_id", "user_id")
 
 
+def offered(pairs: DataFrame, reach: DataFrame, centroids: DataFrame, params: Params) -> DataFrame:
+    """Those of the few ``pairs(item_id, user_id, vector)`` that are recommended, found without making all recommendations.
+
+    ``reach`` has the distinct ``item_id, taste_cluster`` of the new items.
+    """
+    c = centroids.select(F.col("cluster_id").alias("taste_cluster"), F.col("vector").alias("_c"))
+    met = fanout_join(pairs, reach, ["item_id"], "user_id", params).join(F.broadcast(c), "taste_cluster")
+    return met.where(dot(F.col("_c"), F.col("vector"), params.rank) > F.lit(params.min_score) + F.lit(params.tolerance)).select(
+        "item_id", "user_id").distinct()
+
+
 def of_items(rows: DataFrame, sets: DataFrame, params: Params) -> DataFrame:
     """``rows(set_id, user_id, ...)`` once for every item that has the set."""
     members = sets.select("set_id", F.explode("members.item_id").alias("item_id"))

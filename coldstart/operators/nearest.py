@@ -134,22 +134,51 @@ def assign(items: DataFrame, value: str, current: Centroids, params: Params, bef
         place, f"item_id long, {value} {kind}, cluster_id int, distance double, was int")
 
 
+def _likings(vectors: pa.Array, known: TasteMatrix) -> np.ndarray:
+    """Dot products of users and centroids, summed dimension by dimension as ``dot`` does."""
+    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    scores = x[:, :1] * known.vectors[:, 0]
+    for d in range(1, x.shape[1]):
+        scores += x[:, d:d + 1] * known.vectors[:, d]
+    return scores
+
+
 def most_liked(users: DataFrame, known: TasteMatrix, params: Params) -> DataFrame:
     """``user_id, taste_cluster, score``: each user's centroid of highest dot product; ties go to the lowest id.
 
     Users are scored where they are, a batch at a time; without centroids there are no rows.
     """
-    shared, tolerance, rank = users.sparkSession.sparkContext.broadcast(known), params.tolerance, params.rank
+    shared, tolerance = users.sparkSession.sparkContext.broadcast(known), params.tolerance
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = shared.value.ids, shared.value.vectors
+        ids = shared.value.ids
         for batch in batches if len(ids) else ():
-            x = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-            scores = x[:, :1] * vectors[:, 0]
-            for d in range(1, rank):
-                scores += x[:, d:d + 1] * vectors[:, d]
+            scores = _likings(batch.column("vector"), shared.value)
             at = (scores >= np.fmax.reduce(scores, axis=1)[:, None] - tolerance).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.array(ids[at].astype(np.int32)), pa.array(scores[np.arange(len(at)), at])],
                                              names=["user_id", "taste_cluster", "score"])
 
     return users.select("user_id", "vector").mapInArrow(score, "user_id long, taste_cluster int, score double")
+
+
+def users_reached(users: DataFrame, known: TasteMatrix, sets: DataFrame, params: Params) -> DataFrame:
+    """``set_id, users``: how many users like a centroid of each set of ``sets(set_id, clusters)`` above ``min_score``.
+
+    Nobody is listed. Users are scored where they are, and a batch becomes a bit per centroid and user, so that a set's
+    users are an OR of a few bytes. Only a count per task and set is shuffled. Sets are as few as new items.
+    """
+    table = sets.select("set_id", "clusters").toArrow()
+    places = {c: at for at, c in enumerate(known.ids.tolist())}
+    members = [np.array([places[c] for c in clusters if c in places], dtype=np.int64) for clusters in table.column("clusters").to_pylist()]
+    shared = users.sparkSession.sparkContext.broadcast((known, table.column("set_id").to_numpy(), members))
+    threshold = params.min_score + params.tolerance
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, ids, clusters = shared.value
+        found = np.zeros(len(ids), dtype=np.int64)
+        for batch in batches if len(centroids.ids) else ():
+            above = np.packbits((_likings(batch.column("vector"), centroids) > threshold).T, axis=1)
+            found += [np.bitwise_count(np.bitwise_or.reduce(above[own], axis=0)).sum(dtype=np.int64) for own in clusters]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], names=["set_id", "users"])
+
+    return users.select("vector").mapInArrow(count, "set_id long, users long").groupBy("set_id").agg(F.sum("users").alias("users"))

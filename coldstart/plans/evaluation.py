@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldstart.operators.audiences import best_per_reach_set, reach_sets, taste_audiences
+from coldstart.operators.audiences import best_per_reach_set, item_taste_clusters, offered, reach_sets, taste_audiences
 from coldstart.operators.distances import sparse_distances
 from coldstart.operators.joins import fanout_join
 from coldstart.operators.linking import jaccard_distances
+from coldstart.operators.nearest import taste_matrix, users_reached
 from coldstart.operators.similarity import most_similar
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.content_rules import predicted_vectors
@@ -150,18 +151,25 @@ def compare_cluster_counts(spark: SparkSession, base_dir: str, params: Params =
 
     One row per pair of ``k_content`` and ``k_taste``, with the clusters that have members in the end. ``best`` marks the
     greatest F-score; ties go to the smaller numbers. Each clustering is trained once and used in several models.
+    Recommendations are counted without making their pairs, and hits are looked for among the liked pairs only.
     """
     inputs = Inputs(spark, base_dir, params)
     run = open_run(spark, "compare_cluster_counts", base_dir, params)
     items, users = materialize(inputs.feature_sets(CV)), materialize(inputs.user_vectors())
-    liked = materialize(liked_pairs(inputs.ratings(), CV).withColumn("hit", F.lit(True)))
+    liked = materialize(liked_pairs(inputs.ratings(), CV))
+    fans = materialize(liked.join(users, "user_id"))
     counts = []
     for (content, taste), model in train_sides(spark, inputs, params, run, K_CONTENT, K_TASTE).items():
-        offered = score(model, items, users, params.replace(k_content=content, k_taste=taste)).recommendations
+        own = params.replace(k_content=content, k_taste=taste)
+        scored = score(model, items, users, own)
+        reach = materialize(item_taste_clusters(scored.matches, scored.links))
+        sets = materialize(reach_sets(reach, ["item_id"]))
+        reached = users_reached(users, taste_matrix(model.taste_centroids, own), sets, own)
         clusters = [t.agg(F.countDistinct("cluster_id").alias(f"{side}_clusters")) for side, t in
                     (("content", model.content_members), ("taste", model.taste_members))]
-        hits = offered.join(liked, PAIR, "left").agg(F.count("*").alias("recommended"), F.count("hit").alias("hits"))
-        counts.append(clusters[0].crossJoin(clusters[1]).crossJoin(hits).withColumns({"k_content": F.lit(content), "k_taste": F.lit(taste)}))
+        recommended = reached.join(sets, "set_id").agg(F.coalesce(F.sum(F.col("users") * F.size("members")), F.lit(0)).alias("recommended"))
+        hits = offered(fans, reach, model.taste_centroids, own).agg(F.count("*").alias("hits"))
+        counts.append(clusters[0].crossJoin(clusters[1]).crossJoin(recommended).crossJoin(hits).withColumns({"k_content": F.lit(content), "k_taste": F.lit(taste)}))
     scored = _with_scores(reduce(DataFrame.unionByName, counts).crossJoin(liked.agg(F.count("*").alias("liked"))))
     order = Window.orderBy(F.desc_nulls_last("f1"), "k_content", "k_taste")  # four rows
     table = replace_table(scored.withColumn("best", F.row_number().over(order) == 1).select(

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coldstart.operators.audiences import offered, reach_sets, taste_audiences
 from coldstart.operators.bitmaps import audience_bitmaps, numbered_users, union_sizes
 from coldstart.operators.fold_in import fold_in_items
 from coldstart.operators.indexing import rank_within
+from coldstart.operators.nearest import taste_matrix, users_reached
 from coldstart.operators.similarity import most_similar
 from coldstart.params import DEFAULT
 from coldstart.plans import ratings
@@ -95,3 +97,20 @@ def test_lines_that_end_in_a_line_feed_are_malformed(spark, scratch):
     inputs = Inputs(spark, scratch)
     assert [r.item_id for r in inputs.parsed_features().collect()] == [6]
     assert [r.id for r in inputs.item_cells().collect()] == [6] and inputs.user_cells().count() == 0
+
+
+def test_offers_are_counted_as_if_their_pairs_were_made(spark):
+    # Made-up centroids, users and reached clusters; cluster 9 has no centroid.
+    params = DEFAULT.replace(rank=2)
+    centroids = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (4, [-1.0, 0.0])], "cluster_id int, vector array<double>")
+    users = spark.range(500).selectExpr("id AS user_id", "array(sin(id), cos(3 * id)) AS vector").repartition(3)
+    reach = spark.createDataFrame([(7, 1), (7, 2), (8, 1), (8, 2), (5, 4), (3, 9)], "item_id long, taste_cluster int")
+    pairs = taste_audiences(centroids, users, params).join(reach, "taste_cluster").select("item_id", "user_id").distinct()
+    expected = {tuple(r) for r in pairs.collect()}
+    sets = reach_sets(reach, ["item_id"])
+    counted = users_reached(users, taste_matrix(centroids, params), sets, params).join(sets, "set_id")
+    assert {m.item_id: r.users for r in counted.collect() for m in r.members} == {
+        i: sum(item == i for item, _ in expected) for i in (3, 5, 7, 8)}
+    some = users.where("user_id % 7 = 0").selectExpr("explode(array(5, 7, 6)) AS item_id", "user_id", "vector")
+    assert {tuple(r) for r in offered(some, reach, centroids, params).collect()} == {
+        (i, u) for i, u in expected if i in (5, 7) and u % 7 == 0}
