@@ -42,7 +42,11 @@ def score(model: Model, new_items: DataFrame, users: DataFrame, params: Params,
           match_ratio: float | None = None, link_ratio: float | None = None,
           min_score: float | None = None) -> Scoring:
     """Evaluates the three-part rule for the new items against a model. Links and matches are small
-    (bounded by k and by the new items) and reused, so they are checkpointed; audiences stay lazy."""
+    (bounded by k and by the new items) and reused, so they are checkpointed; audiences stay lazy.
+
+    A user's row becomes hundreds of recommendations, so users are dealt into a fixed number of tasks. Left to their own
+    size, which is small, they would be merged into a few tasks that then make all pairs."""
+    users = users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
     jac = jaccard_distances(model.content_members, model.taste_members)
     links = materialize(link(jac, params, link_ratio))
     matches = materialize(aud.match_new_items(new_items, model.content_centroids, params, match_ratio))
@@ -187,12 +191,14 @@ def merge_by_item(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Replace the rows of every item present in ``incoming`` by its incoming rows.
 
     The touched item ids are few (one scored batch of new items), so they are broadcast for the anti join
-    after a size check; the stored table is scanned in place.
+    after a size check; the stored table is scanned in place. Its rows are distinct already, so only incoming ones
+    are compared with each other, and with those of no item, which a join never finds.
     """
     touched = incoming.select("item_id").distinct()
     side = F.broadcast(touched) if fits_broadcast(touched, DEFAULT.broadcast_rows) else touched
-    kept = stored.join(side, "item_id", "left_anti")
-    return kept.unionByName(incoming.select("item_id", "user_id")).distinct()
+    kept = stored.where("item_id is not null").join(side, "item_id", "left_anti")
+    fresh = incoming.select("item_id", "user_id").unionByName(stored.where("item_id is null")).distinct()
+    return kept.unionByName(fresh)
 
 
 def taste_audience_sizes(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:

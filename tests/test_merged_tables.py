@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from coldstart.plans.scoring import RecommendationTable
+from coldstart.plans.scoring import RecommendationTable, merge_by_item
 from coldstart.streaming.merged_tables import MergedTable
 
 
@@ -53,3 +53,12 @@ def test_items_of_a_batch_lose_their_old_recommendations(spark, scratch):
     table.upsert(pairs((1, 1), (1, 2), (2, 1)), 0)
     got = table.upsert(pairs((1, 3)), 1)
     assert {tuple(r) for r in got.collect()} == {(1, 3), (2, 1)}
+
+
+def test_recommendations_of_a_small_batch_merge_without_comparing_the_stored_ones(spark):
+    stored = spark.createDataFrame([(1, 5), (2, 5), (None, 5)], "item_id long, user_id long")
+    incoming = spark.createDataFrame([(2, 6), (2, 6), (None, 5), (None, 7)], stored.schema)
+    merged = merge_by_item(stored, incoming)
+    assert sorted(merged.collect(), key=str) == sorted([(1, 5), (2, 6), (None, 5), (None, 7)], key=str)
+    top = merged._jdf.queryExecution().optimizedPlan().nodeName()
+    assert top == "Union"  # an aggregate here would shuffle the whole table
