@@ -63,3 +63,9 @@ def test_looser_thresholds_never_remove_a_recommendation(scored, change):
     before = {tuple(r) for r in base.recommendations.collect()}
     after = {tuple(r) for r in looser.collect()}
     assert before <= after
+
+
+def test_recommendations_of_few_users_are_made_in_many_tasks(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    made = score(single_pass_model(inputs, DEFAULT), inputs.feature_sets(TEST), inputs.user_vectors(), DEFAULT).recommendations
+    assert made.select(F.spark_partition_id()).distinct().count() > 4
