@@ -20,6 +20,12 @@ from coldstart.operators.joins import fanout_join
 from coldstart.params import Params
 
 
+def dealt_by_user(rows: DataFrame) -> DataFrame:
+    """``rows`` in a fixed number of tasks by ``user_id``; tables dealt out so can be joined by user in place."""
+    # Twice the usual number: rows that already lie in the usual one would not be dealt out again.
+    return rows.repartition(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+
 def taste_audiences(centroids: DataFrame, users: DataFrame, params: Params, min_score: float | None = None) -> DataFrame:
     """``taste_cluster, user_id, score`` where ``score = centroid . user`` is strictly above ``min_score``."""
     threshold = params.min_score if min_score is None else min_score

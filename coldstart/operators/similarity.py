@@ -8,11 +8,16 @@ that half of all sets carry are looked up only for a set that has no close neigh
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldstart.operators.indexing import top_per_group
-from coldstart.operators.joins import fanout_join
+from coldstart.operators.joins import fanout_join, fits_broadcast
 from coldstart.params import Params
 
 _SLACK = 1e-9
@@ -65,14 +70,66 @@ def most_similar(given: DataFrame, known: DataFrame, keys: list[str], n: int, pa
         *(F.col(f"key.{k}").alias(k) for k in keys), F.col("rank").cast("int").alias("rank"), "known_item", "shared", "similarity")
 
 
-def all_similarities(given: DataFrame, known: DataFrame, params: Params) -> DataFrame:
-    """``item_id, known_item, similarity`` of every given and known set with a common feature and different ids.
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+@dataclass(frozen=True)
+class SetIndex:
+    """Which of a few sets have a feature: those of row ``r`` are ``members[starts[r]:starts[r + 1]]``.
+
+    The last row is for features that none has, the last set is empty and stands for items without features.
+    """
+
+    ids: pa.Array
+    features: pa.Array
+    sizes: np.ndarray
+    starts: np.ndarray
+    members: np.ndarray
+
+    @staticmethod
+    def of(sets: DataFrame) -> SetIndex:
+        table = sets.select("item_id", "features").toArrow()
+        ids, features = (table.column(c).combine_chunks() for c in ("item_id", "features"))
+        sizes = pc.list_value_length(features).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = features.flatten()
+        distinct = flat.unique()
+        row = pc.index_in(flat, distinct).to_numpy(zero_copy_only=False)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(distinct) + 1))])
+        return SetIndex(ids, distinct, np.append(sizes, 0), starts, np.repeat(np.arange(len(ids)), sizes)[np.argsort(row, kind="stable")])
+
+    def places(self, ids: pa.Array) -> np.ndarray:
+        return pc.fill_null(pc.index_in(ids, self.ids), len(self.ids)).to_numpy(zero_copy_only=False)
+
+    def rows(self, features: pa.Array) -> np.ndarray:
+        return pc.fill_null(pc.index_in(features, self.features), len(self.features)).to_numpy(zero_copy_only=False)
+
+    def similarities(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A line for each of some other sets, whose features have ``rows``, with its similarity to every set here."""
+        n = self.starts[rows + 1] - self.starts[rows]
+        line = np.repeat(np.repeat(np.arange(len(sizes)), sizes), n)
+        cell = line * len(self.sizes) + self.members[ranges(self.starts[rows], n)]
+        common = np.bincount(cell, minlength=len(sizes) * len(self.sizes)).reshape(len(sizes), -1)
+        return common / np.maximum(sizes[:, None] + self.sizes - common, 1)
+
+
+@dataclass(frozen=True)
+class Similarities:
+    """How alike every given set is to every known one, counted where a known set is used.
+
+    As a table this would have a row for nearly each pair, since half of all sets share the commonest features.
+    ``known`` has ``known_item, features``.
+    """
+
+    given: SetIndex
+    known: DataFrame
+
+
+def all_similarities(given: DataFrame, known: DataFrame, params: Params) -> Similarities:
+    """The similarities of all given and known sets; both tables have ``item_id, features``, the given sets are the few.
 
-    Both tables have ``item_id, features``; the given sets are the few. Common features are counted where the known sets
-    are, so the shuffle carries a number per pair at most.
+    Known sets are broadcast to where they are used if they are few enough; else they are joined in a shuffle.
     """
-    rows = known.select(F.col("item_id").alias("known_item"), F.size("features").alias("_own"), F.explode("features").alias("feature_id"))
-    index = given.select("item_id", F.size("features").alias("_other"), F.explode("features").alias("feature_id"))
-    shared = fanout_join(rows, index, ["feature_id"], "known_item", params).where("known_item != item_id").groupBy(
-        "known_item", "item_id", "_own", "_other").agg(F.count("*").alias("_common"))
-    return shared.select("item_id", "known_item", (F.col("_common") / (F.col("_own") + F.col("_other") - F.col("_common"))).alias("similarity"))
+    rows = known.select(F.col("item_id").alias("known_item"), "features")
+    return Similarities(SetIndex.of(given), F.broadcast(rows) if fits_broadcast(rows, params.broadcast_rows) else rows)

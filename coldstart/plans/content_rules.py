@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstart.operators.joins import fanout_join
+from coldstart.operators.audiences import dealt_by_user
+from coldstart.operators.reasons import most_alike_liked
 from coldstart.operators.regression import fit_feature_weights, predict_vectors
-from coldstart.operators.similarity import all_similarities
+from coldstart.operators.similarity import Similarities, all_similarities
 from coldstart.params import DEFAULT, Params
 from coldstart.plans.inputs import CV, TEST, TRAIN, Inputs, materialize
 from coldstart.plans.model import single_pass_model
@@ -34,17 +35,19 @@ def factors_from_features(spark: SparkSession, base_dir: str, params: Params = D
     return predicted_vectors(Inputs(spark, base_dir, params), [TEST, CV])
 
 
-def explain_by_likes(recommendations: DataFrame, liked: DataFrame, similarities: DataFrame, params: Params) -> DataFrame:
+def explain_by_likes(recommendations: DataFrame, liked: DataFrame, similarities: Similarities, params: Params) -> DataFrame:
     """``recommendations(item_id, user_id)`` with the liked item most like the new one, as ``liked_item, similarity, rating``.
 
-    ``liked`` has ``user_id, known_item, rating``, ``similarities`` has ``item_id, known_item, similarity``. Ties go to the
-    higher rating, then the smallest id. The three are null for users who liked nothing similar. The best is a maximum
-    that combines before the shuffle, so neither a popular item nor a busy user gathers in one task.
+    ``liked`` has ``user_id, known_item, rating``. Ties go to the higher rating, then the smallest id. The three are null for
+    users who liked nothing similar. Recommendations of the scoring job stay where they are made, by user, and the far
+    fewer likes are sent there.
     """
-    reason = F.struct("similarity", "rating", (-F.col("known_item")).alias("_last"))
-    best = fanout_join(liked, similarities, ["known_item"], "user_id", params).groupBy("item_id", "user_id").agg(F.max(reason).alias("_best"))
-    return recommendations.join(best, ["item_id", "user_id"], "left").select(
-        "item_id", "user_id", (-F.col("_best._last")).alias("liked_item"), "_best.similarity", "_best.rating")
+    like = F.struct((-F.col("rating")).alias("_order"), "known_item", "rating", "features")
+    likes = dealt_by_user(liked).join(similarities.known, "known_item").groupBy("user_id").agg(F.sort_array(F.collect_list(like)).alias("_likes"))
+    offers = recommendations.groupBy("user_id").agg(F.collect_list("item_id").alias("offers"))
+    users = offers.join(likes, "user_id", "left").select(
+        "user_id", "offers", F.col("_likes.known_item").alias("known_items"), F.col("_likes.rating").alias("ratings"), "_likes.features")
+    return most_alike_liked(users, similarities.given)
 
 
 def because_you_liked(spark: SparkSession, base_dir: str, params: Params = DEFAULT) -> DataFrame:
@@ -53,5 +56,5 @@ def because_you_liked(spark: SparkSession, base_dir: str, params: Params = DEFAU
     items = materialize(inputs.feature_sets(TEST))
     recommended = score(single_pass_model(inputs, params), items, inputs.user_vectors(), params).recommendations
     liked = latest_ratings(inputs.ratings()).where((F.col("split") == TRAIN) & (F.col("rating") > 0) & (F.col("rating") < float("inf")))
-    similar = materialize(all_similarities(items, inputs.feature_sets(TRAIN), params))
+    similar = all_similarities(items, materialize(inputs.feature_sets(TRAIN)), params)
     return explain_by_likes(recommended, liked.select("user_id", F.col("item_id").alias("known_item"), "rating"), similar, params)

@@ -46,8 +46,7 @@ def score(model: Model, new_items: DataFrame, users: DataFrame, params: Params,
 
     A user's row becomes hundreds of recommendations, so users are dealt into a fixed number of tasks. Left to their own
     size, which is small, they would be merged into a few tasks that then make all pairs."""
-    # Twice the usual number: users who already lie in the usual one would not be dealt out again.
-    users = users.repartition(2 * int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    users = aud.dealt_by_user(users)
     jac = jaccard_distances(model.content_members, model.taste_members)
     links = materialize(link(jac, params, link_ratio))
     matches = materialize(aud.match_new_items(new_items, model.content_centroids, params, match_ratio))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from coldstart.operators import reasons
 from coldstart.operators.regression import fit_feature_weights, predict_vectors
-from coldstart.operators.similarity import all_similarities
+from coldstart.operators.similarity import SetIndex, all_similarities
 from coldstart.params import DEFAULT
 from coldstart.plans import content_rules, evaluation, factorization
 from coldstart.plans.content_rules import explain_by_likes
@@ -63,6 +66,34 @@ def test_reasons_equal_a_comparison_of_all_liked_items(spark):
         assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_no_pair_of_item_and_user_is_shuffled_for_its_reason(spark, small_dir):
+    plan = content_rules.because_you_liked(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(item_id#\d+L, user_id", plan)
+
+
+def test_reasons_do_not_depend_on_how_many_users_are_compared_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+    given = SetIndex.of(spark.createDataFrame([(i, sorted(rng.sample(range(9), 3))) for i in range(6)], "item_id long, features array<int>"))
+    likes = [[rng.randrange(40) for _ in range(n)] for n in (0, 3, 1, 30, 0, 2)]
+    batch = pa.RecordBatch.from_pydict({
+        "user_id": pa.array(range(6)), "offers": pa.array([[0, 5, 77], [1], [], [2, 3, 4], [5], [0]], pa.list_(pa.int64())),
+        "known_items": pa.array([own or None for own in likes], pa.list_(pa.int64())),
+        "ratings": pa.array([[1.0] * len(own) or None for own in likes], pa.list_(pa.float64())),
+        "features": pa.array([[[k % 9, 9 + k] for k in own] or None for own in likes], pa.list_(pa.list_(pa.int32())))})
+    rows = lambda: sorted((r for part in reasons._explained(batch, given) for r in part.to_pylist()), key=lambda r: (r["user_id"], r["item_id"]))
+    together = rows()
+    monkeypatch.setattr(reasons, "_CELLS_AT_ONCE", 1)
+    assert rows() == together and [r["item_id"] for r in together] == [0, 5, 77, 1, 2, 3, 4, 5, 0]
+    assert [r["liked_item"] for r in together if r["user_id"] in (0, 4)] == [None] * 4
+
+
+def test_without_new_or_liked_items_there_are_no_reasons(spark):
+    sets = spark.createDataFrame([(1, [2, 3])], "item_id long, features array<int>")
+    offers, liked = spark.createDataFrame([(7, 1)], "item_id long, user_id long"), spark.createDataFrame([(1, 1, 0.5)], "user_id long, known_item long, rating double")
+    for given, own in ((sets.limit(0), liked), (sets, liked.limit(0))):
+        assert [tuple(r) for r in explain_by_likes(offers, own, all_similarities(given, sets, DEFAULT), DEFAULT).collect()] == [(7, 1, None, None, None)]
+
+
 def test_rules_are_counted_as_their_pairs(spark, small_dir):
     got = {r.method: r for r in evaluation.compare_with_simple_rules(spark, small_dir).collect()}
     inputs = Inputs(spark, small_dir)
