Take only the measures that each reading of the texts returns (op8_judge_by_lines)

Symptom: judging documents by their lines spent nearly all its time in Python, twice over the same texts.
Evidence: over 0.51 GB, Python took 384 of 423 CPU seconds a GB, in equal parts in both readings. Each reading hashed all words and all lines, though the first returns only lines and the second only counts.
Fix: measure() makes counts and lines separately, as asked. Digits and letter case are normalised once for a text instead of for each line, and repeated runs of words are found by one plain sort.
Effect: at 0.6 GB of input CPU 530 -> 316 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3331 -> 1820 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 331 -> 242 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,56 +18,58 @@ from xxhash import xxh3_64_intdigest
 from coldstart.llm.arrays import map_texts, window_hashes, without_lines, word_hashes, word_spans
 from coldstart.llm.lineage import few, few_numbers, row_key, settled
 
-_SYMBOLS = np.zeros(256, dtype=bool)
-_SYMBOLS[list(b"#*$%&|<>")] = True
+_SYMBOLS = b"#*$%&|<>"
 _DIGITS = re.compile(rb"[0-9]+")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure(text: bytes | None) -> dict:
+def measure(text: bytes | None, counts: bool = True, lines: bool = True) -> dict:
     """Counts of one whole text, and the hash, word count and places of each of its distinct normalised lines.
 
-    Lines are normalised by lower case for ASCII letters, one blank between words and 0 for each number.
+    Lines are normalised by lower case for ASCII letters, one blank between words and 0 for each number. ``counts``
+    and ``lines`` say which of the two are wanted; each costs about as much as the other.
     """
-    out = dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), 0)
-    if not text:
-        return out | {"lines": []}
+    return (_counts(text or b"") if counts else {}) | ({"lines": _lines(text or b"")} if lines else {})
+
+
+def _counts(text: bytes) -> dict[str, int]:
+    if not text.strip():
+        return dict.fromkeys(_COUNTS, 0)
     data = np.frombuffer(text, dtype=np.uint8)
     starts, ends = word_spans(data)
-    if not len(starts):
-        return out | {"lines": [], "n_symbols": int(_SYMBOLS[data].sum())}
-    words = word_hashes(data, starts, ends)
-    repeated = np.zeros(len(words) + 1, dtype=np.int64)
-    if len(words) >= 3:
-        _, of, often = np.unique(window_hashes(words, 3), return_inverse=True, return_counts=True)
-        at = np.flatnonzero(often[of] > 1)
-        np.add.at(repeated, at, 1)
-        np.subtract.at(repeated, np.minimum(at + 3, len(words)), 1)
+    repeated = np.zeros(len(starts), dtype=bool)
+    if len(starts) >= 3:
+        runs = window_hashes(word_hashes(data, starts, ends), 3)
+        ordered = np.sort(runs)
+        several = ordered[1:][ordered[1:] == ordered[:-1]]
+        if len(several):
+            at = np.flatnonzero(np.isin(runs, several))
+            for i in range(3):
+                repeated[at + i] = True
     continuation = (data & 0xC0) == 0x80
-    lines, seen, duplicates = {}, set(), 0
-    for place, line in enumerate(text.split(b"\n")):
-        own = line.split()
-        if not own:
-            continue
-        duplicates += line in seen
-        seen.add(line)
-        key = xxh3_64_intdigest(_DIGITS.sub(b"0", b" ".join(own).lower())) - 2**63
-        known = lines.setdefault(key, {"line": key, "words": 0, "places": []})
-        known["words"] += len(own)
-        known["places"].append(place)
+    solid = [line for line in text.split(b"\n") if line.strip()]
     return {
-        "n_words": len(words), "word_chars": int((ends - starts).sum() - continuation.sum()),
-        "n_symbols": int(_SYMBOLS[data].sum()), "n_dup_lines": duplicates,
-        "n_repeat_words": int((np.cumsum(repeated[:-1]) > 0).sum()),
-        "lines": list(lines.values()),
+        "n_words": len(starts), "word_chars": int((ends - starts).sum() - continuation.sum()),
+        "n_symbols": len(text) - len(text.translate(None, _SYMBOLS)), "n_dup_lines": len(solid) - len(set(solid)),
+        "n_repeat_words": int(repeated.sum()),
     }
 
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+def _lines(text: bytes) -> list[dict]:
+    lines: dict[int, dict] = {}
+    for place, line in enumerate(_DIGITS.sub(b"0", text.lower()).split(b"\n")):
+        own = line.split()
+        if own:
+            key = xxh3_64_intdigest(b" ".join(own)) - 2**63
+            known = lines.setdefault(key, {"line": key, "words": 0, "places": []})
+            known["words"] += len(own)
+            known["places"].append(place)
+    return list(lines.values())
 
 
 def _columns(*names: str) -> Callable[[list[bytes | None]], dict[str, list]]:
     def measured(texts: list[bytes | None]) -> dict[str, list]:
-        rows = [measure(t) for t in texts]
+        rows = [measure(t, counts=names != ("lines",), lines="lines" in names) for t in texts]
         return {k: [r[k] for r in rows] for k in names}
 
     return measured

@@ -219,6 +219,18 @@ def test_line_measures_match_plain_counts():
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_line_measures_do_only_the_work_asked_for(monkeypatch):
+    text = b"One 12 two\n\none  7 two\nOne 12 two\nx # y"
+    whole = line_rules.measure(text)
+    assert [(line["words"], line["places"]) for line in whole["lines"]] == [(9, [0, 2, 3]), (3, [4])]
+    with monkeypatch.context() as patch:
+        patch.setattr(line_rules, "word_hashes", None)
+        assert line_rules.measure(text, counts=False) == {"lines": whole["lines"]}
+    monkeypatch.setattr(line_rules, "xxh3_64_intdigest", None)
+    assert line_rules.measure(text, lines=False) == {k: v for k, v in whole.items() if k != "lines"}
+    assert all(set(line_rules.measure(blank, lines=False).values()) == {0} for blank in (None, b"", b" \n\t"))
+
+
 def test_documents_of_shared_lines_are_rejected(spark, odd_docs, no_docs):
     rng = random.Random(6)
     notice = prose(rng, 60)
