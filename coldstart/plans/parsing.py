Check factor vectors in one shuffle (find_degenerate_vectors)

Symptom: the check of factor vectors shuffled more than twice what it read.
Evidence: over 0.03 GB it wrote and read 76 MB in shuffles: a row for each id and dimension, dealt out by both, then most of these rows again by id.
Fix: cells are combined into one row for each id, with the largest and smallest value of every dimension, and dealt out once by id.
Effect: at 1 GB of input CPU 326 -> 222 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 75 MB; at 6 GB of input CPU 1088 -> 767 s, shuffle 4.70 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 295 -> 260 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 75 MB.

@@ -130,20 +130,19 @@ def audit_factor_lines(spark: SparkSession, base_dir: str, params: Params = DEFA
 
 
 def _degenerate(cells: DataFrame, side: str, rank: int) -> DataFrame:
-    per_dim = cells.groupBy("id", "dim").agg(F.max("value").alias("_max"), F.min("value").alias("_min"))
+    # One row per id holds the largest and smallest value of each dimension, so cells are combined before one shuffle.
+    dims = range(1, rank + 1)
+    of = lambda d: F.when(F.col("dim") == d, F.col("value"))
+    count = lambda flags: sum((F.coalesce(flag.cast("int"), F.lit(0)) for flag in flags), F.lit(0))
     return (
-        per_dim.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("_dims"),
-            F.count(F.when(F.col("_max") != F.col("_min"), 1)).alias("conflicting_dims"),
-            F.count(F.when(F.col("_max") != 0, 1)).alias("_nonzero"),
-        )
+        cells.groupBy("id")
+        .agg(*(f(of(d)).alias(f"_{name}{d}") for d in dims for name, f in (("max", F.max), ("min", F.min))))
         .select(
             F.lit(side).alias("side"),
             "id",
-            (F.col("_nonzero") == 0).alias("zero"),
-            (F.lit(rank) - F.col("_dims")).cast("int").alias("missing_dims"),
-            F.col("conflicting_dims").cast("int"),
+            (count(F.col(f"_max{d}") != 0 for d in dims) == 0).alias("zero"),
+            count(F.col(f"_max{d}").isNull() for d in dims).alias("missing_dims"),
+            count(F.col(f"_max{d}") != F.col(f"_min{d}") for d in dims).alias("conflicting_dims"),
         )
         .where(F.col("zero") | (F.col("missing_dims") > 0))
     )
